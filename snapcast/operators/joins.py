@@ -1,0 +1,21 @@
+"""Join helpers with explicit, checked broadcast decisions."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count a lookup side may have to be broadcast to every task.
+# Dimension rows here are a few hundred bytes, so this stays far below executor
+# memory; beyond it the join falls back to a shuffle join planned by AQE.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``broadcast(df)`` when its row count is proven at most ``max_rows``, else ``df``.
+
+    The count runs once; callers pass small, already-aggregated sides (a game
+    catalogue, a list of runs), never a growing fact.
+    """
+    n = df.count()
+    return F.broadcast(df) if n <= max_rows else df
