@@ -343,3 +343,202 @@ def flatten_raw_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     from snapcast.plans import monitoring
 
     return monitoring.flatten_loads(_landed(spark, tables_dir))
+
+
+# --- capture -----------------------------------------------------------------
+
+def _pages(spark, tables_dir):
+    session.configure(spark)
+    return spark.read.parquet(f"{tables_dir}/api_pages.parquet")
+
+
+def unpack_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stream records each captured page set keeps."""
+    from snapcast.sources import capture
+
+    return capture.unpack_pages(_pages(spark, tables_dir))
+
+
+def page_capture_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per captured page set: pages, retries, gaps, records and target reached."""
+    from snapcast.sources import capture
+
+    return capture.page_audit(_pages(spark, tables_dir))
+
+
+def lookup_key_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lookup batches of the distinct user and game ids of every streams file."""
+    from snapcast.plans.lookups import file_lookup_batches
+
+    return file_lookup_batches(_raw(spark, tables_dir, "streams"))
+
+
+def write_snapshot_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write each unpacked capture as a streams file and read the files back."""
+    from snapcast.sources import capture
+
+    rec = capture.unpack_pages(_pages(spark, tables_dir), with_text=True)
+    streams = rec.groupBy("capture_id").agg(
+        F.sort_array(F.collect_list(F.struct("page", "position", "element"))).alias("_r")
+    ).select("capture_id", F.lit("streams").alias("entity"),
+             F.concat(F.lit("["), F.array_join(F.transform("_r", lambda x: x["element"]), ","),
+                      F.lit("]")).alias("text"))
+    root = session.work_dir(spark, "landing")
+    capture.write_snapshot_files(streams, root)
+    files = capture.read_snapshot_files(spark, root)
+    arr = F.try_variant_get(F.try_parse_json("text"), "$", "array<variant>")
+    from snapcast.functions.json import text_field
+
+    return files.select(
+        "source_file", F.size(arr).cast("bigint").alias("records"),
+        F.transform(arr, lambda r: text_field(r, "id")).alias("stream_ids"),
+    )
+
+
+def capture_snapshot_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole capture: unpack pages, look up users and games in batches of at most
+    100 ids, write the three files per capture, then load them with the
+    on-demand ingest."""
+    from snapcast.sources import capture
+    from snapcast.streaming import ingest
+
+    rec = capture.unpack_pages(_pages(spark, tables_dir), with_text=True)
+    batches = capture.lookup_batches(capture.capture_ids(rec), ["capture_id", "kind"])
+    found = capture.table_lookup(batches, _stg_users(spark, tables_dir), _stg_games(spark, tables_dir))
+    root = session.work_dir(spark, "capture")
+    landing = f"{root}/landing"
+    capture.write_snapshot_files(capture.capture_files(rec, found), landing)
+    ingest.run_ingest(ingest.json_file_stream(spark, landing), f"{root}/warehouse",
+                      f"{root}/warehouse/_checkpoint", available_now=True)
+    files = capture.read_snapshot_files(spark, landing)
+    arr = F.try_variant_get(F.try_parse_json("text"), "$", "array<variant>")
+    return files.select(
+        F.concat(F.split_part("source_file", F.lit("/"), F.lit(1)), F.lit("-"),
+                 F.regexp_extract("source_file", r"_([0-9]{8}_[0-9]{6})\.json$", 1)).alias("capture_id"),
+        "entity", "source_file", F.size(arr).cast("bigint").alias("records"),
+        capture.file_ids(F.col("text")).alias("ids"),
+    )
+
+
+# --- history -----------------------------------------------------------------
+
+def streamer_name_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Type 2 history of each streamer's login and display name."""
+    from snapcast.plans.history import name_history
+
+    rec = staging.user_records(_raw(spark, tables_dir, "users"))
+    return name_history(rec, "user_id", ["user_login", "display_name"])
+
+
+def game_name_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Type 2 history of each game's name."""
+    from snapcast.plans.history import name_history
+
+    rec = staging.game_records(_raw(spark, tables_dir, "games"))
+    return name_history(rec, "game_id", ["game_name"])
+
+
+def merge_user_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert every user lookup load into a stored streamer table, in load order,
+    and return the table."""
+    from snapcast.plans.history import merge_latest
+
+    cols = ["user_login", "display_name", "description", "profile_image_url", "created_at"]
+    rec = staging.user_records(_raw(spark, tables_dir, "users"))
+    path = session.work_dir(spark, "streamers_upsert")
+    merge_latest(spark, path, rec, "user_id", cols)
+    return spark.read.parquet(path).select("user_id", *cols, "loaded_at")
+
+
+# --- continuously maintained results ------------------------------------------
+
+def _stream_of(spark, tables_dir, feeds):
+    from snapcast.streaming.ingest import landed_stream, landed_table_paths
+
+    session.configure(spark)
+    paths = landed_table_paths(tables_dir)
+    return landed_stream(spark, {f: paths[f] for f in feeds})
+
+
+def streaming_snapshot_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Snapshot summary maintained from the stream of streams files."""
+    from snapcast.streaming import maintained
+
+    root = session.work_dir(spark, "live_snapshot_summary")
+    maintained.maintain_snapshot_summary(_stream_of(spark, tables_dir, ["streams"]).drop("table_name"), root)
+    return maintained.read_snapshot_summary(spark, root)
+
+
+def streaming_quality_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged-stream check counts maintained from the stream of streams files."""
+    from snapcast.streaming import maintained
+
+    root = session.work_dir(spark, "live_quality")
+    maintained.maintain_quality_counts(_stream_of(spark, tables_dir, ["streams"]).drop("table_name"), root)
+    return maintained.read_quality_counts(spark, root)
+
+
+def streaming_top_streamers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top ten streamers maintained from the streams and users file streams."""
+    from snapcast.streaming import maintained
+
+    root = session.work_dir(spark, "live_top_streamers")
+    maintained.maintain_top_streamers(_stream_of(spark, tables_dir, ["streams", "users"]), root)
+    return maintained.read_top_streamers(spark, root)
+
+
+def streaming_capture_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-file capture summary maintained from the three file streams."""
+    from snapcast.streaming import maintained
+
+    root = session.work_dir(spark, "live_capture_summary")
+    maintained.maintain_capture_summary(_stream_of(spark, tables_dir, ["streams", "users", "games"]), root)
+    return maintained.read_capture_summary(spark, root)
+
+
+def incremental_fact_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fact advanced by a checkpointed stream of streams files."""
+    from snapcast.streaming import maintained
+
+    root = session.work_dir(spark, "live_fact")
+    maintained.stream_fact(_stream_of(spark, tables_dir, ["streams"]).drop("table_name"),
+                           f"{root}/fact", f"{root}/_checkpoint")
+    return marts.read_fact(spark, f"{root}/fact")
+
+
+def transform_run(spark: SparkSession, tables_dir: str, now: dt.datetime = BUILD_TIME) -> DataFrame:
+    """The whole transform: staging views, both dimensions rebuilt, the fact built
+    as scheduled (newest snapshot only), and the fourteen checks written."""
+    root = session.work_dir(spark, "transform")
+    raw = _raw(spark, tables_dir, "streams")
+    stg = staging.publish(staging.stg_streams(raw), "stg_streams")
+    users = staging.publish(_stg_users(spark, tables_dir), "stg_users")
+    games = staging.publish(_stg_games(spark, tables_dir), "stg_games")
+    overwrite(marts.dim_streamers(users, now), f"{root}/dim_streamers")
+    overwrite(marts.dim_games(games, now), f"{root}/dim_games")
+    marts.build_fact(spark, staging.stg_streams, raw, f"{root}/fact_stream_snapshots", now, mode="latest")
+    fact = marts.read_fact(spark, f"{root}/fact_stream_snapshots")
+    report = quality_checks.quality_report(stg, users, games, fact)
+    overwrite(report, f"{root}/quality_report")
+    counts = [
+        ("stg_streams", stg), ("stg_users", users), ("stg_games", games),
+        ("dim_streamers", spark.read.parquet(f"{root}/dim_streamers")),
+        ("dim_games", spark.read.parquet(f"{root}/dim_games")),
+        ("fact_stream_snapshots", fact),
+    ]
+    parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("table_name"), "rows")
+             for n, df in counts]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def strict_type_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream values a strict typed read would reject; the tolerant run routes them
+    to a quarantine folder and returns them."""
+    from snapcast.plans.checks_raw import enforce_types, strict_type_failures
+
+    failures = strict_type_failures(_raw(spark, tables_dir, "streams"))
+    enforce_types(failures, strict=False, quarantine=f"{session.work_dir(spark, 'type_quarantine')}")
+    return failures

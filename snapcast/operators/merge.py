@@ -56,32 +56,32 @@ def touched_values(df: DataFrame, col: str) -> list:
 
 
 def merge_by_key(spark: SparkSession, path: str, source: DataFrame, key: list[str],
-                 partition_col: str, keep: str | None = None) -> None:
+                 partition_col: str, order: list | None = None) -> None:
     """Upsert ``source`` into the table at ``path`` by ``key``.
 
     Matching keys are replaced and others inserted; a key must never move between
     partitions (the partition column is derived from the key). Only the partitions
     ``source`` touches are read and rewritten. The first call creates the table.
 
-    With ``keep`` (a column of both sides), an existing row survives when its
-    ``keep`` value is larger than the incoming one, so re-applying an older input
+    With ``order`` (sort expressions over columns of both sides), the row that
+    sorts first wins instead of the incoming one, so re-applying an older input
     changes nothing.
     """
     existing = read_table(spark, path)
     if existing is None:
         append(source, path, [partition_col])
         return
-    dates = touched_values(source, partition_col)
-    if not dates:
+    parts = touched_values(source, partition_col)
+    if not parts:
         return
-    old = existing.where(F.col(partition_col).isin(dates)).select(*source.columns)
-    if keep is None:
+    old = existing.where(F.col(partition_col).isin(parts)).select(*source.columns)
+    if order is None:
         merged = old.join(source.select(*key), key, "left_anti").unionByName(source)
     else:
-        both = old.withColumn("_src", F.lit(0)).unionByName(source.withColumn("_src", F.lit(1)))
         from snapcast.operators.dedup import keep_first
 
-        merged = keep_first(both, key, [F.col(keep).desc(), F.col("_src").desc()]).drop("_src")
+        both = old.withColumn("_src", F.lit(0)).unionByName(source.withColumn("_src", F.lit(1)))
+        merged = keep_first(both, key, [*order, F.col("_src").desc()]).drop("_src")
     overwrite_partitions(merged, path, [partition_col])
 
 

@@ -43,3 +43,52 @@ def repeated_stream_snapshots(raw_streams: DataFrame) -> DataFrame:
         F.count_distinct("source_file", "loaded_at", "position").alias("occurrences")
     )
     return out.where(F.col("occurrences") > 1)
+
+
+def _bool_ok(record, key: str):
+    from snapcast.functions.json import json_type
+
+    kind = json_type(record, key)
+    return F.when(kind.isNull() | (kind == F.lit("NULL")), F.lit(None)).otherwise(kind == F.lit("BOOLEAN"))
+
+
+def strict_type_failures(raw_streams: DataFrame) -> DataFrame:
+    """``source_file, loaded_at, position, field, raw_value``: stream values a strict
+    typed read would reject. ``viewer_count`` must be a JSON number or a string
+    holding a decimal number, ``started_at`` a string holding an ISO-8601
+    date-time, ``is_mature`` a JSON boolean. Missing keys and JSON nulls are left
+    to the not-null checks. ``raw_value`` is the value as compact JSON."""
+    from snapcast.functions.json import number_field_ok, timestamp_text_ok
+
+    rec = flatten_array(raw_streams, "raw_json", ["source_file", "loaded_at"])
+    r = F.col("record")
+    checks = [("viewer_count", number_field_ok), ("started_at", timestamp_text_ok), ("is_mature", _bool_ok)]
+    cells = F.array(*[
+        F.struct(F.lit(k).alias("field"), ok(r, k).alias("ok"),
+                 F.to_json(F.variant_get(r, f"$['{k}']", "variant")).alias("raw_value"))
+        for k, ok in checks
+    ])
+    out = rec.select("source_file", "loaded_at", "position", F.explode(cells).alias("c")).where(
+        F.col("c.ok") == F.lit(False)
+    ).select("source_file", "loaded_at", "position", "c.field", "c.raw_value")
+    return out.dropDuplicates(["source_file", "loaded_at", "position", "field"])
+
+
+class StrictTypeError(ValueError):
+    """Raised by a strict run when stream records hold values of the wrong type."""
+
+
+def enforce_types(failures: DataFrame, strict: bool, quarantine: str | None = None) -> DataFrame:
+    """Strict: raise ``StrictTypeError`` if there is any failure. Tolerant: write the
+    failures to ``quarantine`` (when given) and let the run go on with NULLs."""
+    if strict:
+        first = failures.limit(1).collect()
+        if first:
+            f = first[0]
+            raise StrictTypeError(
+                f"{f['field']}={f['raw_value']} at {f['source_file']}[{f['position']}]"
+            )
+        return failures
+    if quarantine is not None:
+        failures.write.mode("append").parquet(quarantine)
+    return failures

@@ -28,7 +28,9 @@ from snapcast.functions.keys import key_text, snapshot_time, surrogate_key, utc_
 from snapcast.operators.dedup import keep_first
 from snapcast.operators.joins import sized_broadcast
 from snapcast.operators.merge import append, high_water_mark, merge_by_key, read_table, ts_literal
-from snapcast.plans.staging import STREAM_COLUMNS, stream_records
+from snapcast.plans.staging import (
+    STG_GAMES_SQL, STG_STREAMS_SQL, STG_USERS_SQL, STREAM_COLUMNS, stream_records,
+)
 
 FACT_COLUMNS = [
     "stream_snapshot_id", "stream_id", "user_id", "game_id", "viewer_count", "stream_title",
@@ -193,3 +195,46 @@ def scheduled_replay(raw_streams: DataFrame) -> DataFrame:
         [F.col("source_file").asc(), F.col("position").asc()],
     )
     return fact_rows(first.select(*STREAM_COLUMNS, "run_at"), F.col("run_at"))
+
+
+# Reference SQL (DuckDB) for the marts, used as test oracles. Build time is the
+# jobs' fixed build time, 2026-03-01 00:00:00.
+
+DIM_STREAMERS_SQL = f"""
+SELECT user_id, user_login, display_name, description, profile_image_url, created_at,
+       TIMESTAMP '2026-03-01 00:00:00' AS loaded_at
+FROM ({STG_USERS_SQL})
+"""
+
+DIM_GAMES_SQL = f"""
+SELECT game_id, game_name, box_art_url, TIMESTAMP '2026-03-01 00:00:00' AS loaded_at
+FROM ({STG_GAMES_SQL})
+"""
+
+FACT_ALL_SNAPSHOTS_SQL = f"""
+SELECT md5(coalesce(stream_id, '') ||
+           coalesce(strftime(snapshot_timestamp, '%Y-%m-%d %H:%M:%S.%g'), '')) AS stream_snapshot_id,
+       stream_id, user_id, game_id, viewer_count, stream_title, language, started_at_timestamp,
+       snapshot_timestamp, TIMESTAMP '2026-03-01 00:00:00' AS built_at
+FROM ({STG_STREAMS_SQL})
+"""
+
+FACT_LATEST_SNAPSHOT_SQL = f"""
+SELECT * FROM ({FACT_ALL_SNAPSHOTS_SQL})
+WHERE snapshot_timestamp = (SELECT max(snapshot_timestamp) FROM ({STG_STREAMS_SQL}))
+"""
+
+FACT_MERGE_INCREMENT_SQL = f"""
+WITH fact AS ({FACT_ALL_SNAPSHOTS_SQL}),
+newest AS (SELECT max(snapshot_timestamp) AS t FROM fact),
+target AS (
+  SELECT * REPLACE (TIMESTAMP '2026-02-28 00:00:00' AS built_at) FROM fact
+  WHERE snapshot_timestamp <= (SELECT t - INTERVAL 24 HOUR FROM newest)
+)
+SELECT * FROM target
+UNION ALL
+SELECT * FROM fact
+WHERE snapshot_timestamp = (SELECT t FROM newest)
+  AND ((SELECT max(snapshot_timestamp) FROM target) IS NULL
+       OR snapshot_timestamp > (SELECT max(snapshot_timestamp) FROM target))
+"""

@@ -129,3 +129,90 @@ def publish(df: DataFrame, name: str) -> DataFrame:
     """Publish a staging relation as a temporary view: named, not stored."""
     df.createOrReplaceTempView(name)
     return df
+
+
+# Reference SQL (DuckDB) restating the staging rules, used as test oracles.
+
+def _records_sql(table: str) -> str:
+    return f"""
+SELECT source_file, loaded_at, position, r
+FROM (
+  SELECT source_file, loaded_at,
+         unnest(json_extract(raw_json, '$[*]')) AS r,
+         unnest(range(CAST(json_array_length(raw_json) AS BIGINT))) AS position
+  FROM {table}
+  WHERE CASE WHEN json_valid(raw_json) THEN json_type(raw_json) = 'ARRAY' ELSE false END
+)"""
+
+
+STREAM_RECORDS_SQL = f"""
+SELECT source_file, loaded_at, position,
+  CAST(date_trunc('millisecond', loaded_at) AS TIMESTAMP) AS snapshot_timestamp,
+  json_extract_string(r, '$.id') AS stream_id,
+  json_extract_string(r, '$.user_id') AS user_id,
+  json_extract_string(r, '$.user_login') AS user_login,
+  json_extract_string(r, '$.user_name') AS user_name,
+  json_extract_string(r, '$.game_id') AS game_id,
+  json_extract_string(r, '$.game_name') AS game_name,
+  json_extract_string(r, '$.type') AS stream_type,
+  json_extract_string(r, '$.title') AS stream_title,
+  CASE WHEN json_type(r, '$.viewer_count') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')
+         OR (json_type(r, '$.viewer_count') = 'VARCHAR'
+             AND regexp_full_match(json_extract_string(r, '$.viewer_count'),
+                                   '-?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?'))
+       THEN TRY_CAST(round(TRY_CAST(json_extract_string(r, '$.viewer_count') AS DECIMAL(38, 6))) AS BIGINT)
+  END AS viewer_count,
+  CAST(TRY_CAST(json_extract_string(r, '$.started_at') AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS TIMESTAMP)
+    AS started_at_timestamp,
+  json_extract_string(r, '$.language') AS language,
+  CASE WHEN json_type(r, '$.is_mature') = 'BOOLEAN'
+       THEN CAST(json_extract_string(r, '$.is_mature') AS BOOLEAN) END AS is_mature
+FROM ({_records_sql("stream_files")})
+"""
+
+STG_STREAMS_SQL = f"""
+SELECT snapshot_timestamp, stream_id, user_id, user_login, user_name, game_id, game_name,
+       stream_type, stream_title, viewer_count, started_at_timestamp, language, is_mature
+FROM ({STREAM_RECORDS_SQL})
+QUALIFY row_number() OVER (PARTITION BY stream_id, snapshot_timestamp
+                           ORDER BY source_file, position) = 1
+"""
+
+USER_RECORDS_SQL = f"""
+SELECT source_file, position,
+  json_extract_string(r, '$.id') AS user_id,
+  json_extract_string(r, '$.login') AS user_login,
+  json_extract_string(r, '$.display_name') AS display_name,
+  json_extract_string(r, '$.type') AS user_type,
+  json_extract_string(r, '$.description') AS description,
+  json_extract_string(r, '$.profile_image_url') AS profile_image_url,
+  CAST(TRY_CAST(json_extract_string(r, '$.created_at') AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS TIMESTAMP)
+    AS created_at,
+  loaded_at
+FROM ({_records_sql("user_files")})
+"""
+
+STG_USERS_SQL = f"""
+SELECT user_id, user_login, display_name, user_type, description, profile_image_url, created_at,
+       loaded_at
+FROM ({USER_RECORDS_SQL})
+QUALIFY row_number() OVER (PARTITION BY user_id
+                           ORDER BY loaded_at DESC, source_file, position) = 1
+"""
+
+GAME_RECORDS_SQL = f"""
+SELECT source_file, position,
+  json_extract_string(r, '$.id') AS game_id,
+  json_extract_string(r, '$.name') AS game_name,
+  replace(replace(json_extract_string(r, '$.box_art_url'), '{{width}}', '288'), '{{height}}', '384')
+    AS box_art_url,
+  loaded_at
+FROM ({_records_sql("game_files")})
+"""
+
+STG_GAMES_SQL = f"""
+SELECT game_id, game_name, box_art_url, loaded_at
+FROM ({GAME_RECORDS_SQL})
+QUALIFY row_number() OVER (PARTITION BY game_id
+                           ORDER BY loaded_at DESC, source_file, position) = 1
+"""
