@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from snapcast.functions.keys import utc_date
 from snapcast.operators.joins import sized_broadcast
+from snapcast.plans.staging import STG_GAMES_SQL, STG_STREAMS_SQL
 
 
 def _nonblank(col: str):
@@ -242,3 +243,137 @@ def heavy_hitter_streamers(stg: DataFrame, share: float = 0.01) -> DataFrame:
         "user_id", F.col("_v").cast("double").alias("est_viewers"),
         (F.col("_v") / F.lit(float(total))).alias("share"),
     )
+
+
+# Reference SQL (DuckDB) for the analytics, used as test oracles.
+STG = f"({STG_STREAMS_SQL})"
+
+VIEWERS_BY_LANGUAGE_SQL = f"""
+WITH g AS (
+  SELECT snapshot_timestamp, language, count(*) AS streams,
+         CAST(sum(viewer_count) AS BIGINT) AS total_viewers
+  FROM {STG} GROUP BY ALL
+)
+SELECT *, CASE WHEN sum(total_viewers) OVER (PARTITION BY snapshot_timestamp) = 0 THEN NULL
+               ELSE total_viewers / sum(total_viewers) OVER (PARTITION BY snapshot_timestamp) END AS share
+FROM g
+"""
+
+GAME_VIEWER_SHARE_SQL = f"""
+WITH g AS (
+  SELECT snapshot_timestamp, game_id, count(*) AS streams, CAST(sum(viewer_count) AS BIGINT) AS viewers
+  FROM {STG} GROUP BY ALL
+)
+SELECT *, CASE WHEN sum(viewers) OVER (PARTITION BY snapshot_timestamp) = 0 THEN NULL
+               ELSE viewers / sum(viewers) OVER (PARTITION BY snapshot_timestamp) END AS share
+FROM g
+"""
+
+TOP_GAMES_PER_DAY_SQL = f"""
+WITH per AS (
+  SELECT CAST(snapshot_timestamp AS DATE) AS day, game_id, CAST(sum(viewer_count) AS BIGINT) AS viewers
+  FROM {STG} WHERE game_id IS NOT NULL AND game_id <> '' GROUP BY ALL
+), ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY day ORDER BY viewers DESC NULLS LAST, game_id) AS INTEGER) AS rank
+  FROM per
+)
+SELECT r.day, r.rank, r.game_id, g.game_name, r.viewers
+FROM ranked r LEFT JOIN ({STG_GAMES_SQL}) g ON r.game_id = g.game_id
+WHERE r.rank <= 5
+"""
+
+STREAMER_DAILY_PEAK_SQL = f"""
+SELECT user_id, CAST(snapshot_timestamp AS DATE) AS day, max(viewer_count) AS peak_viewers,
+       count(DISTINCT snapshot_timestamp) AS snapshots, count(DISTINCT stream_id) AS broadcasts
+FROM {STG} WHERE user_id IS NOT NULL GROUP BY ALL
+"""
+
+BROADCAST_SESSIONS_SQL = f"""
+SELECT stream_id, arg_min(user_id, snapshot_timestamp) AS user_id,
+       min(snapshot_timestamp) AS first_seen, max(snapshot_timestamp) AS last_seen,
+       count(*) AS snapshots, max(viewer_count) AS peak_viewers, avg(viewer_count) AS avg_viewers,
+       min(started_at_timestamp) AS started_at,
+       count(DISTINCT CASE WHEN game_id <> '' THEN game_id END) AS games
+FROM {STG} WHERE stream_id IS NOT NULL GROUP BY stream_id
+"""
+
+RANK_CHANGES_SQL = f"""
+WITH r AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY snapshot_timestamp
+              ORDER BY viewer_count DESC NULLS LAST, stream_id ASC NULLS LAST) AS INTEGER) AS rank
+  FROM {STG}
+)
+SELECT stream_id, snapshot_timestamp, rank,
+       lag(snapshot_timestamp) OVER w AS prev_snapshot, lag(rank) OVER w AS prev_rank,
+       viewer_count - lag(viewer_count) OVER w AS viewer_change
+FROM r WHERE stream_id IS NOT NULL
+WINDOW w AS (PARTITION BY stream_id ORDER BY snapshot_timestamp)
+"""
+
+MATURE_SHARE_BY_GAME_SQL = f"""
+SELECT game_id, count(*) AS rows, count(*) FILTER (WHERE is_mature) AS mature_rows,
+       CASE WHEN count(is_mature) = 0 THEN NULL
+            ELSE (count(*) FILTER (WHERE is_mature)) / count(is_mature) END AS mature_share
+FROM {STG} WHERE game_id IS NOT NULL AND game_id <> '' GROUP BY game_id
+"""
+
+FIRST_SEEN_STREAMERS_SQL = f"""
+SELECT user_id, snapshot_timestamp AS first_seen, stream_id AS first_stream_id, game_id AS first_game_id
+FROM {STG} WHERE user_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY user_id
+                           ORDER BY snapshot_timestamp, stream_id ASC NULLS LAST) = 1
+"""
+
+DAILY_UNIQUE_STREAMERS_SQL = f"""
+WITH f AS ({FIRST_SEEN_STREAMERS_SQL}),
+n AS (SELECT CAST(first_seen AS DATE) AS day, count(*) AS new_streamers FROM f GROUP BY 1)
+SELECT d.day, d.streamers, d.broadcasts, d.games, coalesce(n.new_streamers, 0) AS new_streamers
+FROM (
+  SELECT CAST(snapshot_timestamp AS DATE) AS day, count(DISTINCT user_id) AS streamers,
+         count(DISTINCT stream_id) AS broadcasts,
+         count(DISTINCT CASE WHEN game_id <> '' THEN game_id END) AS games
+  FROM {STG} GROUP BY 1
+) d LEFT JOIN n ON d.day = n.day
+"""
+
+GAME_SWITCHES_SQL = f"""
+SELECT stream_id, snapshot_timestamp, from_game_id, to_game_id FROM (
+  SELECT stream_id, snapshot_timestamp, game_id AS to_game_id,
+         lag(game_id) OVER w AS from_game_id, row_number() OVER w AS rn
+  FROM {STG} WHERE stream_id IS NOT NULL
+  WINDOW w AS (PARTITION BY stream_id ORDER BY snapshot_timestamp)
+) WHERE rn > 1 AND to_game_id IS DISTINCT FROM from_game_id
+"""
+
+HOURLY_VIEWER_PROFILE_SQL = f"""
+WITH s AS (SELECT snapshot_timestamp, coalesce(sum(viewer_count), 0) AS total FROM {STG} GROUP BY 1)
+SELECT CAST(hour(snapshot_timestamp) AS INTEGER) AS hour, count(*) AS snapshots,
+       avg(total) AS avg_total_viewers, CAST(max(total) AS BIGINT) AS max_total_viewers
+FROM s GROUP BY 1
+"""
+
+SNAPSHOT_SUMMARY_SQL = f"""
+SELECT snapshot_timestamp, count(*) AS streams, count(DISTINCT user_id) AS streamers,
+       CAST(sum(viewer_count) AS BIGINT) AS total_viewers, max(viewer_count) AS max_viewers,
+       count(*) FILTER (WHERE game_id IS NULL OR game_id = '') AS blank_games
+FROM {STG} GROUP BY 1
+"""
+
+NEWEST_SNAPSHOT_TIME_SQL = f"""
+SELECT max(snapshot_timestamp) AS newest_snapshot, count(DISTINCT snapshot_timestamp) AS snapshots,
+       count(*) AS staged_rows
+FROM {STG}
+"""
+
+LATEST_SNAPSHOT_STREAMS_SQL = f"""
+SELECT stream_id, user_id, game_id, viewer_count,
+       CAST(row_number() OVER (ORDER BY viewer_count DESC NULLS LAST, stream_id ASC NULLS LAST) AS INTEGER) AS rank
+FROM {STG}
+WHERE snapshot_timestamp = (SELECT max(snapshot_timestamp) FROM {STG})
+"""
+
+ROWS_AFTER_MARK_SQL = f"""
+SELECT stream_id, snapshot_timestamp, user_id, game_id, viewer_count
+FROM {STG}
+WHERE snapshot_timestamp > (SELECT max(snapshot_timestamp) - INTERVAL 6 HOUR FROM {STG})
+"""

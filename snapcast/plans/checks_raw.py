@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from snapcast.functions.json import text_field
 from snapcast.operators.flatten import flatten_array
-from snapcast.plans.staging import stream_records
+from snapcast.plans.staging import STREAM_RECORDS_SQL, records_sql, stream_records
 
 
 def repeated_ids(raw_users: DataFrame, raw_games: DataFrame) -> DataFrame:
@@ -92,3 +92,45 @@ def enforce_types(failures: DataFrame, strict: bool, quarantine: str | None = No
     if quarantine is not None:
         failures.write.mode("append").parquet(quarantine)
     return failures
+
+
+# Reference SQL (DuckDB) for the raw-record checks, used as test oracles.
+UNIQUE_VIOLATIONS_SQL = f"""
+SELECT table_name, source_file, loaded_at, id, count(DISTINCT position) AS occurrences
+FROM (
+  SELECT 'users' AS table_name, source_file, loaded_at, position, json_extract_string(r, '$.id') AS id
+  FROM ({records_sql("user_files")})
+  UNION ALL
+  SELECT 'games', source_file, loaded_at, position, json_extract_string(r, '$.id')
+  FROM ({records_sql("game_files")})
+) WHERE id IS NOT NULL
+GROUP BY ALL HAVING count(DISTINCT position) > 1
+"""
+
+UNIQUE_COMBINATION_VIOLATIONS_SQL = f"""
+SELECT stream_id, snapshot_timestamp, count(DISTINCT (source_file, loaded_at, position)) AS occurrences
+FROM ({STREAM_RECORDS_SQL})
+GROUP BY ALL HAVING count(DISTINCT (source_file, loaded_at, position)) > 1
+"""
+
+STRICT_TYPE_CHECK_SQL = f"""
+SELECT DISTINCT source_file, loaded_at, CAST(position AS INTEGER) AS position, field, raw_value FROM (
+  SELECT source_file, loaded_at, position, 'viewer_count' AS field,
+         json_extract(r, '$.viewer_count')::VARCHAR AS raw_value,
+         json_type(r, '$.viewer_count') AS t, json_extract_string(r, '$.viewer_count') AS s
+  FROM ({records_sql("stream_files")})
+  UNION ALL
+  SELECT source_file, loaded_at, position, 'started_at', json_extract(r, '$.started_at')::VARCHAR,
+         json_type(r, '$.started_at'), json_extract_string(r, '$.started_at')
+  FROM ({records_sql("stream_files")})
+  UNION ALL
+  SELECT source_file, loaded_at, position, 'is_mature', json_extract(r, '$.is_mature')::VARCHAR,
+         json_type(r, '$.is_mature'), NULL
+  FROM ({records_sql("stream_files")})
+)
+WHERE t IS NOT NULL AND t <> 'NULL' AND NOT CASE field
+  WHEN 'viewer_count' THEN t IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')
+       OR (t = 'VARCHAR' AND regexp_full_match(s, '-?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?'))
+  WHEN 'started_at' THEN t = 'VARCHAR' AND TRY_CAST(s AS TIMESTAMPTZ) IS NOT NULL
+  ELSE t = 'BOOLEAN' END
+"""

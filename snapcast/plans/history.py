@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from snapcast.operators.dedup import keep_first
 from snapcast.operators.merge import merge_by_key
 from snapcast.operators.scans import change_points, versions
+from snapcast.plans.staging import GAME_RECORDS_SQL, USER_RECORDS_SQL
 
 ORDER = ["loaded_at", "source_file", "position"]
 # Keys are spread over this many hash buckets in stored upsert tables, so a merge
@@ -66,3 +67,29 @@ def merge_latest(spark: SparkSession, path: str, records: DataFrame, key: str,
     latest = upsert_latest(records, key, columns).withColumn("key_bucket", _bucket(key))
     order = [F.col("loaded_at").desc(), F.col("source_file").desc()]
     merge_by_key(spark, path, latest, [key], "key_bucket", order=order)
+
+
+# Reference SQL (DuckDB) for the histories, used as test oracles.
+def _history_sql(records: str, key: str, values: list[str]) -> str:
+    cols = ", ".join(values)
+    changed = " OR ".join(f"{v} IS DISTINCT FROM lag({v}) OVER w" for v in values)
+    return f"""
+WITH r AS (SELECT DISTINCT {key}, {cols}, loaded_at, source_file, position
+           FROM ({records}) WHERE {key} IS NOT NULL),
+c AS (SELECT *, row_number() OVER w = 1 OR {changed} AS starts
+      FROM r WINDOW w AS (PARTITION BY {key} ORDER BY loaded_at, source_file, position)),
+v AS (SELECT {key}, {cols}, loaded_at AS valid_from,
+             lead(loaded_at) OVER (PARTITION BY {key} ORDER BY loaded_at, source_file, position) AS valid_to
+      FROM c WHERE starts)
+SELECT *, valid_to IS NULL AS is_current FROM v
+"""
+
+
+STREAMER_NAME_HISTORY_SQL = _history_sql(USER_RECORDS_SQL, "user_id", ["user_login", "display_name"])
+GAME_NAME_HISTORY_SQL = _history_sql(GAME_RECORDS_SQL, "game_id", ["game_name"])
+
+MERGE_USER_UPDATES_SQL = f"""
+SELECT user_id, user_login, display_name, description, profile_image_url, created_at, loaded_at
+FROM ({USER_RECORDS_SQL}) WHERE user_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY loaded_at DESC, source_file DESC, position) = 1
+"""

@@ -29,7 +29,7 @@ from snapcast.operators.dedup import keep_first
 from snapcast.operators.joins import sized_broadcast
 from snapcast.operators.merge import append, high_water_mark, merge_by_key, read_table, ts_literal
 from snapcast.plans.staging import (
-    STG_GAMES_SQL, STG_STREAMS_SQL, STG_USERS_SQL, STREAM_COLUMNS, stream_records,
+    STG_GAMES_SQL, STG_STREAMS_SQL, STG_USERS_SQL, STREAM_COLUMNS, STREAM_RECORDS_SQL, stream_records,
 )
 
 FACT_COLUMNS = [
@@ -238,3 +238,40 @@ WHERE snapshot_timestamp = (SELECT t FROM newest)
   AND ((SELECT max(snapshot_timestamp) FROM target) IS NULL
        OR snapshot_timestamp > (SELECT max(snapshot_timestamp) FROM target))
 """
+
+# A literal simulation of the quarter-hourly builds, one run at a time.
+SCHEDULED_FACT_REPLAY_SQL = f"""
+WITH rec AS ({STREAM_RECORDS_SQL}),
+bounds AS (SELECT min(loaded_at) AS lo, max(loaded_at) AS hi FROM stream_files),
+runs AS (
+  SELECT unnest(generate_series(
+    CAST(to_timestamp(ceil(epoch_us(lo) / 900000000.0) * 900) AS TIMESTAMP),
+    CAST(to_timestamp(ceil(epoch_us(hi) / 900000000.0) * 900) AS TIMESTAMP),
+    INTERVAL 15 MINUTE)) AS t
+  FROM bounds
+),
+vis AS (SELECT t, (SELECT max(snapshot_timestamp) FROM rec WHERE rec.loaded_at <= runs.t) AS s FROM runs),
+added AS (
+  SELECT t, s FROM (
+    SELECT t, s, max(s) OVER (ORDER BY t ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev FROM vis
+  ) WHERE s IS NOT NULL AND (prev IS NULL OR s > prev)
+),
+kept AS (
+  SELECT rec.*, a.t AS built_at FROM rec JOIN added a ON rec.snapshot_timestamp = a.s AND rec.loaded_at <= a.t
+  QUALIFY row_number() OVER (PARTITION BY stream_id, snapshot_timestamp ORDER BY source_file, position) = 1
+)
+SELECT md5(coalesce(stream_id, '') ||
+           coalesce(strftime(snapshot_timestamp, '%Y-%m-%d %H:%M:%S.%g'), '')) AS stream_snapshot_id,
+       stream_id, user_id, game_id, viewer_count, stream_title, language, started_at_timestamp,
+       snapshot_timestamp, built_at
+FROM kept
+"""
+
+TRANSFORM_RUN_SQL = f"""
+SELECT 'stg_streams' AS table_name, count(*) AS rows FROM ({STG_STREAMS_SQL})
+UNION ALL SELECT 'stg_users', count(*) FROM ({STG_USERS_SQL})
+UNION ALL SELECT 'stg_games', count(*) FROM ({STG_GAMES_SQL})
+UNION ALL SELECT 'dim_streamers', count(*) FROM ({STG_USERS_SQL})
+UNION ALL SELECT 'dim_games', count(*) FROM ({STG_GAMES_SQL})
+UNION ALL SELECT 'fact_stream_snapshots', count(*) FROM ({FACT_LATEST_SNAPSHOT_SQL})
+"""

@@ -159,3 +159,101 @@ def flatten_loads(landed: DataFrame) -> DataFrame:
     rec = flatten_array(landed, "raw_json", LOAD_KEY)
     out = rec.select(*LOAD_KEY, "position", F.to_json("record").alias("element"))
     return out.dropDuplicates([*LOAD_KEY, "position"])
+
+
+# Reference SQL (DuckDB) for load monitoring, used as test oracles.
+LANDED_SQL = """
+SELECT 'streams' AS table_name, * FROM stream_files
+UNION ALL SELECT 'users', * FROM user_files
+UNION ALL SELECT 'games', * FROM game_files
+"""
+
+LOADS_SQL = f"""
+SELECT DISTINCT ON (table_name, source_file, loaded_at) table_name, source_file, loaded_at, size_bytes,
+  CASE WHEN CASE WHEN json_valid(raw_json) THEN json_type(raw_json) = 'ARRAY' ELSE false END
+       THEN CAST(json_array_length(raw_json) AS BIGINT) END AS records
+FROM ({LANDED_SQL})
+"""
+
+INGEST_RAW_FILES_SQL = f"SELECT * FROM ({LOADS_SQL}) WHERE records IS NOT NULL"
+
+MALFORMED_FILE_QUARANTINE_SQL = f"""
+SELECT DISTINCT ON (table_name, source_file, loaded_at) table_name, source_file, loaded_at, size_bytes,
+       left(raw_json, 100) AS prefix
+FROM ({LANDED_SQL})
+WHERE NOT CASE WHEN json_valid(raw_json) THEN json_type(raw_json) = 'ARRAY' ELSE false END
+"""
+
+LOAD_HISTORY_SQL = f"""
+SELECT *, CASE WHEN records IS NULL THEN 'failed' ELSE 'loaded' END AS status
+FROM ({LOADS_SQL})
+WHERE loaded_at BETWEEN (SELECT max(loaded_at) - INTERVAL 24 HOUR FROM ({LANDED_SQL}))
+                    AND (SELECT max(loaded_at) FROM ({LANDED_SQL}))
+"""
+
+INGEST_USAGE_SQL = f"""
+WITH h AS ({LOAD_HISTORY_SQL}),
+f AS (SELECT * FROM (VALUES ('streams'), ('users'), ('games')) t(table_name))
+SELECT f.table_name,
+       count(h.status) FILTER (WHERE h.status = 'loaded') AS files,
+       count(h.status) FILTER (WHERE h.status = 'failed') AS failed,
+       CAST(coalesce(sum(h.records) FILTER (WHERE h.status = 'loaded'), 0) AS BIGINT) AS records,
+       CAST(coalesce(sum(h.size_bytes), 0) AS BIGINT) AS bytes
+FROM f LEFT JOIN h ON f.table_name = h.table_name
+GROUP BY f.table_name
+"""
+
+CAPTURE_SUMMARY_SQL = f"""
+SELECT table_name AS entity, source_file, split_part(source_file, '/', 1) AS collector,
+       strptime(regexp_extract(source_file, '_([0-9]{{8}}_[0-9]{{6}})\\.json$', 1), '%Y%m%d_%H%M%S') AS capture_time,
+       arg_min(records, loaded_at) AS records, arg_min(size_bytes, loaded_at) AS size_bytes,
+       count(*) AS loads, min(loaded_at) AS first_loaded_at
+FROM ({LOADS_SQL})
+GROUP BY table_name, source_file
+"""
+
+RELOADED_FILES_SQL = f"""
+SELECT table_name, source_file, count(DISTINCT loaded_at) AS loads, min(loaded_at) AS first_loaded_at,
+       max(loaded_at) AS last_loaded_at, count(DISTINCT raw_json) = 1 AS same_content
+FROM ({LANDED_SQL})
+GROUP BY table_name, source_file
+HAVING count(DISTINCT loaded_at) > 1
+"""
+
+LATE_FILES_SQL = f"""
+WITH f AS (
+  SELECT table_name, source_file, split_part(source_file, '/', 1) AS collector,
+         strptime(regexp_extract(source_file, '_([0-9]{{8}}_[0-9]{{6}})\\.json$', 1), '%Y%m%d_%H%M%S') AS capture_time,
+         min(loaded_at) AS first_loaded_at
+  FROM ({LANDED_SQL}) GROUP BY table_name, source_file
+)
+SELECT a.table_name, a.source_file, a.capture_time, a.first_loaded_at,
+       CAST(floor(epoch_us(a.first_loaded_at - a.capture_time) / 1000000) AS BIGINT) AS delay_seconds,
+       EXISTS (SELECT 1 FROM f b WHERE b.table_name = a.table_name AND b.collector = a.collector
+               AND b.capture_time > a.capture_time AND b.first_loaded_at < a.first_loaded_at) AS overtaken
+FROM f a
+WHERE epoch_us(a.first_loaded_at - a.capture_time) > CAST(3600000000 AS BIGINT)
+"""
+
+CAPTURE_COMPLETENESS_SQL = f"""
+WITH l AS (
+  SELECT *, split_part(source_file, '/', 1) AS collector,
+         strptime(regexp_extract(source_file, '_([0-9]{{8}}_[0-9]{{6}})\\.json$', 1), '%Y%m%d_%H%M%S') AS capture_time
+  FROM ({LOADS_SQL})
+)
+SELECT collector, capture_time, bool_or(table_name = 'streams') AS has_streams,
+       bool_or(table_name = 'users') AS has_users, bool_or(table_name = 'games') AS has_games,
+       arg_min(records, loaded_at) FILTER (WHERE table_name = 'streams') AS stream_records,
+       bool_or(table_name = 'streams') AND bool_or(table_name = 'users') AND bool_or(table_name = 'games') AS complete
+FROM l GROUP BY collector, capture_time
+"""
+
+CATCH_UP_INGEST_SQL = f"""
+WITH l AS ({LOADS_SQL}),
+f AS (SELECT * FROM (VALUES ('streams'), ('users'), ('games')) t(table_name)),
+r AS (SELECT * FROM (VALUES (1), (2)) t(run))
+SELECT f.table_name, r.run,
+       CASE WHEN r.run = 1 THEN (SELECT count(*) FROM l WHERE l.table_name = f.table_name AND records IS NOT NULL) ELSE 0 END AS loaded,
+       CASE WHEN r.run = 1 THEN (SELECT count(*) FROM l WHERE l.table_name = f.table_name AND records IS NULL) ELSE 0 END AS quarantined
+FROM f, r
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapcast.operators.joins import sized_broadcast
+from snapcast.plans.marts import DIM_GAMES_SQL, DIM_STREAMERS_SQL, FACT_ALL_SNAPSHOTS_SQL
 
 
 def top_streamers(fact: DataFrame, streamers: DataFrame, k: int = 10) -> DataFrame:
@@ -96,3 +97,36 @@ def orphan_fact_rows(fact: DataFrame, streamers: DataFrame, games: DataFrame) ->
         (F.col("game_id").isNull() | F.col("_gone_game_id").isNotNull()).alias("missing_game"),
     )
     return out.where(F.col("missing_user") | F.col("missing_game"))
+
+
+# Reference SQL (DuckDB) for the reports, used as test oracles.
+
+TOP_STREAMERS_SQL = f"""
+SELECT d.display_name AS streamer_name, CAST(sum(f.viewer_count) AS BIGINT) AS total_viewers,
+       count(*) AS snapshot_count
+FROM ({FACT_ALL_SNAPSHOTS_SQL}) f JOIN ({DIM_STREAMERS_SQL}) d ON f.user_id = d.user_id
+GROUP BY d.display_name
+ORDER BY total_viewers DESC NULLS LAST, streamer_name ASC NULLS LAST
+LIMIT 10
+"""
+
+POPULAR_GAMES_SQL = f"""
+SELECT d.game_name, count(DISTINCT f.stream_id) AS unique_streams,
+       avg(f.viewer_count) AS avg_viewers
+FROM ({FACT_ALL_SNAPSHOTS_SQL}) f JOIN ({DIM_GAMES_SQL}) d ON f.game_id = d.game_id
+WHERE f.game_id <> ''
+GROUP BY d.game_name
+ORDER BY unique_streams DESC, game_name ASC NULLS LAST
+"""
+
+ORPHAN_FACT_ROWS_SQL = f"""
+WITH f AS ({FACT_ALL_SNAPSHOTS_SQL}),
+s AS (SELECT DISTINCT user_id FROM ({DIM_STREAMERS_SQL}) WHERE user_id IS NOT NULL),
+g AS (SELECT DISTINCT game_id FROM ({DIM_GAMES_SQL}) WHERE game_id IS NOT NULL)
+SELECT stream_snapshot_id, user_id, game_id,
+       (user_id IS NULL OR user_id NOT IN (SELECT user_id FROM s)) AS missing_user,
+       (game_id IS NULL OR game_id NOT IN (SELECT game_id FROM g)) AS missing_game
+FROM f
+WHERE (user_id IS NULL OR user_id NOT IN (SELECT user_id FROM s))
+   OR (game_id IS NULL OR game_id NOT IN (SELECT game_id FROM g))
+"""

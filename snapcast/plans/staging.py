@@ -133,7 +133,8 @@ def publish(df: DataFrame, name: str) -> DataFrame:
 
 # Reference SQL (DuckDB) restating the staging rules, used as test oracles.
 
-def _records_sql(table: str) -> str:
+def records_sql(table: str) -> str:
+    """Elements of the readable JSON arrays of a landed table, with positions."""
     return f"""
 SELECT source_file, loaded_at, position, r
 FROM (
@@ -167,7 +168,7 @@ SELECT source_file, loaded_at, position,
   json_extract_string(r, '$.language') AS language,
   CASE WHEN json_type(r, '$.is_mature') = 'BOOLEAN'
        THEN CAST(json_extract_string(r, '$.is_mature') AS BOOLEAN) END AS is_mature
-FROM ({_records_sql("stream_files")})
+FROM ({records_sql("stream_files")})
 """
 
 STG_STREAMS_SQL = f"""
@@ -189,7 +190,7 @@ SELECT source_file, position,
   CAST(TRY_CAST(json_extract_string(r, '$.created_at') AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS TIMESTAMP)
     AS created_at,
   loaded_at
-FROM ({_records_sql("user_files")})
+FROM ({records_sql("user_files")})
 """
 
 STG_USERS_SQL = f"""
@@ -207,7 +208,7 @@ SELECT source_file, position,
   replace(replace(json_extract_string(r, '$.box_art_url'), '{{width}}', '288'), '{{height}}', '384')
     AS box_art_url,
   loaded_at
-FROM ({_records_sql("game_files")})
+FROM ({records_sql("game_files")})
 """
 
 STG_GAMES_SQL = f"""

@@ -236,3 +236,63 @@ def file_ids(text: Column) -> Column:
     return F.array_sort(F.array_distinct(F.filter(
         F.transform(arr, lambda r: text_field(r, "id")), lambda x: x.isNotNull()
     )))
+
+
+# Reference SQL (DuckDB) for page unpacking, used as test oracles (target 1000,
+# at most 10 pages).
+PAGES_SQL = """
+WITH p AS (
+  SELECT * FROM api_pages
+  QUALIFY row_number() OVER (PARTITION BY capture_id, page ORDER BY fetched_at, body) = 1
+), m AS (
+  SELECT *,
+    CASE WHEN json_valid(body) THEN coalesce(json_type(body, '$.data') = 'ARRAY', false) ELSE false END AS has_data,
+    CASE WHEN json_valid(body) THEN coalesce(json_extract_string(body, '$.pagination.cursor') <> '', false)
+         ELSE false END AS has_cursor
+  FROM p
+), n AS (
+  SELECT *, CASE WHEN has_data THEN CAST(json_array_length(body, '$.data') AS BIGINT) ELSE 0 END AS n FROM m
+), s AS (
+  SELECT *, (NOT has_cursor
+             OR sum(n) OVER (PARTITION BY capture_id ORDER BY page ROWS UNBOUNDED PRECEDING) >= 1000
+             OR row_number() OVER (PARTITION BY capture_id ORDER BY page) >= 10) AS stop
+  FROM n
+)
+SELECT *, coalesce(sum(CAST(stop AS INTEGER)) OVER (PARTITION BY capture_id ORDER BY page
+                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) = 0 AS kept
+FROM s
+"""
+
+UNPACK_PAGES_SQL = f"""
+SELECT capture_id, page, CAST(position AS INTEGER) AS position,
+  json_extract_string(r, '$.id') AS stream_id,
+  json_extract_string(r, '$.user_id') AS user_id,
+  json_extract_string(r, '$.game_id') AS game_id,
+  CASE WHEN json_type(r, '$.viewer_count') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')
+         OR (json_type(r, '$.viewer_count') = 'VARCHAR'
+             AND regexp_full_match(json_extract_string(r, '$.viewer_count'),
+                                   '-?[0-9]+(\\\\.[0-9]+)?([eE][+-]?[0-9]+)?'))
+       THEN TRY_CAST(round(TRY_CAST(json_extract_string(r, '$.viewer_count') AS DECIMAL(38, 6))) AS BIGINT)
+  END AS viewer_count
+FROM (
+  SELECT capture_id, page, unnest(json_extract(body, '$.data[*]')) AS r,
+         unnest(range(CAST(json_array_length(body, '$.data') AS BIGINT))) AS position
+  FROM ({PAGES_SQL}) WHERE kept AND has_data
+)
+"""
+
+PAGE_CAPTURE_AUDIT_SQL = f"""
+WITH stored AS (
+  SELECT capture_id, sum(c) AS stored_rows, count(*) AS pages, count(*) FILTER (WHERE c > 1) AS repeated_pages
+  FROM (SELECT capture_id, page, count(*) AS c FROM api_pages GROUP BY ALL) GROUP BY 1
+), info AS (
+  SELECT capture_id, count(*) FILTER (WHERE NOT has_data) AS pages_without_data,
+         count(*) FILTER (WHERE NOT has_cursor) AS pages_without_cursor,
+         CAST(sum(n) AS BIGINT) AS records_all, CAST(sum(n) FILTER (WHERE kept) AS BIGINT) AS records_kept
+  FROM ({PAGES_SQL}) GROUP BY 1
+)
+SELECT s.capture_id, CAST(s.stored_rows AS BIGINT) AS stored_rows, s.pages, s.repeated_pages,
+       i.pages_without_data, i.pages_without_cursor, i.records_all, coalesce(i.records_kept, 0) AS records_kept,
+       coalesce(i.records_kept, 0) >= 1000 AS reached_target
+FROM stored s JOIN info i ON s.capture_id = i.capture_id
+"""
