@@ -35,8 +35,9 @@ def json_array(text: Column | str) -> Column:
 
 def json_type(record: Column | str, key: str) -> Column:
     """Type name of a key's value (``STRING``, ``BIGINT``, ``DECIMAL(3,1)``,
-    ``BOOLEAN``, ``NULL`` for JSON null, ...); SQL NULL when the key is missing."""
-    return F.schema_of_variant(F.variant_get(record, _path(key), "variant"))
+    ``BOOLEAN``, ...); SQL NULL when the key is missing or its value is JSON null."""
+    value = F.variant_get(record, _path(key), "variant")
+    return F.when(~F.is_variant_null(value), F.schema_of_variant(value))
 
 
 def text_field(record: Column | str, key: str) -> Column:
@@ -78,9 +79,7 @@ def number_field_ok(record: Column | str, key: str) -> Column:
     txt = F.try_variant_get(record, _path(key), "string")
     is_number = kind.isin(*NUMBER_TYPES) | kind.startswith("DECIMAL")
     is_numeric_text = (kind == F.lit("STRING")) & txt.rlike(NUMBER_TEXT)
-    return F.when(kind.isNull() | (kind == F.lit("NULL")), F.lit(None)).otherwise(
-        is_number | is_numeric_text
-    )
+    return F.when(kind.isNotNull(), is_number | is_numeric_text)
 
 
 def timestamp_text_ok(record: Column | str, key: str) -> Column:
@@ -88,9 +87,7 @@ def timestamp_text_ok(record: Column | str, key: str) -> Column:
     NULL when the key is missing or JSON null."""
     kind = json_type(record, key)
     parsed = F.try_to_timestamp(text_field(record, key))
-    return F.when(kind.isNull() | (kind == F.lit("NULL")), F.lit(None)).otherwise(
-        (kind == F.lit("STRING")) & parsed.isNotNull()
-    )
+    return F.when(kind.isNotNull(), (kind == F.lit("STRING")) & parsed.isNotNull())
 
 
 def element_text(record: Column | str) -> Column:

@@ -289,7 +289,7 @@ FROM {STG} WHERE user_id IS NOT NULL GROUP BY ALL
 """
 
 BROADCAST_SESSIONS_SQL = f"""
-SELECT stream_id, arg_min(user_id, snapshot_timestamp) AS user_id,
+SELECT stream_id, arg_min_null(user_id, snapshot_timestamp) AS user_id,
        min(snapshot_timestamp) AS first_seen, max(snapshot_timestamp) AS last_seen,
        count(*) AS snapshots, max(viewer_count) AS peak_viewers, avg(viewer_count) AS avg_viewers,
        min(started_at_timestamp) AS started_at,

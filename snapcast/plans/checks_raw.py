@@ -49,7 +49,7 @@ def _bool_ok(record, key: str):
     from snapcast.functions.json import json_type
 
     kind = json_type(record, key)
-    return F.when(kind.isNull() | (kind == F.lit("NULL")), F.lit(None)).otherwise(kind == F.lit("BOOLEAN"))
+    return F.when(kind.isNotNull(), kind == F.lit("BOOLEAN"))
 
 
 def strict_type_failures(raw_streams: DataFrame) -> DataFrame:

@@ -206,7 +206,7 @@ GROUP BY f.table_name
 CAPTURE_SUMMARY_SQL = f"""
 SELECT table_name AS entity, source_file, split_part(source_file, '/', 1) AS collector,
        strptime(regexp_extract(source_file, '_([0-9]{{8}}_[0-9]{{6}})\\.json$', 1), '%Y%m%d_%H%M%S') AS capture_time,
-       arg_min(records, loaded_at) AS records, arg_min(size_bytes, loaded_at) AS size_bytes,
+       arg_min_null(records, loaded_at) AS records, arg_min_null(size_bytes, loaded_at) AS size_bytes,
        count(*) AS loads, min(loaded_at) AS first_loaded_at
 FROM ({LOADS_SQL})
 GROUP BY table_name, source_file
@@ -243,7 +243,7 @@ WITH l AS (
 )
 SELECT collector, capture_time, bool_or(table_name = 'streams') AS has_streams,
        bool_or(table_name = 'users') AS has_users, bool_or(table_name = 'games') AS has_games,
-       arg_min(records, loaded_at) FILTER (WHERE table_name = 'streams') AS stream_records,
+       arg_min_null(records, loaded_at) FILTER (WHERE table_name = 'streams') AS stream_records,
        bool_or(table_name = 'streams') AND bool_or(table_name = 'users') AND bool_or(table_name = 'games') AS complete
 FROM l GROUP BY collector, capture_time
 """

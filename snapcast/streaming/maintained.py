@@ -225,36 +225,45 @@ def read_capture_summary(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def advance_fact(raw_batch: DataFrame, batch_id: int, path: str,
+                 now: dt.datetime | None = None) -> None:
+    """Apply one micro-batch of landed streams rows to the fact at ``path``.
+
+    Rows strictly above the mark of earlier batches are written, tagged with
+    ``batch_id``. If rows of this batch are already stored (a replay after a
+    crash), the touched date partitions are rewritten without them first, so a
+    half-written snapshot is repaired and nothing is stored twice.
+    """
+    spark = raw_batch.sparkSession
+    rec = stream_records(raw_batch)
+    staged = keep_first(rec, ["stream_id", "snapshot_timestamp"],
+                        [F.col("source_file").asc(), F.col("position").asc()])
+    built = ts_literal(now) if now is not None else F.localtimestamp()
+    rows = marts.for_storage(marts.fact_rows(staged.select(*STREAM_COLUMNS), built)).withColumn(
+        "batch_id", F.lit(batch_id).cast("bigint")
+    )
+    mark = high_water_mark(spark, path, "snapshot_timestamp", marts.DATE_COL,
+                           where=F.col("batch_id") < F.lit(batch_id))
+    if mark is not None:
+        rows = rows.where(F.col("snapshot_timestamp") > ts_literal(mark))
+    dates = touched_values(rows, marts.DATE_COL)
+    if not dates:
+        return
+    existing = read_table(spark, path)
+    in_dates = None if existing is None else existing.where(F.col(marts.DATE_COL).isin(dates))
+    if in_dates is not None and not in_dates.where(F.col("batch_id") == F.lit(batch_id)).isEmpty():
+        keep = in_dates.where(F.col("batch_id") != F.lit(batch_id)).select(*rows.columns)
+        overwrite_partitions(keep.unionByName(rows), path, [marts.DATE_COL])
+    else:
+        append(rows, path, [marts.DATE_COL])
+
+
 def stream_fact(stream: DataFrame, path: str, checkpoint: str, now: dt.datetime | None = None,
                 **trigger):
     """Advance the fact at ``path`` from a stream of landed streams rows arriving in
     load order; rows at or below the fact's high-water mark are dropped."""
     def batch(df: DataFrame, batch_id: int) -> None:
-        spark = df.sparkSession
-        rec = stream_records(df)
-        staged = keep_first(rec, ["stream_id", "snapshot_timestamp"],
-                            [F.col("source_file").asc(), F.col("position").asc()])
-        built = ts_literal(now) if now is not None else F.localtimestamp()
-        rows = marts.for_storage(marts.fact_rows(staged.select(*STREAM_COLUMNS), built)).withColumn(
-            "batch_id", F.lit(batch_id).cast("bigint")
-        )
-        mark = high_water_mark(spark, path, "snapshot_timestamp", marts.DATE_COL,
-                               where=F.col("batch_id") < F.lit(batch_id))
-        if mark is not None:
-            rows = rows.where(F.col("snapshot_timestamp") > ts_literal(mark))
-        dates = touched_values(rows, marts.DATE_COL)
-        if not dates:
-            return
-        existing = read_table(spark, path)
-        redo = existing is not None and not existing.where(
-            F.col(marts.DATE_COL).isin(dates) & (F.col("batch_id") == F.lit(batch_id))
-        ).isEmpty()
-        if redo:
-            # A replay after a partial write: rewrite the touched dates without it.
-            keep = existing.where(F.col(marts.DATE_COL).isin(dates) & (F.col("batch_id") != F.lit(batch_id)))
-            overwrite_partitions(keep.select(*rows.columns).unionByName(rows), path, [marts.DATE_COL])
-        else:
-            append(rows, path, [marts.DATE_COL])
+        advance_fact(df, batch_id, path, now)
 
     return _run(stream, checkpoint, batch, **trigger)
 
