@@ -165,7 +165,7 @@ def approx_unique_streams_per_game(spark: SparkSession, tables_dir: str) -> Data
 def orphan_fact_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fact rows whose streamer or game is missing from the dimensions."""
     return reports.orphan_fact_rows(
-        _fact_all(spark, tables_dir),
+        _fact_all(spark, tables_dir).checkpoint(),
         marts.dim_streamers(_stg_users(spark, tables_dir), BUILD_TIME),
         marts.dim_games(_stg_games(spark, tables_dir), BUILD_TIME),
     )
@@ -189,7 +189,6 @@ broadcast_sessions = _over_stg(analytics.broadcast_sessions)
 rank_changes = _over_stg(analytics.rank_changes)
 mature_share_by_game = _over_stg(analytics.mature_share_by_game)
 first_seen_streamers = _over_stg(analytics.first_seen_streamers)
-daily_unique_streamers = _over_stg(analytics.daily_unique_streamers)
 approx_daily_unique_streamers = _over_stg(analytics.approx_daily_unique_streamers)
 game_switches = _over_stg(analytics.game_switches)
 hourly_viewer_profile = _over_stg(analytics.hourly_viewer_profile)
@@ -198,6 +197,11 @@ approx_viewer_quantiles = _over_stg(analytics.approx_viewer_quantiles)
 heavy_hitter_streamers = _over_stg(analytics.heavy_hitter_streamers)
 
 
+def daily_unique_streamers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day: distinct streamers, broadcasts and games, and new streamers."""
+    return analytics.daily_unique_streamers(_stg_streams(spark, tables_dir).checkpoint())
+
+
 def top_games_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five games with the most summed viewer samples on each UTC day."""
     return analytics.top_games_per_day(_stg_streams(spark, tables_dir), _stg_games(spark, tables_dir))
@@ -511,12 +515,14 @@ def transform_run(spark: SparkSession, tables_dir: str, now: dt.datetime = BUILD
     as scheduled (newest snapshot only), and the fourteen checks written."""
     root = session.work_dir(spark, "transform")
     raw = _raw(spark, tables_dir, "streams")
-    stg = staging.publish(staging.stg_streams(raw), "stg_streams")
+    # The streams view is used by the fact build, the checks and the counts: parse
+    # the landed files once and keep the result in the shared checkpoint folder.
+    stg = staging.publish(staging.stg_streams(raw).checkpoint(), "stg_streams")
     users = staging.publish(_stg_users(spark, tables_dir), "stg_users")
     games = staging.publish(_stg_games(spark, tables_dir), "stg_games")
     overwrite(marts.dim_streamers(users, now), f"{root}/dim_streamers")
     overwrite(marts.dim_games(games, now), f"{root}/dim_games")
-    marts.build_fact(spark, staging.stg_streams, raw, f"{root}/fact_stream_snapshots", now, mode="latest")
+    marts.build_fact_from_staged(spark, stg, f"{root}/fact_stream_snapshots", now, mode="latest")
     fact = marts.read_fact(spark, f"{root}/fact_stream_snapshots")
     report = quality_checks.quality_report(stg, users, games, fact)
     overwrite(report, f"{root}/quality_report")

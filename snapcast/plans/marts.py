@@ -140,6 +140,23 @@ def build_fact(spark: SparkSession, stage, raw_streams: DataFrame, path: str,
     return 1
 
 
+def build_fact_from_staged(spark: SparkSession, stg: DataFrame, path: str, now: dt.datetime,
+                           mode: str = "latest") -> int:
+    """``build_fact`` over already staged rows (for runs that stage once and reuse
+    the result); returns the snapshots added."""
+    mark = high_water_mark(spark, path, "snapshot_timestamp", DATE_COL)
+    rows = stg if mark is None else stg.where(F.col("snapshot_timestamp") > ts_literal(mark))
+    if mode == "latest":
+        newest = rows.agg(F.max("snapshot_timestamp")).first()[0]
+        if newest is None:
+            return 0
+        rows = rows.where(F.col("snapshot_timestamp") == ts_literal(newest))
+    elif mode != "all":
+        raise ValueError(f"unknown fact build mode {mode!r}")
+    append(for_storage(fact_rows(rows, now)), path, [DATE_COL])
+    return 1
+
+
 def merge_increment(spark: SparkSession, stage, raw_streams: DataFrame, path: str,
                     now: dt.datetime) -> bool:
     """One incremental run: merge the newest staged snapshot into the fact by

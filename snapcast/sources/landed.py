@@ -22,9 +22,24 @@ FEEDS = {"streams": "stream_files", "users": "user_files", "games": "game_files"
 LOAD_KEY = ["table_name", "source_file", "loaded_at"]
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over at least as many partitions as the cluster has cores.
+
+    A landed row holds a whole file, and parsing it is the costliest step of every
+    job. When a table arrives in fewer input splits than there are cores (a few
+    large Parquet row groups), the parse would run on only those few tasks; a
+    round-robin repartition fixes that. Inputs that already have enough splits
+    (any table at cluster scale) are left as they are, so no shuffle is added.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_landed(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
     """The landed table of one feed (``streams``, ``users`` or ``games``)."""
-    return spark.read.parquet(f"{tables_dir}/{FEEDS[feed]}.parquet")
+    return spread(spark.read.parquet(f"{tables_dir}/{FEEDS[feed]}.parquet"))
 
 
 def read_all_landed(spark: SparkSession, tables_dir: str) -> DataFrame:
