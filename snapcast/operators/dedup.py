@@ -17,11 +17,25 @@ def keep_first(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def distinct_loads(df: DataFrame, keys: list[str] = ("source_file", "loaded_at")) -> DataFrame:
-    """Drop repeated copies of a load.
-
-    The landed tables promise that rows equal in ``source_file`` and ``loaded_at``
-    are copies, so the pair identifies a load. Callers should project away large
-    columns first when they only need load metadata.
+def drop_copies(df: DataFrame, keys: list[str], max_copied_keys: int = 1_000_000) -> DataFrame:
+    """Drop rows that repeat an earlier row's ``keys``, when rows sharing keys are
+    known to be copies (for example two identical loads of one file).
+
+    Copies are rare, so only they should pay for de-duplication. The keys that
+    occur more than once are found from the key columns alone (a small shuffle),
+    broadcast once their number is checked, and only the rows carrying them are
+    de-duplicated; every other row passes through without moving. When copies are
+    not rare (more than ``max_copied_keys`` copied keys) this falls back to a plain
+    ``dropDuplicates``.
     """
-    return df.dropDuplicates(list(keys))
+    from snapcast.operators.joins import row_count_at_most
+
+    copied = df.groupBy(*keys).count().where(F.col("count") > 1).select(*keys)
+    if row_count_at_most(copied, 0):
+        return df
+    if not row_count_at_most(copied, max_copied_keys):
+        return df.dropDuplicates(keys)
+    marked = df.join(F.broadcast(copied.withColumn("_copied", F.lit(True))), keys, "left")
+    single = marked.where(F.col("_copied").isNull()).drop("_copied")
+    repeated = marked.where(F.col("_copied").isNotNull()).drop("_copied").dropDuplicates(keys)
+    return single.unionByName(repeated)

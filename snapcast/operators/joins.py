@@ -11,11 +11,15 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
+def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows; stops counting past the limit."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``broadcast(df)`` when its row count is proven at most ``max_rows``, else ``df``.
 
     The count runs once; callers pass small, already-aggregated sides (a game
     catalogue, a list of runs), never a growing fact.
     """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if row_count_at_most(df, max_rows) else df

@@ -80,15 +80,32 @@ def read_fact(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*FACT_COLUMNS)
 
 
-def newest_snapshot(raw_streams: DataFrame):
+def newest_snapshot(raw_streams: DataFrame, probe: int = 8):
     """Newest snapshot time among staged records; files that are empty or not a
-    JSON array never count. A global maximum: no shuffle, and no de-duplication
-    is needed because de-duplication never removes a snapshot."""
-    return (
-        raw_streams.where(F.size(json_array(F.col("raw_json"))) > 0)
-        .agg(F.max(snapshot_time("loaded_at")))
-        .first()[0]
-    )
+    JSON array never count (de-duplication never removes a snapshot, so it is not
+    needed here).
+
+    Only the ``loaded_at`` column is scanned to find the newest loads; the text of
+    just those files is parsed, ``probe`` at a time, widening the probe until a
+    file with records is found. A run therefore parses a handful of files instead
+    of the whole history.
+    """
+    times = raw_streams.select("loaded_at")
+    upper = None
+    while True:
+        window = times if upper is None else times.where(F.col("loaded_at") < ts_literal(upper))
+        cut = window.orderBy(F.col("loaded_at").desc()).limit(probe).agg(F.min("loaded_at")).first()[0]
+        if cut is None:
+            return None
+        part = raw_streams.where(F.col("loaded_at") >= ts_literal(cut))
+        if upper is not None:
+            part = part.where(F.col("loaded_at") < ts_literal(upper))
+        found = part.where(F.size(json_array(F.col("raw_json"))) > 0).agg(
+            F.max(snapshot_time("loaded_at"))
+        ).first()[0]
+        if found is not None:
+            return found
+        upper, probe = cut, probe * 2
 
 
 def raw_after(raw_streams: DataFrame, mark) -> DataFrame:

@@ -156,9 +156,10 @@ def flatten_loads(landed: DataFrame) -> DataFrame:
     source_file, loaded_at, position, element`` (compact JSON text)."""
     from snapcast.operators.flatten import flatten_array
 
-    rec = flatten_array(landed, "raw_json", LOAD_KEY)
-    out = rec.select(*LOAD_KEY, "position", F.to_json("record").alias("element"))
-    return out.dropDuplicates([*LOAD_KEY, "position"])
+    from snapcast.operators.dedup import drop_copies
+
+    rec = flatten_array(drop_copies(landed, LOAD_KEY), "raw_json", LOAD_KEY)
+    return rec.select(*LOAD_KEY, "position", F.to_json("record").alias("element"))
 
 
 # Reference SQL (DuckDB) for load monitoring, used as test oracles.

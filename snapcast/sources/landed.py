@@ -61,3 +61,47 @@ def with_capture(df: DataFrame) -> DataFrame:
     return df.withColumn("collector", collector_of("source_file")).withColumn(
         "capture_time", stamp_time(capture_stamp("source_file"))
     )
+
+
+# Landed JSON files, in either layout: <collector>/<feed>/<feed>_<stamp>.json, or the
+# partition folders collector=<c>/entity=<feed>/stamp=<stamp>/ of Spark's writer.
+_HIVE_LAYOUT = r"collector=([^/]+)/entity=(streams|users|games)/stamp=([0-9]{8}_[0-9]{6})/[^/]+$"
+_PLAIN_LAYOUT = r"([^/]+)/(streams|users|games)/[a-z]+_([0-9]{8}_[0-9]{6})\.json$"
+
+
+def name_landed_files(files: DataFrame) -> DataFrame:
+    """Landed rows from whole-text file rows (``value`` plus the ``_metadata``
+    column of Spark's file sources): ``table_name, source_file, loaded_at,
+    size_bytes, raw_json``.
+
+    The load time is the capture stamp in the file's name, falling back to the
+    file's modification time, so that a backlog read in one batch still gives one
+    snapshot per capture. Files in neither layout are ignored.
+    """
+    path = F.col("_metadata.file_path")
+
+    def part(i: int):
+        return F.coalesce(
+            F.nullif(F.regexp_extract(path, _HIVE_LAYOUT, i), F.lit("")),
+            F.nullif(F.regexp_extract(path, _PLAIN_LAYOUT, i), F.lit("")),
+        )
+
+    named = files.select(
+        part(1).alias("_c"), part(2).alias("table_name"), part(3).alias("_s"),
+        F.col("_metadata.file_modification_time").alias("_m"),
+        F.col("_metadata.file_size").alias("size_bytes"), F.col("value").alias("raw_json"),
+    )
+    return named.where(F.col("table_name").isNotNull()).select(
+        "table_name",
+        F.concat_ws("/", "_c", "table_name", F.concat("table_name", F.lit("_"), "_s", F.lit(".json")))
+        .alias("source_file"),
+        F.coalesce(stamp_time(F.col("_s")), F.col("_m").cast("timestamp_ntz")).alias("loaded_at"),
+        "size_bytes", "raw_json",
+    )
+
+
+def read_json_files(spark: SparkSession, landing_root: str) -> DataFrame:
+    """All landed JSON files under ``landing_root`` as landed rows, one per file,
+    the outer array kept whole."""
+    files = spark.read.option("wholetext", True).option("recursiveFileLookup", True).text(landing_root)
+    return name_landed_files(files.select("value", "_metadata"))

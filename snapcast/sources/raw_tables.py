@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
-from snapcast.functions.json import json_array
+from snapcast.operators.dedup import drop_copies
 from snapcast.operators.merge import append, read_table, touched_values
 from snapcast.sources.landed import LOAD_KEY
 
@@ -44,14 +44,14 @@ def classify(landed: DataFrame) -> DataFrame:
     (NULL when accepted) and the ``load_date`` partition column."""
     parsed = F.try_parse_json(F.col("raw_json"))
     arr = F.try_variant_get(parsed, "$", "array<variant>")
-    out = landed.select(
+    out = drop_copies(landed, LOAD_KEY).select(
         "table_name", "source_file", "loaded_at", "size_bytes", "raw_json",
         F.size(arr).cast("bigint").alias("records"),
         F.when(parsed.isNull(), F.lit("invalid JSON"))
         .when(arr.isNull(), F.lit("not a JSON array")).alias("reason"),
         F.to_date("loaded_at").alias("load_date"),
     )
-    return out.dropDuplicates(LOAD_KEY)
+    return out
 
 
 def _append_new(spark: SparkSession, rows: DataFrame, path: str) -> None:

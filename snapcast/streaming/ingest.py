@@ -16,9 +16,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapcast.functions.keys import stamp_time
 from snapcast.sources import raw_tables
-from snapcast.sources.landed import FEEDS
+from snapcast.sources.landed import FEEDS, name_landed_files
 
 
 def landed_stream(spark: SparkSession, paths: dict[str, tuple[str, str]],
@@ -43,39 +42,13 @@ def landed_table_paths(tables_dir: str) -> dict[str, tuple[str, str]]:
 
 
 def json_file_stream(spark: SparkSession, landing_root: str) -> DataFrame:
-    """Landed JSON files under ``landing_root`` as landed rows: one row per file, its
-    text whole. Both layouts are understood: ``<collector>/<feed>/<feed>_<stamp>.json``
-    and the partition folders ``collector=<c>/entity=<feed>/stamp=<stamp>/`` that
-    ``capture.write_snapshot_files`` produces. The load time is taken from the
-    capture stamp (falling back to the file's modification time), so a backlog
-    processed in one micro-batch keeps one snapshot per capture."""
+    """Landed JSON files under ``landing_root`` as a stream of landed rows (one row
+    per file, see ``landed.name_landed_files`` for layouts and load times)."""
     files = (
         spark.readStream.format("text").option("wholetext", True)
         .option("recursiveFileLookup", True).load(landing_root)
-        .select(F.col("value").alias("raw_json"), F.col("_metadata.file_path").alias("_p"),
-                F.col("_metadata.file_modification_time").alias("_m"),
-                F.col("_metadata.file_size").alias("size_bytes"))
-    )
-    hive = r"collector=([^/]+)/entity=(streams|users|games)/stamp=([0-9]{8}_[0-9]{6})/[^/]+$"
-    plain = r"([^/]+)/(streams|users|games)/[a-z]+_([0-9]{8}_[0-9]{6})\.json$"
-
-    def part(i: int):
-        return F.coalesce(
-            F.nullif(F.regexp_extract("_p", hive, i), F.lit("")),
-            F.nullif(F.regexp_extract("_p", plain, i), F.lit("")),
-        )
-
-    named = files.select(
-        part(1).alias("_c"), part(2).alias("table_name"), part(3).alias("_s"), "_m", "size_bytes",
-        "raw_json",
-    )
-    return named.where(F.col("table_name").isNotNull()).select(
-        "table_name",
-        F.concat_ws("/", "_c", "table_name", F.concat("table_name", F.lit("_"), "_s", F.lit(".json")))
-        .alias("source_file"),
-        F.coalesce(stamp_time(F.col("_s")), F.col("_m").cast("timestamp_ntz")).alias("loaded_at"),
-        "size_bytes", "raw_json",
     )
+    return name_landed_files(files)
 
 
 def run_ingest(stream: DataFrame, root: str, checkpoint: str, available_now: bool = True,

@@ -7,6 +7,7 @@ Loads on 2025-11-01 at 10:00 (T1), 10:15 (T2) and 10:30 (T3); streams are
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -141,3 +142,34 @@ def test_merge_increment_skips_snapshots_between_mark_and_newest(spark, tmp_path
     # Nothing newer: a second run changes nothing.
     assert not marts.merge_increment(spark, staging.stg_streams, _loads_upto(spark, 3), path, NOW)
     assert read_table(spark, path).count() == 4
+
+
+def test_merge_rewrites_only_touched_partitions(spark, tmp_path):
+    from snapcast.operators.merge import merge_by_key
+
+    path = str(tmp_path / "t")
+    rows = [("a", "2026-02-01", 1), ("b", "2026-02-02", 1)]
+    df = spark.createDataFrame(rows, "k string, d string, v int")
+    merge_by_key(spark, path, df, ["k"], "d")
+    untouched = sorted(os.listdir(tmp_path / "t" / "d=2026-02-01"))
+    upd = spark.createDataFrame([("b", "2026-02-02", 2), ("c", "2026-02-02", 3)], "k string, d string, v int")
+    merge_by_key(spark, path, upd, ["k"], "d")
+    merge_by_key(spark, path, upd, ["k"], "d")
+    assert sorted(os.listdir(tmp_path / "t" / "d=2026-02-01")) == untouched
+    got = sorted(tuple(r) for r in spark.read.parquet(path).select("k", "v").collect())
+    assert got == [("a", 1), ("b", 2), ("c", 3)]
+
+
+def test_user_upserts_in_any_grouping_give_the_same_table(spark, tmp_path, raw):
+    from snapcast.plans.history import merge_latest
+
+    cols = ["user_login", "display_name", "description", "profile_image_url", "created_at"]
+    rec = staging.user_records(raw["users"])
+    one, each = str(tmp_path / "one"), str(tmp_path / "each")
+    merge_latest(spark, one, rec, "user_id", cols)
+    for _, loaded_at, _ in reversed(USER_LOADS):  # out of order, and one load twice
+        merge_latest(spark, each, rec.where(F.col("loaded_at") == ts(loaded_at)), "user_id", cols)
+    merge_latest(spark, each, rec.where(F.col("loaded_at") == ts(T1)), "user_id", cols)
+    pick = lambda p: sorted(tuple(r) for r in spark.read.parquet(p).select("user_id", *cols, "loaded_at").collect())
+    assert pick(one) == pick(each)
+    assert {r[0]: r[2] for r in pick(each)} == {"u1": "Ada2", "u2": "Bo", "u3": "Cy"}
