@@ -4,6 +4,7 @@ from snapcast.functions.json import (
     bool_field,
     count_field,
     element_text,
+    extract_fields,
     json_array,
     json_type,
     number_field_ok,
@@ -28,6 +29,7 @@ __all__ = [
     "collector_of",
     "count_field",
     "element_text",
+    "extract_fields",
     "fill_url_template",
     "json_array",
     "json_type",

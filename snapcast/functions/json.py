@@ -93,3 +93,18 @@ def timestamp_text_ok(record: Column | str, key: str) -> Column:
 def element_text(record: Column | str) -> Column:
     """A variant value written back as compact JSON text."""
     return F.to_json(record)
+
+
+# Readers by kind, for ``extract_fields`` specs.
+READERS = {
+    "text": text_field,
+    "count": count_field,
+    "timestamp": timestamp_field,
+    "boolean": bool_field,
+}
+
+
+def extract_fields(record: Column | str, spec: dict[str, tuple[str, str]]) -> list[Column]:
+    """Typed projection with renames: ``{column: (json_key, kind)}``, kind being
+    ``text``, ``count``, ``timestamp`` or ``boolean``."""
+    return [READERS[kind](record, key).alias(name) for name, (key, kind) in spec.items()]

@@ -17,11 +17,13 @@ BOX_ART_WIDTH = "288"
 BOX_ART_HEIGHT = "384"
 
 
+def _col(c: Column | str) -> Column:
+    return F.col(c) if isinstance(c, str) else c
+
+
 def snapshot_time(loaded_at: Column | str) -> Column:
     """Snapshot time of a load: the load time truncated to the millisecond."""
-    return F.date_trunc("millisecond", F.col(loaded_at) if isinstance(loaded_at, str) else loaded_at).cast(
-        "timestamp_ntz"
-    )
+    return F.date_trunc("millisecond", _col(loaded_at)).cast("timestamp_ntz")
 
 
 def utc_date(ts: Column | str) -> Column:
@@ -45,7 +47,7 @@ def key_text(c: Column) -> Column:
 
 def fill_url_template(url: Column | str) -> Column:
     """Fill the literal ``{width}`` and then ``{height}`` placeholders of an art URL."""
-    c = F.col(url) if isinstance(url, str) else url
+    c = _col(url)
     return F.replace(
         F.replace(c, F.lit("{width}"), F.lit(BOX_ART_WIDTH)), F.lit("{height}"), F.lit(BOX_ART_HEIGHT)
     )
@@ -53,13 +55,12 @@ def fill_url_template(url: Column | str) -> Column:
 
 def collector_of(source_file: Column | str) -> Column:
     """First path segment of a landed file name: the collector that captured it."""
-    return F.split_part(F.col(source_file) if isinstance(source_file, str) else source_file, F.lit("/"), F.lit(1))
+    return F.split_part(_col(source_file), F.lit("/"), F.lit(1))
 
 
 def capture_stamp(source_file: Column | str) -> Column:
     """The ``yyyyMMdd_HHmmss`` stamp in ``<collector>/<entity>/<entity>_<stamp>.json``."""
-    c = F.col(source_file) if isinstance(source_file, str) else source_file
-    return F.regexp_extract(c, r"_([0-9]{8}_[0-9]{6})\.json$", 1)
+    return F.regexp_extract(_col(source_file), r"_([0-9]{8}_[0-9]{6})\.json$", 1)
 
 
 def stamp_time(stamp: Column) -> Column:

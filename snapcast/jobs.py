@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from snapcast import session
 from snapcast.operators.merge import append, overwrite, ts_literal
-from snapcast.operators.quality import duplicate_keys, not_null_rows
+from snapcast.operators.quality import not_null_rows
 from snapcast.plans import analytics, marts, quality_checks, reports, staging
 from snapcast.sources.landed import read_landed
 
@@ -342,6 +342,13 @@ def capture_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitoring.capture_completeness(_landed(spark, tables_dir))
 
 
+def lookup_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per capture: share of its users and games that the lookups returned."""
+    from snapcast.plans import monitoring
+
+    return monitoring.lookup_coverage(_landed(spark, tables_dir))
+
+
 def flatten_raw_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per element of every distinct readable load."""
     from snapcast.plans import monitoring

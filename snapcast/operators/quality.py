@@ -23,6 +23,11 @@ REPORT_SCHEMA = StructType([
 ])
 
 
+def drop_blank_keys(df: DataFrame, col: str) -> DataFrame:
+    """Rows whose ``col`` is neither NULL nor '' (blank ids are never looked up)."""
+    return df.where(F.col(col).isNotNull() & (F.col(col) != ""))
+
+
 def not_null_rows(df: DataFrame, cols: list[str]) -> DataFrame:
     """Rows where at least one of ``cols`` is NULL ('' passes), with one
     ``null_<col>`` flag per column."""

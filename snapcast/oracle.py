@@ -51,6 +51,7 @@ ORACLE_SQL: dict[str, str] = {
     "reloaded_files": monitoring.RELOADED_FILES_SQL,
     "late_files": monitoring.LATE_FILES_SQL,
     "capture_completeness": monitoring.CAPTURE_COMPLETENESS_SQL,
+    "lookup_coverage": monitoring.LOOKUP_COVERAGE_SQL,
     "not_null_violations": quality_checks.NOT_NULL_VIOLATIONS_SQL,
     "quality_report": quality_checks.QUALITY_REPORT_SQL,
     "streaming_quality_counts": quality_checks.STREAM_CHECKS_SQL,

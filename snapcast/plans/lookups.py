@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from snapcast.operators.quality import drop_blank_keys
 from snapcast.plans.staging import stream_records
 from snapcast.sources.capture import lookup_batches
 from snapcast.sources.landed import load_metadata
@@ -23,11 +24,12 @@ def file_lookup_batches(raw_streams: DataFrame) -> DataFrame:
         F.min("loaded_at").alias("loaded_at")
     )
     rec = stream_records(raw_streams)
-    ids = rec.select("source_file", "loaded_at", F.lit("user").alias("kind"),
-                     F.col("user_id").alias("id")).unionByName(
-        rec.where(F.col("game_id") != "").select(
+    ids = rec.where(F.col("user_id").isNotNull()).select(
+        "source_file", "loaded_at", F.lit("user").alias("kind"), F.col("user_id").alias("id")
+    ).unionByName(
+        drop_blank_keys(rec, "game_id").select(
             "source_file", "loaded_at", F.lit("game").alias("kind"), F.col("game_id").alias("id")
         )
-    ).where(F.col("id").isNotNull()).distinct()
+    ).distinct()
     ids = ids.join(first, ["source_file", "loaded_at"], "left_semi")
     return lookup_batches(ids, ["source_file", "kind"]).select("source_file", "kind", "id", "batch")

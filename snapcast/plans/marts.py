@@ -27,7 +27,7 @@ from snapcast.functions.json import json_array
 from snapcast.functions.keys import key_text, snapshot_time, surrogate_key, utc_date
 from snapcast.operators.dedup import keep_first
 from snapcast.operators.joins import sized_broadcast
-from snapcast.operators.merge import append, high_water_mark, merge_by_key, read_table, ts_literal
+from snapcast.operators.merge import append, high_water_mark, merge_by_key, ts_literal
 from snapcast.plans.staging import (
     STG_GAMES_SQL, STG_STREAMS_SQL, STG_USERS_SQL, STREAM_COLUMNS, STREAM_RECORDS_SQL, stream_records,
 )

@@ -162,6 +162,64 @@ def flatten_loads(landed: DataFrame) -> DataFrame:
     return rec.select(*LOAD_KEY, "position", F.to_json("record").alias("element"))
 
 
+def lookup_coverage(landed: DataFrame) -> DataFrame:
+    """Per captured streams file: how many of its distinct users and non-blank games
+    the same capture's lookup files returned. A coverage below 1 means fact rows
+    of that capture will be orphans and drop out of the reports.
+
+    Each file counts by its earliest readable load. Files of one capture share the
+    collector and stamp of their names. Only small id columns move: ids are
+    de-duplicated per capture before the join, and a capture is bounded by its
+    file size.
+    """
+    from snapcast.functions.json import text_field
+    from snapcast.operators.flatten import flatten_array
+    from snapcast.operators.quality import drop_blank_keys
+
+    meta = load_metadata(landed).where(F.col("status") == "loaded")
+    first = meta.groupBy("table_name", "source_file").agg(F.min("loaded_at").alias("loaded_at"))
+    from snapcast.operators.dedup import drop_copies
+
+    loads = drop_copies(landed.join(first, LOAD_KEY, "left_semi"), LOAD_KEY)
+    rec = flatten_array(loads, "raw_json", ["table_name", "source_file"])
+    rec = with_capture(rec).select(
+        "table_name", "collector", "capture_time", "source_file",
+        text_field(F.col("record"), "id").alias("id"),
+        text_field(F.col("record"), "user_id").alias("user_id"),
+        text_field(F.col("record"), "game_id").alias("game_id"),
+    ).checkpoint()
+    cap = ["collector", "capture_time"]
+    streams = rec.where(F.col("table_name") == "streams")
+    files = streams.groupBy(*cap).agg(
+        F.first("source_file").alias("source_file"), F.count(F.lit(1)).alias("records")
+    )
+    wanted = streams.where(F.col("user_id").isNotNull()).select(
+        *cap, F.lit("user").alias("kind"), F.col("user_id").alias("id")
+    ).unionByName(drop_blank_keys(streams, "game_id").select(
+        *cap, F.lit("game").alias("kind"), F.col("game_id").alias("id")
+    )).distinct()
+    returned = rec.where(F.col("table_name").isin("users", "games") & F.col("id").isNotNull()).select(
+        *cap, F.when(F.col("table_name") == "users", F.lit("user")).otherwise(F.lit("game")).alias("kind"),
+        "id", F.lit(True).alias("_found"),
+    ).distinct()
+    matched = wanted.join(returned, [*cap, "kind", "id"], "left")
+    per = matched.groupBy(*cap).agg(
+        F.count_if(F.col("kind") == "user").alias("users"),
+        F.count_if((F.col("kind") == "user") & F.col("_found").isNotNull()).alias("users_found"),
+        F.count_if(F.col("kind") == "game").alias("games"),
+        F.count_if((F.col("kind") == "game") & F.col("_found").isNotNull()).alias("games_found"),
+    )
+    out = files.join(per, cap, "left")
+    counts = ["users", "users_found", "games", "games_found"]
+    out = out.select("source_file", *cap, "records",
+                     *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts])
+    return out.withColumn(
+        "user_coverage", F.try_divide(F.col("users_found").cast("double"), F.nullif("users", F.lit(0)))
+    ).withColumn(
+        "game_coverage", F.try_divide(F.col("games_found").cast("double"), F.nullif("games", F.lit(0)))
+    )
+
+
 # Reference SQL (DuckDB) for load monitoring, used as test oracles.
 LANDED_SQL = """
 SELECT 'streams' AS table_name, * FROM stream_files
@@ -258,3 +316,47 @@ SELECT f.table_name, r.run,
        CASE WHEN r.run = 1 THEN (SELECT count(*) FROM l WHERE l.table_name = f.table_name AND records IS NULL) ELSE 0 END AS quarantined
 FROM f, r
 """
+
+LOOKUP_COVERAGE_SQL = f"""
+WITH l AS (SELECT * FROM ({LOADS_SQL}) WHERE records IS NOT NULL),
+first AS (SELECT table_name, source_file, min(loaded_at) AS loaded_at FROM l GROUP BY ALL),
+rec AS (
+  SELECT f.table_name, f.source_file, split_part(f.source_file, '/', 1) AS collector,
+         strptime(regexp_extract(f.source_file, '_([0-9]{{8}}_[0-9]{{6}})\\.json$', 1), '%Y%m%d_%H%M%S') AS capture_time,
+         json_extract_string(r, '$.id') AS id, json_extract_string(r, '$.user_id') AS user_id,
+         json_extract_string(r, '$.game_id') AS game_id
+  FROM (SELECT DISTINCT ON (table_name, source_file, loaded_at) * FROM ({LANDED_SQL})) x
+  JOIN first f USING (table_name, source_file, loaded_at),
+       unnest(json_extract(x.raw_json, '$[*]')) AS u(r)
+  WHERE CASE WHEN json_valid(x.raw_json) THEN json_type(x.raw_json) = 'ARRAY' ELSE false END
+),
+files AS (
+  SELECT collector, capture_time, min(source_file) AS source_file, count(*) AS records
+  FROM rec WHERE table_name = 'streams' GROUP BY ALL
+),
+wanted AS (
+  SELECT DISTINCT collector, capture_time, 'user' AS kind, user_id AS id FROM rec
+  WHERE table_name = 'streams' AND user_id IS NOT NULL
+  UNION SELECT DISTINCT collector, capture_time, 'game', game_id FROM rec
+  WHERE table_name = 'streams' AND game_id IS NOT NULL AND game_id <> ''
+),
+returned AS (
+  SELECT DISTINCT collector, capture_time, CASE table_name WHEN 'users' THEN 'user' ELSE 'game' END AS kind, id
+  FROM rec WHERE table_name IN ('users', 'games') AND id IS NOT NULL
+),
+per AS (
+  SELECT w.collector, w.capture_time,
+         count(*) FILTER (WHERE w.kind = 'user') AS users,
+         count(r.id) FILTER (WHERE w.kind = 'user') AS users_found,
+         count(*) FILTER (WHERE w.kind = 'game') AS games,
+         count(r.id) FILTER (WHERE w.kind = 'game') AS games_found
+  FROM wanted w LEFT JOIN returned r USING (collector, capture_time, kind, id)
+  GROUP BY ALL
+)
+SELECT f.source_file, f.collector, f.capture_time, f.records,
+       coalesce(p.users, 0) AS users, coalesce(p.users_found, 0) AS users_found,
+       coalesce(p.games, 0) AS games, coalesce(p.games_found, 0) AS games_found,
+       CASE WHEN coalesce(p.users, 0) = 0 THEN NULL ELSE p.users_found / p.users END AS user_coverage,
+       CASE WHEN coalesce(p.games, 0) = 0 THEN NULL ELSE p.games_found / p.games END AS game_coverage
+FROM files f LEFT JOIN per p USING (collector, capture_time)
+"""

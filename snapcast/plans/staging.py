@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapcast.functions.json import bool_field, count_field, json_array, text_field, timestamp_field
+from snapcast.functions.json import extract_fields, json_array
 from snapcast.functions.keys import fill_url_template, snapshot_time
 from snapcast.operators.dedup import keep_first
 from snapcast.operators.flatten import flatten_array
@@ -36,22 +36,40 @@ def _records(raw: DataFrame) -> DataFrame:
     return flatten_array(raw, "raw_json", ["source_file", "loaded_at"])
 
 
+# Staged column -> (record key, kind) for each feed.
+STREAM_FIELDS = {
+    "stream_id": ("id", "text"),
+    "user_id": ("user_id", "text"),
+    "user_login": ("user_login", "text"),
+    "user_name": ("user_name", "text"),
+    "game_id": ("game_id", "text"),
+    "game_name": ("game_name", "text"),
+    "stream_type": ("type", "text"),
+    "stream_title": ("title", "text"),
+    "viewer_count": ("viewer_count", "count"),
+    "started_at_timestamp": ("started_at", "timestamp"),
+    "language": ("language", "text"),
+    "is_mature": ("is_mature", "boolean"),
+}
+USER_FIELDS = {
+    "user_id": ("id", "text"),
+    "user_login": ("login", "text"),
+    "display_name": ("display_name", "text"),
+    "user_type": ("type", "text"),
+    "description": ("description", "text"),
+    "profile_image_url": ("profile_image_url", "text"),
+    "created_at": ("created_at", "timestamp"),
+}
+GAME_FIELDS = {
+    "game_id": ("id", "text"),
+    "game_name": ("name", "text"),
+    "box_art_url": ("box_art_url", "text"),
+}
+
+
 def stream_fields(r: Column) -> list[Column]:
     """Typed stream columns read from a record variant."""
-    return [
-        text_field(r, "id").alias("stream_id"),
-        text_field(r, "user_id").alias("user_id"),
-        text_field(r, "user_login").alias("user_login"),
-        text_field(r, "user_name").alias("user_name"),
-        text_field(r, "game_id").alias("game_id"),
-        text_field(r, "game_name").alias("game_name"),
-        text_field(r, "type").alias("stream_type"),
-        text_field(r, "title").alias("stream_title"),
-        count_field(r, "viewer_count").alias("viewer_count"),
-        timestamp_field(r, "started_at").alias("started_at_timestamp"),
-        text_field(r, "language").alias("language"),
-        bool_field(r, "is_mature").alias("is_mature"),
-    ]
+    return extract_fields(r, STREAM_FIELDS)
 
 
 def stream_records(raw: DataFrame) -> DataFrame:
@@ -77,17 +95,8 @@ def stg_streams(raw: DataFrame) -> DataFrame:
 
 def user_records(raw: DataFrame) -> DataFrame:
     """Every user record of every readable file, typed, before de-duplication."""
-    r = F.col("record")
     return _records(raw).select(
-        "source_file", "position",
-        text_field(r, "id").alias("user_id"),
-        text_field(r, "login").alias("user_login"),
-        text_field(r, "display_name").alias("display_name"),
-        text_field(r, "type").alias("user_type"),
-        text_field(r, "description").alias("description"),
-        text_field(r, "profile_image_url").alias("profile_image_url"),
-        timestamp_field(r, "created_at").alias("created_at"),
-        "loaded_at",
+        "source_file", "position", *extract_fields(F.col("record"), USER_FIELDS), "loaded_at"
     )
 
 
@@ -103,14 +112,10 @@ def stg_users(raw: DataFrame) -> DataFrame:
 
 def game_records(raw: DataFrame) -> DataFrame:
     """Every game record of every readable file, typed, before de-duplication."""
-    r = F.col("record")
-    return _records(raw).select(
-        "source_file", "position",
-        text_field(r, "id").alias("game_id"),
-        text_field(r, "name").alias("game_name"),
-        fill_url_template(text_field(r, "box_art_url")).alias("box_art_url"),
-        "loaded_at",
+    rec = _records(raw).select(
+        "source_file", "position", *extract_fields(F.col("record"), GAME_FIELDS), "loaded_at"
     )
+    return rec.withColumn("box_art_url", fill_url_template("box_art_url"))
 
 
 def stg_games(raw: DataFrame) -> DataFrame:

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from snapcast.functions.json import count_field, text_field
 from snapcast.operators.dedup import keep_first
+from snapcast.operators.quality import drop_blank_keys
 
 LOOKUP_BATCH = 100
 TARGET_RECORDS = 1000
@@ -119,11 +120,13 @@ def lookup_batches(ids: DataFrame, group: list[str], batch_size: int = LOOKUP_BA
 def capture_ids(records: DataFrame) -> DataFrame:
     """``capture_id, kind, id``: distinct user ids and non-blank game ids of each
     capture's records."""
-    users = records.select("capture_id", F.lit("user").alias("kind"), F.col("user_id").alias("id"))
-    games = records.where(F.col("game_id") != "").select(
+    users = records.where(F.col("user_id").isNotNull()).select(
+        "capture_id", F.lit("user").alias("kind"), F.col("user_id").alias("id")
+    )
+    games = drop_blank_keys(records, "game_id").select(
         "capture_id", F.lit("game").alias("kind"), F.col("game_id").alias("id")
     )
-    return users.unionByName(games).where(F.col("id").isNotNull())
+    return users.unionByName(games)
 
 
 def batched_lookup(batches: DataFrame, fetch: Callable[[str, list[str]], list[str]],
