@@ -10,6 +10,8 @@ idempotent: running it again with the same input gives the same table.
 from __future__ import annotations
 
 import datetime as dt
+import re
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,22 +87,26 @@ def merge_by_key(spark: SparkSession, path: str, source: DataFrame, key: list[st
     overwrite_partitions(merged, path, [partition_col])
 
 
+def partition_values(table: DataFrame, col: str) -> list[str]:
+    """Values of a partition column, read from the table's file listing (which
+    Spark holds once the table is opened), without running a job."""
+    pattern = re.compile(rf"/{re.escape(col)}=([^/]+)/")
+    return sorted({unquote(m.group(1)) for f in table.inputFiles() if (m := pattern.search(f))})
+
+
 def high_water_mark(spark: SparkSession, path: str, ts_col: str, date_col: str,
                     where=None):
     """Largest ``ts_col`` in the table, or None when it is absent or empty.
 
     Reads only the newest date partitions that hold qualifying rows: the partition
-    list comes from directory names, and each probe scans one date.
+    list comes from the file listing, and each probe scans one date.
     """
     table = read_table(spark, path)
     if table is None:
         return None
-    dates = sorted(
-        (r[0] for r in table.select(date_col).distinct().collect() if r[0] is not None),
-        reverse=True,
-    )
+    dates = [d for d in reversed(partition_values(table, date_col)) if d != "__HIVE_DEFAULT_PARTITION__"]
     for d in dates:
-        part = table.where(F.col(date_col) == F.lit(d))
+        part = table.where(F.col(date_col) == F.lit(d).cast(table.schema[date_col].dataType))
         if where is not None:
             part = part.where(where)
         mark = part.agg(F.max(ts_col)).first()[0]

@@ -107,3 +107,20 @@ def test_hourly_profile_counts_all_null_snapshot_as_zero(spark):
     ])
     row = analytics.hourly_viewer_profile(staging.stg_streams(raw)).collect()[0]
     assert (row.hour, row.snapshots, row.avg_total_viewers, row.max_total_viewers) == (10, 2, 5.0, 10)
+
+
+def test_newest_snapshot_widens_past_empty_newest_files(spark):
+    rows = [("c/streams/streams_old.json", "2026-02-01 00:00:00", [stream("s1", "u1", "g1", 5)])]
+    rows += [(f"c/streams/streams_{i}.json", f"2026-02-02 0{i}:00:00", "[]" if i % 2 else "[{") for i in range(9)]
+    raw = landed(spark, rows)
+    assert marts.newest_snapshot(raw, probe=2) == ts("2026-02-01 00:00:00")
+    assert marts.newest_snapshot(raw.where("source_file like '%_1.json'")) is None
+
+
+def test_drop_copies_keeps_one_of_each_copy(spark):
+    from snapcast.operators.dedup import drop_copies
+
+    df = spark.createDataFrame([("a", 1, "x"), ("a", 1, "x"), ("b", 1, "y"), ("a", 2, "z")], "f string, t int, v string")
+    assert sorted(tuple(r) for r in drop_copies(df, ["f", "t"]).collect()) == [("a", 1, "x"), ("a", 2, "z"), ("b", 1, "y")]
+    assert drop_copies(df.where("v != 'x'"), ["f", "t"]).count() == 2
+    assert drop_copies(df, ["f", "t"], max_copied_keys=0).count() == 3
