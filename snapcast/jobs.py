@@ -458,7 +458,11 @@ def merge_user_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     rec = staging.user_records(_raw(spark, tables_dir, "users"))
     path = session.work_dir(spark, "streamers_upsert")
     merge_latest(spark, path, rec, "user_id", cols)
-    return spark.read.parquet(path).select("user_id", *cols, "loaded_at")
+    from snapcast.operators.merge import read_or_empty
+
+    schema = ("user_id string, user_login string, display_name string, description string, "
+              "profile_image_url string, created_at timestamp_ntz, loaded_at timestamp_ntz")
+    return read_or_empty(spark, path, schema).select("user_id", *cols, "loaded_at")
 
 
 # --- continuously maintained results ------------------------------------------

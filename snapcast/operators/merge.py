@@ -26,6 +26,13 @@ def read_table(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table at ``path``, or an empty DataFrame of ``schema`` when nothing has
+    been stored there yet (a partitioned write of no rows leaves no data files)."""
+    table = read_table(spark, path)
+    return spark.createDataFrame([], schema) if table is None else table
+
+
 def overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Replace the whole table (a type 1 dimension rebuild)."""
     w = df.write.mode("overwrite")

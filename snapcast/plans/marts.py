@@ -27,7 +27,7 @@ from snapcast.functions.json import json_array
 from snapcast.functions.keys import key_text, snapshot_time, surrogate_key, utc_date
 from snapcast.operators.dedup import keep_first
 from snapcast.operators.joins import sized_broadcast
-from snapcast.operators.merge import append, high_water_mark, merge_by_key, ts_literal
+from snapcast.operators.merge import append, high_water_mark, merge_by_key, read_or_empty, ts_literal
 from snapcast.plans.staging import (
     STG_GAMES_SQL, STG_STREAMS_SQL, STG_USERS_SQL, STREAM_COLUMNS, STREAM_RECORDS_SQL, stream_records,
 )
@@ -75,9 +75,16 @@ def for_storage(fact: DataFrame) -> DataFrame:
     return fact.withColumn(DATE_COL, utc_date("snapshot_timestamp"))
 
 
+FACT_SCHEMA = (
+    "stream_snapshot_id string, stream_id string, user_id string, game_id string, viewer_count bigint, "
+    "stream_title string, language string, started_at_timestamp timestamp_ntz, "
+    "snapshot_timestamp timestamp_ntz, built_at timestamp_ntz"
+)
+
+
 def read_fact(spark: SparkSession, path: str) -> DataFrame:
-    """The stored fact with its public columns."""
-    return spark.read.parquet(path).select(*FACT_COLUMNS)
+    """The stored fact with its public columns (empty before the first build)."""
+    return read_or_empty(spark, path, FACT_SCHEMA).select(*FACT_COLUMNS)
 
 
 def newest_snapshot(raw_streams: DataFrame, probe: int = 8):

@@ -223,14 +223,10 @@ def write_snapshot_files(files: DataFrame, landing_root: str) -> None:
 def read_snapshot_files(spark: SparkSession, landing_root: str) -> DataFrame:
     """Written snapshot files as ``source_file, entity, text``, where ``source_file``
     is the logical name ``<collector>/<entity>/<entity>_<stamp>.json``."""
-    d = spark.read.schema("value string, collector string, entity string, stamp string").option(
-        "wholetext", True
-    ).text(landing_root)
-    return d.select(
-        F.concat_ws("/", "collector", "entity", F.concat("entity", F.lit("_"), "stamp", F.lit(".json")))
-        .alias("source_file"),
-        "entity", F.col("value").alias("text"),
-    )
+    from snapcast.sources.landed import read_json_files
+
+    files = read_json_files(spark, landing_root)
+    return files.select("source_file", F.col("table_name").alias("entity"), F.col("raw_json").alias("text"))
 
 
 def file_ids(text: Column) -> Column:

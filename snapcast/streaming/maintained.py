@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 
 from snapcast.operators.dedup import keep_first
 from snapcast.operators.merge import (
-    append, high_water_mark, merge_by_key, overwrite_partitions, read_table, touched_values,
+    append, high_water_mark, merge_by_key, overwrite_partitions, read_or_empty, read_table,
+    touched_values,
     ts_literal,
 )
 from snapcast.plans import analytics, marts, reports
@@ -212,7 +213,9 @@ def maintain_capture_summary(stream: DataFrame, root: str, **trigger):
 def read_capture_summary(spark: SparkSession, root: str) -> DataFrame:
     from snapcast.sources.landed import with_capture
 
-    loads = read_table(spark, f"{root}/loads")
+    loads = read_or_empty(spark, f"{root}/loads",
+                          "table_name string, source_file string, loaded_at timestamp_ntz, "
+                          "size_bytes bigint, records bigint")
     first = F.min(F.struct("loaded_at", "records", "size_bytes"))
     out = loads.groupBy(F.col("table_name").alias("entity"), "source_file").agg(
         first.alias("_first"), F.count_distinct("loaded_at").alias("loads")
