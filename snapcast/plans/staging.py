@@ -33,7 +33,10 @@ GAME_COLUMNS = ["game_id", "game_name", "box_art_url", "loaded_at"]
 
 
 def _records(raw: DataFrame) -> DataFrame:
-    return flatten_array(raw, "raw_json", ["source_file", "loaded_at"])
+    keep = ["source_file", "loaded_at"]
+    if "snapshot_timestamp" in raw.columns:
+        keep.append("snapshot_timestamp")
+    return flatten_array(raw, "raw_json", keep)
 
 
 # Staged column -> (record key, kind) for each feed.
@@ -76,9 +79,12 @@ def stream_records(raw: DataFrame) -> DataFrame:
     """Every stream record of every readable file, typed, before de-duplication,
     with ``source_file``, ``loaded_at`` and ``position``."""
     rec = _records(raw)
+    # A raw streams table stores the snapshot time it is bucketed by; passing that
+    # column through (instead of recomputing it) keeps the bucketing visible to
+    # the de-duplication, which then needs no shuffle.
+    snap = F.col("snapshot_timestamp") if "snapshot_timestamp" in rec.columns else snapshot_time("loaded_at")
     return rec.select(
-        "source_file", "loaded_at", "position",
-        snapshot_time("loaded_at").alias("snapshot_timestamp"),
+        "source_file", "loaded_at", "position", snap.alias("snapshot_timestamp"),
         *stream_fields(F.col("record")),
     )
 

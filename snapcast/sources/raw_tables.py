@@ -2,9 +2,16 @@
 
 A load is a distinct (table_name, source_file, loaded_at). Accepted loads (text that
 is a JSON array, empty arrays included) are appended with their text, load time,
-file name, size and record count to the raw table, one folder per feed
-(``<root>/raw/table_name=<feed>``), partitioned by load date. Loads whose text is not
-a JSON array go to ``<root>/quarantine`` with their full text and a reason.
+file name, size and record count to the raw table of their feed, partitioned by load
+date: users and games under ``<root>/raw/table_name=<feed>``, streams in
+``<root>/raw_streams``. Loads whose text is not a JSON array go to
+``<root>/quarantine`` with their full text and a reason.
+
+The raw streams table is also bucketed by snapshot time. Every copy of a stream
+record for one snapshot then sits in one bucket, so staging from this table
+de-duplicates inside each bucket and never shuffles the records; this is the
+largest shuffle of the warehouse otherwise. Bucketing is catalog metadata, so the
+table is declared over its folder in each session (``raw_streams_table``).
 
 Appends are idempotent: rows whose load key is already stored are skipped, and the
 check reads only the load-date partitions the batch touches. A batch that is
@@ -14,10 +21,13 @@ the streaming ingest exactly-once.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
+from snapcast.functions.keys import snapshot_time
 from snapcast.operators.dedup import drop_copies
 from snapcast.operators.merge import append, read_table, touched_values
 from snapcast.sources.landed import LOAD_KEY
@@ -29,6 +39,11 @@ LANDED_SCHEMA = StructType([
     StructField("raw_json", StringType()),
 ])
 PARTITION = ["table_name", "load_date"]
+# Buckets of the raw streams table. One bucket of one load date should fit a task
+# comfortably: about a day of records divided by this number.
+STREAM_BUCKETS = 64
+STREAM_TABLE_COLUMNS = ["source_file", "loaded_at", "size_bytes", "records", "raw_json",
+                        "snapshot_timestamp", "load_date"]
 
 
 def raw_path(root: str) -> str:
@@ -39,6 +54,28 @@ def quarantine_path(root: str) -> str:
     return f"{root}/quarantine"
 
 
+def raw_streams_path(root: str) -> str:
+    return f"{root}/raw_streams"
+
+
+def raw_streams_table(spark: SparkSession, root: str, buckets: int = STREAM_BUCKETS) -> str:
+    """Declare the bucketed raw streams table over its folder (if this session has
+    not yet) and return its name. Partitions already on disk are registered, so a
+    new session sees everything earlier runs stored."""
+    name = "snapcast_raw_streams_" + hashlib.md5(root.encode("utf-8")).hexdigest()[:12]
+    if not spark.catalog.tableExists(name):
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} (source_file STRING, loaded_at TIMESTAMP_NTZ, "
+            f"size_bytes BIGINT, records BIGINT, raw_json STRING, snapshot_timestamp TIMESTAMP_NTZ, "
+            f"load_date DATE) USING parquet PARTITIONED BY (load_date) "
+            f"CLUSTERED BY (snapshot_timestamp) INTO {buckets} BUCKETS "
+            f"LOCATION '{raw_streams_path(root)}'"
+        )
+        if read_table(spark, raw_streams_path(root)) is not None:
+            spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+    return name
+
+
 def classify(landed: DataFrame) -> DataFrame:
     """Distinct loads with ``records`` (NULL when not a JSON array), ``reason``
     (NULL when accepted) and the ``load_date`` partition column."""
@@ -65,14 +102,28 @@ def _append_new(spark: SparkSession, rows: DataFrame, path: str) -> None:
     append(rows, path, PARTITION)
 
 
+def _append_new_streams(spark: SparkSession, rows: DataFrame, root: str) -> None:
+    name = raw_streams_table(spark, root)
+    dates = touched_values(rows, "load_date")
+    if not dates:
+        return
+    stored = spark.table(name).where(F.col("load_date").isin(dates)).select("source_file", "loaded_at")
+    rows = rows.join(stored, ["source_file", "loaded_at"], "left_anti")
+    rows.withColumn("snapshot_timestamp", snapshot_time("loaded_at")).select(
+        *STREAM_TABLE_COLUMNS
+    ).write.insertInto(name)
+
+
 def ingest(spark: SparkSession, landed: DataFrame, root: str) -> None:
     """Append the loads of ``landed`` (``table_name`` plus the landed columns) that
     are not stored yet: accepted ones to the raw tables, others to quarantine."""
     loads = classify(landed).persist()
     try:
+        accepted = loads.where(F.col("reason").isNull())
+        _append_new_streams(spark, accepted.where(F.col("table_name") == "streams"), root)
         _append_new(
             spark,
-            loads.where(F.col("reason").isNull()).select(
+            accepted.where(F.col("table_name") != "streams").select(
                 "table_name", "source_file", "loaded_at", "size_bytes", "records", "raw_json",
                 "load_date",
             ),
@@ -90,23 +141,23 @@ def ingest(spark: SparkSession, landed: DataFrame, root: str) -> None:
         loads.unpersist()
 
 
-def read_raw(spark: SparkSession, root: str, feed: str | None = None) -> DataFrame | None:
-    """The raw table of one feed (or all feeds) with the landed columns."""
+def read_raw(spark: SparkSession, root: str, feed: str) -> DataFrame:
+    """The raw table of one feed, with the landed columns (and, for streams, the
+    stored ``snapshot_timestamp`` that the table is bucketed by)."""
+    if feed == "streams":
+        return spark.table(raw_streams_table(spark, root))
     raw = read_table(spark, raw_path(root))
     if raw is None:
-        return None
-    if feed is not None:
-        raw = raw.where(F.col("table_name") == feed)
-    return raw
+        return spark.createDataFrame([], LANDED_SCHEMA)
+    return raw.where(F.col("table_name") == feed)
 
 
 def stored_loads(spark: SparkSession, root: str) -> DataFrame:
     """Accepted loads as stored: ``table_name, source_file, loaded_at, size_bytes,
     records``."""
+    cols = ["source_file", "loaded_at", "size_bytes", "records"]
+    streams = spark.table(raw_streams_table(spark, root)).select(F.lit("streams").alias("table_name"), *cols)
     raw = read_table(spark, raw_path(root))
     if raw is None:
-        return spark.createDataFrame(
-            [], "table_name string, source_file string, loaded_at timestamp_ntz, "
-                "size_bytes bigint, records bigint"
-        )
-    return raw.select("table_name", "source_file", "loaded_at", "size_bytes", "records")
+        return streams
+    return streams.unionByName(raw.select("table_name", *cols))

@@ -70,12 +70,12 @@ def run_ingest(stream: DataFrame, root: str, checkpoint: str, available_now: boo
 def stored_counts(spark: SparkSession, root: str) -> dict[tuple[str, str], int]:
     """Stored loads per (place, feed), place being 'raw' or 'quarantine'."""
     out = {}
-    for place, path in (("raw", raw_tables.raw_path(root)), ("quarantine", raw_tables.quarantine_path(root))):
-        t = raw_tables.read_table(spark, path)
-        if t is None:
-            continue
-        for row in t.groupBy("table_name").count().collect():
-            out[(place, row["table_name"])] = row["count"]
+    for row in raw_tables.stored_loads(spark, root).groupBy("table_name").count().collect():
+        out[("raw", row["table_name"])] = row["count"]
+    quarantine = raw_tables.read_table(spark, raw_tables.quarantine_path(root))
+    if quarantine is not None:
+        for row in quarantine.groupBy("table_name").count().collect():
+            out[("quarantine", row["table_name"])] = row["count"]
     return out
 
 

@@ -124,3 +124,17 @@ def test_drop_copies_keeps_one_of_each_copy(spark):
     assert sorted(tuple(r) for r in drop_copies(df, ["f", "t"]).collect()) == [("a", 1, "x"), ("a", 2, "z"), ("b", 1, "y")]
     assert drop_copies(df.where("v != 'x'"), ["f", "t"]).count() == 2
     assert drop_copies(df, ["f", "t"], max_copied_keys=0).count() == 3
+
+
+def test_results_do_not_depend_on_partitioning(spark, tables_root):
+    import os
+
+    from snapcast.sources.landed import read_landed
+
+    raw = read_landed(spark, os.path.join(tables_root, "sf0.001"), "streams")
+    one = sorted(tuple(r) for r in staging.stg_streams(raw.repartition(1)).collect())
+    many = sorted(tuple(r) for r in staging.stg_streams(raw.repartition(7, "source_file")).collect())
+    assert one == many
+    s1 = sorted(tuple(r) for r in analytics.snapshot_summary(staging.stg_streams(raw.coalesce(1))).collect())
+    s2 = sorted(tuple(r) for r in analytics.snapshot_summary(staging.stg_streams(raw.repartition(5))).collect())
+    assert s1 == s2

@@ -40,3 +40,25 @@ def test_snapshot_filter_reaches_the_scan(spark, raw):
 def test_staging_reads_only_needed_columns(spark, raw):
     plan = _plan(staging.stg_streams(raw).select("stream_id"))
     assert "size_bytes" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_staging_from_bucketed_raw_streams_needs_no_shuffle(spark, tables_root, tmp_path):
+    from pyspark.sql import functions as F
+
+    from snapcast.sources import raw_tables
+
+    folder = os.path.join(tables_root, "sf0.001")
+    landed = read_landed(spark, folder, "streams").withColumn("table_name", F.lit("streams"))
+    root = str(tmp_path / "wh")
+    raw_tables.ingest(spark, landed, root)
+    raw_tables.ingest(spark, landed, root)
+    stored = raw_tables.read_raw(spark, root, "streams")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(staging.stg_streams(stored))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert "Bucketed: true" in plan
+    assert "Exchange" not in plan
+    want = sorted(tuple(r) for r in staging.stg_streams(read_landed(spark, folder, "streams")).collect())
+    assert sorted(tuple(r) for r in staging.stg_streams(stored).collect()) == want
