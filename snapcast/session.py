@@ -11,6 +11,7 @@ file system every executor can reach, never a machine-local temporary folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -19,16 +20,21 @@ WORK_SUBDIR = "snapcast"
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Pin the settings every job relies on and return the session."""
+    """Pin the settings every job relies on and return the session: UTC session
+    time, and a checkpoint folder for ``DataFrame.checkpoint``."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/rdd-checkpoints")
     return spark
 
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, read from the session.
 
-    Raises if the session names none: choosing a local folder silently would break
-    on a cluster, where executors cannot see the driver's disk.
+    When the session names none and Spark runs in local mode (one machine, so every
+    task sees the same disk), a scratch folder is created and recorded in the
+    session. On a cluster this raises instead: a machine-local folder would be
+    invisible to the executors.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
@@ -36,6 +42,10 @@ def shared_dir(spark: SparkSession) -> str:
     sc_dir = spark.sparkContext.getCheckpointDir()
     if sc_dir:
         return sc_dir.rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        folder = tempfile.mkdtemp(prefix="snapcast-")
+        spark.conf.set("spark.checkpoint.dir", folder)
+        return folder
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
     )
