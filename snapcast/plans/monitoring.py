@@ -309,12 +309,13 @@ FROM l GROUP BY collector, capture_time
 
 CATCH_UP_INGEST_SQL = f"""
 WITH l AS ({LOADS_SQL}),
-f AS (SELECT * FROM (VALUES ('streams'), ('users'), ('games')) t(table_name)),
-r AS (SELECT * FROM (VALUES (1), (2)) t(run))
-SELECT f.table_name, r.run,
-       CASE WHEN r.run = 1 THEN (SELECT count(*) FROM l WHERE l.table_name = f.table_name AND records IS NOT NULL) ELSE 0 END AS loaded,
-       CASE WHEN r.run = 1 THEN (SELECT count(*) FROM l WHERE l.table_name = f.table_name AND records IS NULL) ELSE 0 END AS quarantined
-FROM f, r
+runs AS (SELECT * FROM (VALUES ('streams', 1), ('streams', 2), ('users', 1), ('users', 2),
+                               ('games', 1), ('games', 2)) t(table_name, run))
+SELECT r.table_name, r.run,
+       CASE WHEN r.run = 1 THEN count(l.source_file) FILTER (WHERE l.records IS NOT NULL) ELSE 0 END AS loaded,
+       CASE WHEN r.run = 1 THEN count(l.source_file) FILTER (WHERE l.records IS NULL) ELSE 0 END AS quarantined
+FROM runs r LEFT JOIN l ON l.table_name = r.table_name
+GROUP BY r.table_name, r.run
 """
 
 LOOKUP_COVERAGE_SQL = f"""
