@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapcast.functions.json import json_array
@@ -59,8 +59,8 @@ def dim_games(stg_games: DataFrame, now: dt.datetime) -> DataFrame:
 
 
 def fact_rows(stg: DataFrame, built_at) -> DataFrame:
-    """Fact rows of staged streams; ``built_at`` is a datetime or a Column."""
-    stamp = ts_literal(built_at) if not hasattr(built_at, "alias") else built_at
+    """Fact rows of staged streams; ``built_at`` is a datetime (or None) or a Column."""
+    stamp = built_at if isinstance(built_at, Column) else ts_literal(built_at)
     return stg.select(
         surrogate_key(F.col("stream_id"), key_text(F.col("snapshot_timestamp"))).alias(
             "stream_snapshot_id"

@@ -91,7 +91,9 @@ def classify(landed: DataFrame) -> DataFrame:
     return out
 
 
-def _append_new(spark: SparkSession, rows: DataFrame, path: str) -> None:
+def append_new_loads(spark: SparkSession, rows: DataFrame, path: str) -> None:
+    """Append the rows whose load key is not stored at ``path`` yet, reading only
+    the load-date partitions the rows touch."""
     existing = read_table(spark, path)
     if existing is not None:
         dates = touched_values(rows, "load_date")
@@ -121,7 +123,7 @@ def ingest(spark: SparkSession, landed: DataFrame, root: str) -> None:
     try:
         accepted = loads.where(F.col("reason").isNull())
         _append_new_streams(spark, accepted.where(F.col("table_name") == "streams"), root)
-        _append_new(
+        append_new_loads(
             spark,
             accepted.where(F.col("table_name") != "streams").select(
                 "table_name", "source_file", "loaded_at", "size_bytes", "records", "raw_json",
@@ -129,7 +131,7 @@ def ingest(spark: SparkSession, landed: DataFrame, root: str) -> None:
             ),
             raw_path(root),
         )
-        _append_new(
+        append_new_loads(
             spark,
             loads.where(F.col("reason").isNotNull()).select(
                 "table_name", "source_file", "loaded_at", "size_bytes", "reason", "raw_json",

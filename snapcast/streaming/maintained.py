@@ -28,13 +28,13 @@ from pyspark.sql import functions as F
 from snapcast.operators.dedup import keep_first
 from snapcast.operators.merge import (
     append, high_water_mark, merge_by_key, overwrite_partitions, read_or_empty, read_table,
-    touched_values,
-    ts_literal,
+    touched_values, ts_literal,
 )
 from snapcast.plans import analytics, marts, reports
+from snapcast.plans.history import KEY_BUCKETS
 from snapcast.plans.staging import STREAM_COLUMNS, stream_records, user_records
 from snapcast.sources.landed import load_metadata
-from snapcast.sources.raw_tables import _append_new
+from snapcast.sources.raw_tables import append_new_loads
 
 HOUR = "snapshot_hour"
 STAGE_COLUMNS = [*STREAM_COLUMNS, "source_file", "position", HOUR]
@@ -84,7 +84,7 @@ def _users_batch(spark: SparkSession, path: str, raw_users: DataFrame) -> None:
     rec = user_records(raw_users)
     latest = keep_first(rec, ["user_id"], [F.col("loaded_at").desc(), F.col("source_file"),
                                            F.col("position")])
-    latest = latest.withColumn("key_bucket", F.pmod(F.xxhash64("user_id"), F.lit(64)).cast("int"))
+    latest = latest.withColumn("key_bucket", F.pmod(F.xxhash64("user_id"), F.lit(KEY_BUCKETS)).cast("int"))
     merge_by_key(spark, path, latest, ["user_id"], "key_bucket",
                  order=[F.col("loaded_at").desc(), F.col("source_file"), F.col("position")])
 
@@ -205,7 +205,7 @@ def maintain_capture_summary(stream: DataFrame, root: str, **trigger):
     def batch(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
         meta = load_metadata(df).withColumn("load_date", F.to_date("loaded_at"))
-        _append_new(spark, meta, f"{root}/loads")
+        append_new_loads(spark, meta, f"{root}/loads")
 
     return _run(stream, f"{root}/_checkpoint", batch, **trigger)
 
