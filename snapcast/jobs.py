@@ -389,13 +389,8 @@ def write_snapshot_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     from snapcast.sources import capture
 
     rec = capture.unpack_pages(_pages(spark, tables_dir), with_text=True)
-    streams = rec.groupBy("capture_id").agg(
-        F.sort_array(F.collect_list(F.struct("page", "position", "element"))).alias("_r")
-    ).select("capture_id", F.lit("streams").alias("entity"),
-             F.concat(F.lit("["), F.array_join(F.transform("_r", lambda x: x["element"]), ","),
-                      F.lit("]")).alias("text"))
     root = session.work_dir(spark, "landing")
-    capture.write_snapshot_files(streams, root)
+    capture.write_snapshot_files(capture.streams_files(rec), root)
     files = capture.read_snapshot_files(spark, root)
     arr = F.try_variant_get(F.try_parse_json("text"), "$", "array<variant>")
     from snapcast.functions.json import text_field

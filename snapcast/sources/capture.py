@@ -180,18 +180,24 @@ def _json_array_text(items: Column) -> Column:
     return F.concat(F.lit("["), F.array_join(items, ","), F.lit("]"))
 
 
+def streams_files(records: DataFrame) -> DataFrame:
+    """``capture_id, entity, text``: one streams file per capture with records, its
+    records' original text in (page, position) order. A group is one capture,
+    bounded by the page limit."""
+    return records.groupBy("capture_id").agg(
+        F.sort_array(F.collect_list(F.struct("page", "position", "element"))).alias("_r")
+    ).select("capture_id", F.lit("streams").alias("entity"),
+             _json_array_text(F.transform("_r", lambda x: x["element"])).alias("text"))
+
+
 def capture_files(records: DataFrame, looked_up: DataFrame) -> DataFrame:
     """``capture_id, entity, text``: the three files of every capture with records.
 
     The streams file lists records in (page, position) order; users and games are
     ordered by id. A capture with records but no known user or game gets ``[]``.
     """
-    streams = records.groupBy("capture_id").agg(
-        F.sort_array(F.collect_list(F.struct("page", "position", "element"))).alias("_r")
-    ).select("capture_id", F.lit("streams").alias("entity"),
-             _json_array_text(F.transform("_r", lambda x: x["element"])).alias("text"))
     caps = records.select("capture_id").distinct()
-    parts = [streams]
+    parts = [streams_files(records)]
     for kind, entity in (("user", "users"), ("game", "games")):
         found = looked_up.where(F.col("kind") == kind).groupBy("capture_id").agg(
             F.sort_array(F.collect_list(F.struct("id", "element"))).alias("_r")

@@ -138,3 +138,26 @@ def test_results_do_not_depend_on_partitioning(spark, tables_root):
     s1 = sorted(tuple(r) for r in analytics.snapshot_summary(staging.stg_streams(raw.coalesce(1))).collect())
     s2 = sorted(tuple(r) for r in analytics.snapshot_summary(staging.stg_streams(raw.repartition(5))).collect())
     assert s1 == s2
+
+
+def test_hot_game_and_channel_match_brute_force(spark):
+    from snapcast.plans import reports
+
+    rows, expected = [], {}
+    for snap in range(12):
+        recs = [stream("hot-stream", "always-on", "g_hot", 1000 + snap)]
+        for i in range(20):
+            game = "g_hot" if i % 3 == 0 else f"g{i % 4}"
+            recs.append(stream(f"s{snap % 3}-{i}", f"u{i}", game, i))
+        rows.append((f"c/streams/streams_{snap:02d}.json", f"2026-02-02 {snap:02d}:00:00", recs))
+        for r in recs:
+            expected.setdefault(r["game_id"], set()).add(r["id"])
+    raw = landed(spark, rows)
+    names = spark.createDataFrame([(g, "Hot" if g == "g_hot" else g) for g in expected],
+                                  "game_id string, game_name string")
+    fact = marts.fact_rows(staging.stg_streams(raw), None)
+    got = {r.game_name: r.unique_streams for r in reports.popular_games(fact, names).collect()}
+    assert got == {("Hot" if g == "g_hot" else g): len(ids) for g, ids in expected.items()}
+    top = reports.top_streamers(fact, spark.createDataFrame(
+        [("always-on", "Always")], "user_id string, display_name string")).collect()
+    assert [tuple(r) for r in top] == [("Always", sum(1000 + s for s in range(12)), 12)]
