@@ -234,9 +234,10 @@ def unique_combination_violations(spark: SparkSession, tables_dir: str) -> DataF
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All fourteen checks after a build with every snapshot."""
+    # Each staged relation feeds several checks: parse the landed files once.
     stg = _stg_streams(spark, tables_dir).checkpoint()
     return quality_checks.quality_report(
-        stg, _stg_users(spark, tables_dir), _stg_games(spark, tables_dir),
+        stg, _stg_users(spark, tables_dir).checkpoint(), _stg_games(spark, tables_dir).checkpoint(),
         marts.fact_rows(stg, BUILD_TIME),
     )
 
@@ -524,8 +525,8 @@ def transform_run(spark: SparkSession, tables_dir: str, now: dt.datetime = BUILD
     # The streams view is used by the fact build, the checks and the counts: parse
     # the landed files once and keep the result in the shared checkpoint folder.
     stg = staging.publish(staging.stg_streams(raw).checkpoint(), "stg_streams")
-    users = staging.publish(_stg_users(spark, tables_dir), "stg_users")
-    games = staging.publish(_stg_games(spark, tables_dir), "stg_games")
+    users = staging.publish(_stg_users(spark, tables_dir).checkpoint(), "stg_users")
+    games = staging.publish(_stg_games(spark, tables_dir).checkpoint(), "stg_games")
     overwrite(marts.dim_streamers(users, now), f"{root}/dim_streamers")
     overwrite(marts.dim_games(games, now), f"{root}/dim_games")
     marts.build_fact_from_staged(spark, stg, f"{root}/fact_stream_snapshots", now, mode="latest")

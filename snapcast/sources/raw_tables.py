@@ -29,7 +29,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from snapcast.functions.keys import snapshot_time
 from snapcast.operators.dedup import drop_copies
-from snapcast.operators.merge import append, read_table, touched_values
+from snapcast.operators.merge import append, read_or_empty, read_table, touched_values
 from snapcast.sources.landed import LOAD_KEY
 
 LANDED_SCHEMA = StructType([
@@ -143,10 +143,20 @@ def ingest(spark: SparkSession, landed: DataFrame, root: str) -> None:
         loads.unpersist()
 
 
-def read_raw(spark: SparkSession, root: str, feed: str) -> DataFrame:
+def read_raw(spark: SparkSession, root: str, feed: str, bucketed: bool = True) -> DataFrame:
     """The raw table of one feed, with the landed columns (and, for streams, the
-    stored ``snapshot_timestamp`` that the table is bucketed by)."""
+    stored ``snapshot_timestamp`` that the table is bucketed by).
+
+    A bucketed read runs one task per bucket across all selected load dates. That
+    is the right plan for incremental staging of recent dates (no shuffle at all);
+    for a scan of the whole history pass ``bucketed=False``, which reads by file
+    splits so parallelism grows with the data, and lets staging shuffle once.
+    """
     if feed == "streams":
+        if not bucketed:
+            return read_or_empty(spark, raw_streams_path(root), (
+                "source_file string, loaded_at timestamp_ntz, size_bytes bigint, records bigint, "
+                "raw_json string, snapshot_timestamp timestamp_ntz, load_date date"))
         return spark.table(raw_streams_table(spark, root))
     raw = read_table(spark, raw_path(root))
     if raw is None:

@@ -62,3 +62,6 @@ def test_staging_from_bucketed_raw_streams_needs_no_shuffle(spark, tables_root,
     assert "Exchange" not in plan
     want = sorted(tuple(r) for r in staging.stg_streams(read_landed(spark, folder, "streams")).collect())
     assert sorted(tuple(r) for r in staging.stg_streams(stored).collect()) == want
+    by_files = raw_tables.read_raw(spark, root, "streams", bucketed=False)
+    assert "Bucketed: true" not in _plan(staging.stg_streams(by_files))
+    assert sorted(tuple(r) for r in staging.stg_streams(by_files).collect()) == want
