@@ -19,8 +19,6 @@ from snapcast.sources.landed import read_landed
 
 # Build time stamped on dimensions and fact rows by the jobs below.
 BUILD_TIME = dt.datetime(2026, 3, 1)
-# Build time of the stand-in fact that an incremental run starts from.
-PRIOR_BUILD_TIME = dt.datetime(2026, 2, 28)
 
 
 def _raw(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
@@ -97,21 +95,6 @@ def fact_latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.read_fact(spark, _build(spark, tables_dir, "latest"))
 
 
-def fact_merge_increment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One incremental run on a fact that holds every snapshot at least a day older
-    than the newest one: the newest snapshot is merged in by key."""
-    raw = _raw(spark, tables_dir, "streams")
-    path = session.work_dir(spark, "fact_increment")
-    newest = marts.newest_snapshot(raw)
-    prior = marts.fact_rows(staging.stg_streams(raw), PRIOR_BUILD_TIME)
-    if newest is not None:
-        cutoff = ts_literal(newest - dt.timedelta(hours=24))
-        prior = prior.where(F.col("snapshot_timestamp") <= cutoff)
-    append(marts.for_storage(prior), path, [marts.DATE_COL])
-    marts.merge_increment(spark, staging.stg_streams, raw, path, BUILD_TIME)
-    return marts.read_fact(spark, path)
-
-
 def scheduled_fact_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fact that quarter-hourly scheduled builds keep over the load history."""
     return marts.scheduled_replay(_raw(spark, tables_dir, "streams"))

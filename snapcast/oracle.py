@@ -19,7 +19,6 @@ ORACLE_SQL: dict[str, str] = {
     "dim_games": marts.DIM_GAMES_SQL,
     "fact_all_snapshots": marts.FACT_ALL_SNAPSHOTS_SQL,
     "fact_latest_snapshot": marts.FACT_LATEST_SNAPSHOT_SQL,
-    "fact_merge_increment": marts.FACT_MERGE_INCREMENT_SQL,
     "top_streamers": reports.TOP_STREAMERS_SQL,
     "streaming_top_streamers": reports.TOP_STREAMERS_SQL,
     "popular_games": reports.POPULAR_GAMES_SQL,

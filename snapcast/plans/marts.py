@@ -265,21 +265,6 @@ SELECT * FROM ({FACT_ALL_SNAPSHOTS_SQL})
 WHERE snapshot_timestamp = (SELECT max(snapshot_timestamp) FROM ({STG_STREAMS_SQL}))
 """
 
-FACT_MERGE_INCREMENT_SQL = f"""
-WITH fact AS ({FACT_ALL_SNAPSHOTS_SQL}),
-newest AS (SELECT max(snapshot_timestamp) AS t FROM fact),
-target AS (
-  SELECT * REPLACE (TIMESTAMP '2026-02-28 00:00:00' AS built_at) FROM fact
-  WHERE snapshot_timestamp <= (SELECT t - INTERVAL 24 HOUR FROM newest)
-)
-SELECT * FROM target
-UNION ALL
-SELECT * FROM fact
-WHERE snapshot_timestamp = (SELECT t FROM newest)
-  AND ((SELECT max(snapshot_timestamp) FROM target) IS NULL
-       OR snapshot_timestamp > (SELECT max(snapshot_timestamp) FROM target))
-"""
-
 # A literal simulation of the quarter-hourly builds, one run at a time.
 SCHEDULED_FACT_REPLAY_SQL = f"""
 WITH rec AS ({STREAM_RECORDS_SQL}),
