@@ -12,6 +12,7 @@ from snapcast.sources import raw_tables
 
 
 def test_typed_reading_of_odd_values(spark):
+    # Made-up records for the test, with deliberately malformed values.
     recs = [
         {"id": 12, "user_id": None, "viewer_count": "1234", "started_at": "2026-02-01T22:59:37+02:00",
          "is_mature": "true", "extra": [1, 2]},
@@ -36,6 +37,7 @@ def test_typed_reading_of_odd_values(spark):
 
 
 def test_unreadable_and_empty_files_give_no_rows(spark):
+    # Made-up files for the test: a cut-off upload, an empty capture, an object.
     raw = landed(spark, [
         ("c/streams/streams_20260202_000000.json", "2026-02-02 00:00:00", [stream("s1", "u1", "g1", 5)]),
         ("c/streams/streams_20260202_001500.json", "2026-02-02 00:15:00", "[{\"id\":\"s2\""),
@@ -70,6 +72,7 @@ def test_repeated_copies_do_not_inflate_counts(spark):
 
 
 def test_strict_type_check_and_modes(spark, tmp_path):
+    # Made-up records for the test, with deliberately mistyped values.
     raw = landed(spark, [("c/streams/streams_1.json", "2026-02-02 00:00:00", [
         {"id": "a", "viewer_count": "n/a", "started_at": "2026-02-01T00:00:00Z", "is_mature": False},
         {"id": "b", "viewer_count": "12", "started_at": 5, "is_mature": "yes"},
@@ -84,6 +87,7 @@ def test_strict_type_check_and_modes(spark, tmp_path):
 
 
 def test_ingest_is_idempotent_and_quarantines(spark, tmp_path):
+    # Made-up loads for the test, including a deliberately truncated file.
     rows = [
         ("c/streams/streams_1.json", "2026-02-02 00:00:00", [stream("s1", "u1", "g1", 5)]),
         ("c/streams/streams_1.json", "2026-02-02 00:00:00", [stream("s1", "u1", "g1", 5)]),
@@ -110,6 +114,7 @@ def test_hourly_profile_counts_all_null_snapshot_as_zero(spark):
 
 
 def test_newest_snapshot_widens_past_empty_newest_files(spark):
+    # Made-up loads for the test: the newest files are empty or truncated.
     rows = [("c/streams/streams_old.json", "2026-02-01 00:00:00", [stream("s1", "u1", "g1", 5)])]
     rows += [(f"c/streams/streams_{i}.json", f"2026-02-02 0{i}:00:00", "[]" if i % 2 else "[{") for i in range(9)]
     raw = landed(spark, rows)

@@ -2,6 +2,7 @@
 
 Loads on 2025-11-01 at 10:00 (T1), 10:15 (T2) and 10:30 (T3); streams are
 (id, user, game, viewers) in array order. Expected values are worked out by hand.
+All names and ids are made up for the test.
 """
 
 from __future__ import annotations

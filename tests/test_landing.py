@@ -17,6 +17,7 @@ def _write(root, rel, text):
 
 
 def test_both_layouts(spark, tmp_path):
+    # Made-up landed files for the test.
     root = str(tmp_path / "landing")
     _write(root, "c001/streams/streams_20260202_001500.json", '[{"id":"s1"}]')
     _write(root, "collector=c002/entity=users/stamp=20260202_003000/part-0.txt", "[]")
@@ -35,7 +36,7 @@ def test_stream_ingest_of_files_is_exactly_once(spark, tmp_path):
     wh, ck = str(tmp_path / "wh"), str(tmp_path / "ck")
     _write(root, "c001/streams/streams_20260202_001500.json", '[{"id":"s1"}]')
     ingest.run_ingest(ingest.json_file_stream(spark, root), wh, ck)
-    _write(root, "c001/streams/streams_20260202_003000.json", "[{")
+    _write(root, "c001/streams/streams_20260202_003000.json", "[{")  # made-up truncated upload
     _write(root, "c001/users/users_20260202_003000.json", "[]")
     ingest.run_ingest(ingest.json_file_stream(spark, root), wh, ck)
     ingest.run_ingest(ingest.json_file_stream(spark, root), wh, ck)
