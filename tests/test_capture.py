@@ -19,6 +19,7 @@ def _pages(spark, pages):
 
 
 def _recs(prefix, n):
+    # Made-up stream records for the test.
     return [{"id": f"{prefix}{i}", "user_id": f"u{i}", "game_id": "g1", "viewer_count": i} for i in range(n)]
 
 
