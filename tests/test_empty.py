@@ -38,3 +38,11 @@ def test_job_on_empty_tables(spark, empty_dir, name):
         assert all(r.rows == 0 for r in rows)
     else:
         assert rows == []
+
+
+def test_command_line_lists_every_job(capsys):
+    from snapcast.__main__ import job_names, main
+
+    main(["--list"])
+    assert capsys.readouterr().out.split() == job_names()
+    assert set(JOBS) == set(job_names())
