@@ -143,6 +143,30 @@ def ingest(spark: SparkSession, landed: DataFrame, root: str) -> None:
         loads.unpersist()
 
 
+def compact_raw_streams(spark: SparkSession, root: str, dates: list) -> None:
+    """Rewrite the given load dates of the raw streams table as one file per bucket.
+
+    Each append adds up to one file per bucket and touched date, so a day of
+    quarter-hourly batches leaves many small files. The dates are first copied
+    into the shared checkpoint folder (a reliable checkpoint), so the rewrite does
+    not read the files it replaces and a copy exists while the new files are
+    committed; then only those dates are overwritten, bucketing kept. Run it on
+    dates that no longer receive loads.
+    """
+    if not dates:
+        return
+    name = raw_streams_table(spark, root)
+    part = spark.table(name).where(F.col("load_date").isin(list(dates))).select(*STREAM_TABLE_COLUMNS)
+    copy = part.checkpoint()
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+    try:
+        copy.write.insertInto(name, overwrite=True)
+    finally:
+        spark.conf.set(key, previous)
+
+
 def read_raw(spark: SparkSession, root: str, feed: str, bucketed: bool = True) -> DataFrame:
     """The raw table of one feed, with the landed columns (and, for streams, the
     stored ``snapshot_timestamp`` that the table is bucketed by).

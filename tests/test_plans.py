@@ -65,3 +65,32 @@ def test_staging_from_bucketed_raw_streams_needs_no_shuffle(spark, tables_root,
     by_files = raw_tables.read_raw(spark, root, "streams", bucketed=False)
     assert "Bucketed: true" not in _plan(staging.stg_streams(by_files))
     assert sorted(tuple(r) for r in staging.stg_streams(by_files).collect()) == want
+
+
+def test_compaction_keeps_rows_bucketing_and_other_dates(spark, tables_root, tmp_path):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from snapcast.sources import raw_tables
+
+    folder = os.path.join(tables_root, "sf0.001")
+    landed = read_landed(spark, folder, "streams").withColumn("table_name", F.lit("streams"))
+    rows = landed.orderBy("loaded_at").collect()
+    root = str(tmp_path / "wh")
+    for i in range(0, len(rows), 2):
+        raw_tables.ingest(spark, spark.createDataFrame(rows[i:i + 2], landed.schema), root)
+    # One more load on a later date that compaction must leave alone.
+    late = [r.asDict() for r in rows[:1]]
+    late[0]["loaded_at"] = dt.datetime(2026, 3, 1, 12, 0)
+    raw_tables.ingest(spark, spark.createDataFrame(late, landed.schema), root)
+    base = raw_tables.raw_streams_path(root)
+    keep = sorted(os.listdir(os.path.join(base, "load_date=2026-03-01")))
+    before = sorted(tuple(r) for r in raw_tables.read_raw(spark, root, "streams").collect())
+    dates = sorted(r[0] for r in raw_tables.read_raw(spark, root, "streams").select("load_date").distinct().collect())
+    raw_tables.compact_raw_streams(spark, root, [d for d in dates if d < dt.date(2026, 3, 1)])
+    stored = raw_tables.read_raw(spark, root, "streams")
+    assert sorted(tuple(r) for r in stored.collect()) == before
+    assert sorted(os.listdir(os.path.join(base, "load_date=2026-03-01"))) == keep
+    assert "Bucketed: true" in _plan(staging.stg_streams(stored))
+    assert spark.conf.get("spark.sql.sources.partitionOverwriteMode") == "STATIC"
