@@ -24,7 +24,9 @@ def landed_stream(spark: SparkSession, paths: dict[str, tuple[str, str]],
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """One streaming DataFrame over the landed rows of the feeds in ``paths``
     (feed -> (folder, file name glob) of Parquet landed rows), with ``table_name``.
-    New files matching the glob in the folder are picked up as they appear."""
+    New files matching the glob in the folder are picked up as they appear. The
+    glob applies to file names, so land each batch as a file (written elsewhere,
+    then moved in), not as a folder of part files."""
     parts = []
     for feed, (folder, pattern) in paths.items():
         reader = spark.readStream.schema(raw_tables.LANDED_SCHEMA).option("pathGlobFilter", pattern)

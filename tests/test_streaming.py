@@ -127,3 +127,24 @@ def test_fact_batch_replay_repairs_partial_write(spark, small, tmp_path):
     partial.write.partitionBy("snapshot_date").parquet(broken)
     maintained.advance_fact(second, 1, broken)
     assert sorted(r.stream_snapshot_id for r in spark.read.parquet(broken).collect()) == once
+
+
+def test_capture_summary_counts_a_late_reload_once(spark, tmp_path):
+    from conftest import landed
+
+    # Made-up loads for the test: one file, then its reload a day later.
+    first = landed(spark, [("c/streams/streams_20260202_000000.json", "2026-02-02 00:05:00", "[1,2,3]")])
+    reload = landed(spark, [("c/streams/streams_20260202_000000.json", "2026-02-03 00:05:00", "[1]")])
+    folder = str(tmp_path)
+    os.makedirs(os.path.join(folder, "watched"))
+    for name, df in (("streams-000.parquet", first), ("streams-001.parquet", reload)):
+        df.coalesce(1).write.parquet(os.path.join(folder, "staging", name))
+    paths = _feed_paths(folder, ["streams"])
+    root = str(tmp_path / "live")
+    _release(folder, ["streams-000.parquet"])
+    maintained.maintain_capture_summary(ingest.landed_stream(spark, paths), root)
+    _release(folder, ["streams-001.parquet"])
+    maintained.maintain_capture_summary(ingest.landed_stream(spark, paths), root)
+    maintained.maintain_capture_summary(ingest.landed_stream(spark, paths), root)
+    row = maintained.read_capture_summary(spark, root).collect()
+    assert [(r.records, r.loads, str(r.first_loaded_at)) for r in row] == [(3, 2, "2026-02-02 00:05:00")]
