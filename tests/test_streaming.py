@@ -148,3 +148,29 @@ def test_capture_summary_counts_a_late_reload_once(spark, tmp_path):
     maintained.maintain_capture_summary(ingest.landed_stream(spark, paths), root)
     row = maintained.read_capture_summary(spark, root).collect()
     assert [(r.records, r.loads, str(r.first_loaded_at)) for r in row] == [(3, 2, "2026-02-02 00:05:00")]
+
+
+def test_late_user_file_renames_history(spark, tmp_path):
+    from conftest import landed, stream
+
+    # Made-up loads for the test.
+    streams = landed(spark, [
+        (f"c/streams/streams_2026020{d}_000000.json", f"2026-02-0{d} 00:05:00", [stream(f"s{d}", "u1", "g1", 10 * d)])
+        for d in (2, 3, 4)
+    ])
+    old = landed(spark, [("c/users/users_20260202_000000.json", "2026-02-02 00:05:00",
+                          [{"id": "u1", "display_name": "Old"}])])
+    new = landed(spark, [("c/users/users_20260205_000000.json", "2026-02-05 00:05:00",
+                          [{"id": "u1", "display_name": "New"}])])
+    folder = str(tmp_path)
+    os.makedirs(os.path.join(folder, "watched"))
+    for name, df in (("streams-000.parquet", streams), ("users-000.parquet", old), ("users-001.parquet", new)):
+        df.coalesce(1).write.parquet(os.path.join(folder, "staging", name))
+    paths = _feed_paths(folder, ["streams", "users"])
+    root = str(tmp_path / "live")
+    _release(folder, ["streams-000.parquet", "users-000.parquet"])
+    maintained.maintain_top_streamers(ingest.landed_stream(spark, paths), root)
+    assert [tuple(r) for r in maintained.read_top_streamers(spark, root).collect()] == [("Old", 90, 3)]
+    _release(folder, ["users-001.parquet"])
+    maintained.maintain_top_streamers(ingest.landed_stream(spark, paths), root)
+    assert [tuple(r) for r in maintained.read_top_streamers(spark, root).collect()] == [("New", 90, 3)]
