@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from snapcast.functions.json import json_array
 from snapcast.operators.merge import ts_literal
 from snapcast.operators.scans import later_min
-from snapcast.sources.landed import FEEDS, LOAD_KEY, load_metadata, with_capture
+from snapcast.sources.landed import FEEDS, LOAD_KEY, load_metadata, row_identity, with_capture
 
 LOAD_COLUMNS = ["table_name", "source_file", "loaded_at", "size_bytes", "records"]
 
@@ -158,7 +158,7 @@ def flatten_loads(landed: DataFrame) -> DataFrame:
 
     from snapcast.operators.dedup import drop_copies
 
-    rec = flatten_array(drop_copies(landed, LOAD_KEY), "raw_json", LOAD_KEY)
+    rec = flatten_array(drop_copies(landed, LOAD_KEY, identity=row_identity(landed)), "raw_json", LOAD_KEY)
     return rec.select(*LOAD_KEY, "position", F.to_json("record").alias("element"))
 
 
@@ -180,7 +180,7 @@ def lookup_coverage(landed: DataFrame) -> DataFrame:
     first = meta.groupBy("table_name", "source_file").agg(F.min("loaded_at").alias("loaded_at"))
     from snapcast.operators.dedup import drop_copies
 
-    loads = drop_copies(landed.join(first, LOAD_KEY, "left_semi"), LOAD_KEY)
+    loads = drop_copies(landed.join(first, LOAD_KEY, "left_semi"), LOAD_KEY, identity=row_identity(landed))
     rec = flatten_array(loads, "raw_json", ["table_name", "source_file"])
     rec = with_capture(rec).select(
         "table_name", "collector", "capture_time", "source_file",

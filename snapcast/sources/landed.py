@@ -27,17 +27,29 @@ def read_landed(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{FEEDS[feed]}.parquet")
 
 
+# Columns that tell identical landed rows apart: the Parquet file and row index
+# each row was read from.
+ROW_IDENTITY = ["_file", "_row"]
+
+
 def read_all_landed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All three landed tables in one DataFrame with a ``table_name`` column."""
+    """All three landed tables in one DataFrame with a ``table_name`` column, and
+    the ``ROW_IDENTITY`` columns that let copies of a load be told apart."""
     parts = [
         read_landed(spark, tables_dir, feed).select(
-            F.lit(feed).alias("table_name"), "source_file", "loaded_at", "size_bytes", "raw_json"
+            F.lit(feed).alias("table_name"), "source_file", "loaded_at", "size_bytes", "raw_json",
+            F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"),
         )
         for feed in FEEDS
     ]
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
+def row_identity(df: DataFrame) -> list[str] | None:
+    """``ROW_IDENTITY`` when ``df`` carries it, else None."""
+    return ROW_IDENTITY if all(c in df.columns for c in ROW_IDENTITY) else None
+
+
 def load_metadata(landed: DataFrame) -> DataFrame:
     """One row per distinct load: ``table_name``, ``source_file``, ``loaded_at``,
     ``size_bytes``, ``records`` (array length, NULL when the file is not a JSON

@@ -30,7 +30,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from snapcast.functions.keys import snapshot_time
 from snapcast.operators.dedup import drop_copies
 from snapcast.operators.merge import append, read_or_empty, read_table, touched_values
-from snapcast.sources.landed import LOAD_KEY
+from snapcast.sources.landed import LOAD_KEY, row_identity
 
 LANDED_SCHEMA = StructType([
     StructField("source_file", StringType()),
@@ -81,7 +81,7 @@ def classify(landed: DataFrame) -> DataFrame:
     (NULL when accepted) and the ``load_date`` partition column."""
     parsed = F.try_parse_json(F.col("raw_json"))
     arr = F.try_variant_get(parsed, "$", "array<variant>")
-    out = drop_copies(landed, LOAD_KEY).select(
+    out = drop_copies(landed, LOAD_KEY, identity=row_identity(landed)).select(
         "table_name", "source_file", "loaded_at", "size_bytes", "raw_json",
         F.size(arr).cast("bigint").alias("records"),
         F.when(parsed.isNull(), F.lit("invalid JSON"))

@@ -166,3 +166,15 @@ def test_hot_game_and_channel_match_brute_force(spark):
     top = reports.top_streamers(fact, spark.createDataFrame(
         [("always-on", "Always")], "user_id string, display_name string")).collect()
     assert [tuple(r) for r in top] == [("Always", sum(1000 + s for s in range(12)), 12)]
+
+
+def test_drop_copies_by_row_identity_reads_once(spark):
+    from snapcast.operators.dedup import drop_copies
+
+    df = spark.createDataFrame(
+        [("a", 1, "x", "f", 0), ("a", 1, "x", "f", 1), ("b", 1, "y", "f", 2), ("a", 2, "z", "g", 0)],
+        "f string, t int, v string, _file string, _row long")
+    out = drop_copies(df, ["f", "t"], identity=["_file", "_row"])
+    assert sorted((r.f, r.t, r.v, r._row) for r in out.collect()) == [("a", 1, "x", 0), ("a", 2, "z", 0), ("b", 1, "y", 2)]
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "Union" not in plan
