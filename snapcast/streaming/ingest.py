@@ -23,7 +23,8 @@ from snapcast.sources.landed import FEEDS, name_landed_files
 def landed_stream(spark: SparkSession, paths: dict[str, tuple[str, str]],
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """One streaming DataFrame over the landed rows of the feeds in ``paths``
-    (feed -> (folder, file name glob) of Parquet landed rows), with ``table_name``.
+    (feed -> (folder, file name glob) of Parquet landed rows), with ``table_name`` and
+    the row identity (``_file``, ``_row``) that tells copies of a load apart.
     New files matching the glob in the folder are picked up as they appear. The
     glob applies to file names, so land each batch as a file (written elsewhere,
     then moved in), not as a folder of part files."""
@@ -33,7 +34,8 @@ def landed_stream(spark: SparkSession, paths: dict[str, tuple[str, str]],
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         parts.append(reader.parquet(folder).select(
-            F.lit(feed).alias("table_name"), "source_file", "loaded_at", "size_bytes", "raw_json"
+            F.lit(feed).alias("table_name"), "source_file", "loaded_at", "size_bytes", "raw_json",
+            F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"),
         ))
     return reduce(lambda a, b: a.unionByName(b), parts)
 
