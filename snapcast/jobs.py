@@ -185,6 +185,11 @@ def daily_unique_streamers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.daily_unique_streamers(_stg_streams(spark, tables_dir).checkpoint())
 
 
+def stream_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Broadcasts missing from captures of their collector between appearances."""
+    return analytics.stream_gaps(_raw(spark, tables_dir, "streams"))
+
+
 def top_games_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five games with the most summed viewer samples on each UTC day."""
     return analytics.top_games_per_day(_stg_streams(spark, tables_dir), _stg_games(spark, tables_dir))

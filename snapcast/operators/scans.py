@@ -90,3 +90,26 @@ def later_min(df: DataFrame, group: list[str], order: str, value: str, bucket: C
     summ = summ.withColumn("_after", F.min("_bmin").over(w_b)).select(*group, "_b", "_after")
     out = d.join(summ, [*group, "_b"], "left")
     return out.withColumn(name, F.least("_in", "_after")).drop("_b", "_in", "_after")
+
+
+def sequence_numbers(df: DataFrame, group: list[str], order: str, bucket: Column,
+                     name: str) -> DataFrame:
+    """Add ``name`` = 1, 2, ... in ``order`` within each ``group`` (``order`` values
+    distinct within a group; ``bucket`` non-decreasing in ``order``).
+
+    Rows are numbered inside each (group, bucket); each bucket's offset is the
+    running count of the buckets before it, taken over one row per bucket. No task
+    sees more than one bucket of one group.
+    """
+    d = df.withColumn("_b", bucket)
+    local = F.row_number().over(Window.partitionBy(*group, "_b").orderBy(order))
+    d = d.withColumn("_local", local)
+    sizes = d.groupBy(*group, "_b").agg(F.count(F.lit(1)).alias("_size"))
+    before = F.sum("_size").over(
+        Window.partitionBy(*group).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    offsets = sizes.withColumn("_offset", F.coalesce(before, F.lit(0))).select(*group, "_b", "_offset")
+    out = d.join(offsets, [*group, "_b"], "inner")
+    return out.withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint")).drop(
+        "_b", "_local", "_offset"
+    )

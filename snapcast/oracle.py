@@ -39,6 +39,7 @@ ORACLE_SQL: dict[str, str] = {
     "newest_snapshot_time": analytics.NEWEST_SNAPSHOT_TIME_SQL,
     "latest_snapshot_streams": analytics.LATEST_SNAPSHOT_STREAMS_SQL,
     "rows_after_mark": analytics.ROWS_AFTER_MARK_SQL,
+    "stream_gaps": analytics.STREAM_GAPS_SQL,
     "ingest_raw_files": monitoring.INGEST_RAW_FILES_SQL,
     "auto_ingest_files": monitoring.INGEST_RAW_FILES_SQL,
     "catch_up_ingest": monitoring.CATCH_UP_INGEST_SQL,

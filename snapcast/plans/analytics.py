@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from snapcast.functions.keys import utc_date
 from snapcast.operators.joins import sized_broadcast
-from snapcast.plans.staging import STG_GAMES_SQL, STG_STREAMS_SQL
+from snapcast.operators.scans import sequence_numbers
+from snapcast.plans.staging import STG_GAMES_SQL, STG_STREAMS_SQL, STREAM_RECORDS_SQL
 
 
 def _nonblank(col: str):
@@ -245,6 +246,40 @@ def heavy_hitter_streamers(stg: DataFrame, share: float = 0.01) -> DataFrame:
     )
 
 
+def stream_gaps(raw_streams: DataFrame) -> DataFrame:
+    """Broadcasts missing from captures of their collector between two appearances:
+    ``stream_id, collector, prev_snapshot, snapshot_timestamp, missing_snapshots``.
+
+    A broadcast that drops out of the listing and comes back was usually pushed
+    across a page boundary while the capture paged. Snapshots of each collector are
+    numbered day by day (``operators.scans.sequence_numbers``, so a busy collector
+    never sits in one task); a broadcast's
+    consecutive appearances then differ by more than one number exactly when
+    captures in between missed it. Only snapshots with staged records count.
+    """
+    from snapcast.functions.keys import collector_of
+    from snapcast.plans.staging import stream_records
+
+    rec = stream_records(raw_streams).select(
+        "stream_id", "snapshot_timestamp", collector_of("source_file").alias("collector"),
+        "source_file", "position",
+    )
+    snaps = sequence_numbers(
+        rec.select("collector", "snapshot_timestamp").distinct(), ["collector"],
+        "snapshot_timestamp", utc_date("snapshot_timestamp"), "_n",
+    )
+    seen = rec.where(F.col("stream_id").isNotNull()).select(
+        "stream_id", "collector", "snapshot_timestamp"
+    ).distinct().join(snaps, ["collector", "snapshot_timestamp"], "inner")
+    w = Window.partitionBy("stream_id", "collector").orderBy("snapshot_timestamp")
+    out = seen.select(
+        "stream_id", "collector",
+        F.lag("snapshot_timestamp").over(w).alias("prev_snapshot"), "snapshot_timestamp",
+        (F.col("_n") - F.lag("_n").over(w) - 1).cast("bigint").alias("missing_snapshots"),
+    )
+    return out.where(F.col("missing_snapshots") > 0)
+
+
 # Reference SQL (DuckDB) for the analytics, used as test oracles.
 STG = f"({STG_STREAMS_SQL})"
 
@@ -377,3 +412,25 @@ SELECT stream_id, snapshot_timestamp, user_id, game_id, viewer_count
 FROM {STG}
 WHERE snapshot_timestamp > (SELECT max(snapshot_timestamp) - INTERVAL 6 HOUR FROM {STG})
 """
+
+STREAM_GAPS_SQL = f"""
+WITH rec AS (
+  SELECT stream_id, snapshot_timestamp, split_part(source_file, '/', 1) AS collector
+  FROM ({STREAM_RECORDS_SQL})
+),
+snaps AS (
+  SELECT collector, snapshot_timestamp,
+         row_number() OVER (PARTITION BY collector ORDER BY snapshot_timestamp) AS n
+  FROM (SELECT DISTINCT collector, snapshot_timestamp FROM rec)
+),
+seen AS (
+  SELECT DISTINCT r.stream_id, r.collector, r.snapshot_timestamp, s.n
+  FROM rec r JOIN snaps s USING (collector, snapshot_timestamp)
+  WHERE r.stream_id IS NOT NULL
+)
+SELECT * FROM (
+  SELECT stream_id, collector, lag(snapshot_timestamp) OVER w AS prev_snapshot, snapshot_timestamp,
+         n - lag(n) OVER w - 1 AS missing_snapshots
+  FROM seen WINDOW w AS (PARTITION BY stream_id, collector ORDER BY snapshot_timestamp)
+) WHERE missing_snapshots > 0
+"""

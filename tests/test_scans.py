@@ -56,3 +56,17 @@ def test_later_min_matches_brute_force(spark):
     for g, cap, _ in rows:
         later = [f for gg, c, f in rows if gg == g and c > cap]
         assert got[(g, cap)] == (min(later) if later else None)
+
+
+def test_sequence_numbers_match_brute_force(spark):
+    from snapcast.operators.scans import sequence_numbers
+
+    rnd = random.Random(3)
+    base = dt.datetime(2026, 2, 2)
+    rows = sorted({(rnd.choice(["big"] * 8 + ["small"]), base + dt.timedelta(minutes=rnd.randint(0, 6000)))
+                   for _ in range(500)})
+    df = spark.createDataFrame(rows, "g string, t timestamp_ntz")
+    got = {(r.g, r.t): r.n for r in sequence_numbers(df, ["g"], "t", F.to_date("t"), "n").collect()}
+    for g in {r[0] for r in rows}:
+        ts = sorted(t for gg, t in rows if gg == g)
+        assert [got[(g, t)] for t in ts] == list(range(1, len(ts) + 1))
