@@ -38,15 +38,17 @@ STRETCH_BYTES = 2_500_000
 #: Differing stretches under one minimizer beyond which their windows are dealt out singly.
 COMMON = 2_000
 STRETCH = np.dtype([("doc", "<i8"), ("start", "<i4"), ("windows", "<i4")])
-HASHED = np.dtype([("gram", "<u4"), ("hash", "<u8"), *STRETCH.descr])
+#: The content hash has 40 bits more than the minimizer's 32; both must agree for equal stretches.
+HASHED = np.dtype([("gram", "<u4"), ("low", "<u4"), ("high", "u1"), *STRETCH.descr])
 PACKED = "bucket long, kind int, data binary"
 
 
 def _pack(rows: np.ndarray, bucket: np.ndarray, kind: int) -> Iterator[tuple[int, int, bytes]]:
-    order = np.argsort(bucket, kind="stable")
+    """Rows by bucket, in compressed columns."""
+    order, packer = np.argsort(bucket, kind="stable"), zstandard.ZstdCompressor(level=1)
     for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
         if len(part):
-            yield int(bucket[part[0]]), kind, rows[part].tobytes()
+            yield int(bucket[part[0]]), kind, packer.compress(b"".join(rows[name][part].tobytes() for name in rows.dtype.names))
 
 
 def _batch(rows: list[tuple[int, int, bytes]]) -> pa.Table:
@@ -55,7 +57,15 @@ def _batch(rows: list[tuple[int, int, bytes]]) -> pa.Table:
 
 
 def _unpack(table: pa.Table, dtype: np.dtype, kind: int = 0) -> np.ndarray:
-    return np.frombuffer(b"".join(d for k, d in zip(table["kind"].to_pylist(), table["data"].to_pylist()) if k == kind), dtype)
+    out, opener = [np.empty(0, dtype)], zstandard.ZstdDecompressor()
+    for k, packed in zip(table["kind"].to_pylist(), table["data"]):
+        if k == kind:
+            raw, at = opener.decompress(packed.as_py()), 0
+            out.append(np.empty(len(raw) // dtype.itemsize, dtype))
+            for name in dtype.names:
+                out[-1][name] = np.frombuffer(raw, dtype[name], len(out[-1]), at)
+                at += len(out[-1]) * dtype[name].itemsize
+    return np.concatenate(out)
 
 
 def stretches(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -64,10 +74,9 @@ def stretches(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.nda
     held = size >= length
     if not held.any():
         return tuple(np.zeros(0, t) for t in (np.uint64, np.uint64, np.int64, np.int64, np.int64))
-    room = 1 << max(16, n.bit_length() + 1)
-    up, down = powers(int(BASE), room), powers(int(UNDO), room)
+    up, down = powers(BASE, n), powers(UNDO, n + 1)
     sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(mix(np.arange(1, 257, dtype=np.uint64))[data] * up[:n], out=sums[1:])
+    np.cumsum(mix(np.arange(1, 257, dtype=np.uint64))[data] * up, out=sums[1:])
     grams = mix((sums[GRAM:] - sums[:-GRAM]) * down[: n + 1 - GRAM])
     low = np.uint64((1 << 26) - 1)  # the position decides among equal grams: the first counts
     least = (grams & ~low) | (np.arange(len(grams), dtype=np.uint64) & low)
@@ -117,11 +126,11 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
             for part in by_bytes(batch, "text"):
                 gram, content, text, start, windows = stretches(*text_bytes(part["text"]), length)
                 rows = np.empty(len(gram), HASHED)
-                rows["gram"], rows["hash"], rows["start"], rows["windows"] = gram & np.uint64(2**32 - 1), content, start, windows
-                rows["doc"] = part["doc_id"].to_numpy()[text]
+                rows["gram"], rows["low"], rows["high"] = (x.astype(t) for x, t in (
+                    (gram & np.uint64(2**32 - 1), "u4"), (content & np.uint64(2**32 - 1), "u4"), (content >> np.uint64(56), "u1")))
+                rows["doc"], rows["start"], rows["windows"] = part["doc_id"].to_numpy()[text], start, windows
                 # What an earlier document of this batch holds is settled here, so common stretches stay few.
-                rows = rows[np.lexsort((rows["doc"], content))]
-                known = _later(rows["hash"], rows["doc"])
+                known = _later(rows)
                 done, rest = rows[known], rows[~known]
                 packed = [*_pack(rest, (mix(rest["gram"].astype(np.uint64)) % np.uint64(buckets)).astype(np.int64), 0),
                           *_pack(_plain(done), home(done["doc"]), 1)]
@@ -130,8 +139,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     def settle(group: pa.Table) -> pa.Table:
         rows = _unpack(group, HASHED)
         out = [(b, 1, d) for b, k, d in zip(*(group[c].to_pylist() for c in ("bucket", "kind", "data"))) if k == 1]
-        rows = rows[np.lexsort((rows["doc"], rows["hash"]))]
-        known = _later(rows["hash"], rows["doc"])
+        known = _later(rows)
         out += _pack(_plain(rows[known]), home(rows["doc"][known]), 1)
         rows = rows[~known]
         rows = rows[np.argsort(rows["gram"], kind="stable")]
@@ -146,10 +154,9 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
         return _batch(out)
 
     marks = docs.mapInArrow(spread, PACKED).groupBy("bucket").applyInArrow(settle, PACKED).checkpoint()
-    record, per_window = F.lit(HASHED.itemsize), F.lit(GRAM)
     asked = marks.where("kind in (2, 3)")
-    wanted = asked.agg(F.sum(F.octet_length("data") / record * per_window * 3)).first()[0] or 0
-    routes = int(wanted) // STRETCH_BYTES + 1
+    # A differing stretch takes about 14 bytes packed, and 70 as text.
+    routes = (asked.agg(F.sum(F.octet_length("data"))).first()[0] or 0) * 5 // STRETCH_BYTES + 1
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Texts by home bucket, compressed together."""
@@ -194,7 +201,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
                 held = gather_runs(data, begin, size)
                 route = rows["gram"].astype(np.uint64)
                 if alone:
-                    route = mix(np.add.reduceat(mix(held.astype(np.uint64) + np.uint64(1)) * np.tile(powers(int(BASE), 1 << 16)[:length], len(rows)), starts_of(size)[:-1]))
+                    route = mix(np.add.reduceat(mix(held.astype(np.uint64) + np.uint64(1)) * np.tile(powers(BASE, length), len(rows)), starts_of(size)[:-1]))
                 route, ends = (mix(route) % np.uint64(routes)).astype(np.int64), starts_of(size)
                 order = np.argsort(route, kind="stable")
                 for part in np.split(order, np.flatnonzero(np.diff(route[order])) + 1):
@@ -255,10 +262,15 @@ def _plain(rows: np.ndarray) -> np.ndarray:
     return out
 
 
-def _later(content: np.ndarray, doc: np.ndarray) -> np.ndarray:
-    """For rows sorted by content and document: whether an earlier document has the same content."""
-    if not len(content):
+def _later(rows: np.ndarray) -> np.ndarray:
+    """Whether an earlier document has the same stretch."""
+    content = rows["gram"].astype(np.uint64) << np.uint64(32) | rows["low"]
+    order = np.lexsort((rows["doc"], rows["high"], content))
+    if not len(order):
         return np.zeros(0, bool)
-    new = np.ones(len(content), bool)
-    new[1:] = content[1:] != content[:-1]
-    return doc != doc[new][np.cumsum(new) - 1]
+    content, high, doc = content[order], rows["high"][order], rows["doc"][order]
+    new = np.ones(len(order), bool)
+    new[1:] = (content[1:] != content[:-1]) | (high[1:] != high[:-1])
+    out = np.empty(len(order), bool)
+    out[order] = doc != doc[new][np.cumsum(new) - 1]
+    return out

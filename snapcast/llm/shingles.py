@@ -21,15 +21,15 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 
 @lru_cache(maxsize=2)
-def powers(base: int, n: int) -> np.ndarray:
-    """1, base, base**2, ... modulo 2**64."""
+def _powers(base: int, n: int) -> np.ndarray:
     out = np.full(n, base, np.uint64)
     out[0] = 1
     return np.multiply.accumulate(out)
 
 
-def _up_to(base: np.uint64, n: int) -> np.ndarray:
-    return powers(int(base), 1 << max(16, int(n).bit_length()))
+def powers(base: np.uint64, n: int) -> np.ndarray:
+    """1, base, base**2, ... modulo 2**64: the first ``n``."""
+    return _powers(int(base), 1 << max(22, int(n).bit_length()))[:n]
 
 
 def words_of(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -49,8 +49,8 @@ def words_of(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarr
     at = np.flatnonzero(first)
     if not len(at):
         return np.zeros(len(starts), np.int64), at, np.zeros(0, np.uint64)
-    sums = np.add.reduceat(values[data] * _up_to(BASE, len(data))[: len(data)], at)
-    return np.searchsorted(at, starts), at, mix(sums * _up_to(UNDO, len(data))[at])
+    sums = np.add.reduceat(values[data] * powers(BASE, len(data)), at)
+    return np.searchsorted(at, starts), at, mix(sums * powers(UNDO, len(data))[at])
 
 
 def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
