@@ -178,7 +178,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     def to_first(links: DataFrame, end: str) -> DataFrame:
         return links.join(moved.withColumnRenamed("doc_id", end), end, "left").withColumn(end, F.coalesce("first", end)).drop("first")
 
-    groups = connected_components(to_first(to_first(possible_links(docs, words, percent), "a"), "b").select("a", "b"))
+    groups = connected_components(to_first(to_first(possible_links(docs, words, percent).distinct(), "a"), "b").select("a", "b"))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
