@@ -18,6 +18,7 @@ Texts are compared by their windows of ``length`` bytes without bringing them to
 from __future__ import annotations
 
 import hashlib
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -37,6 +38,8 @@ BUCKET_BYTES = 12_000_000
 STRETCH_BYTES = 2_500_000
 #: Differing stretches under one minimizer beyond which their windows are dealt out singly.
 COMMON = 2_000
+#: Differing stretches whose bytes are looked up at once.
+FETCHED_TOGETHER = 20_000
 STRETCH = np.dtype([("doc", "<i8"), ("start", "<i4"), ("windows", "<i4")])
 #: The content hash has 40 bits more than the minimizer's 32; both must agree for equal stretches.
 HASHED = np.dtype([("gram", "<u4"), ("low", "<u4"), ("high", "u1"), *STRETCH.descr])
@@ -155,8 +158,9 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
 
     marks = docs.mapInArrow(spread, PACKED).groupBy("bucket").applyInArrow(settle, PACKED).checkpoint()
     asked = marks.where("kind in (2, 3)")
-    # A differing stretch takes about 14 bytes packed, and 70 as text.
-    routes = (asked.agg(F.sum(F.octet_length("data"))).first()[0] or 0) * 5 // STRETCH_BYTES + 1
+    # A differing stretch takes about 14 bytes packed, 70 as text, and 900 as text of single windows.
+    grown = F.octet_length("data") * F.when(F.col("kind") == 2, 5).otherwise(65)
+    routes = (asked.agg(F.sum(grown)).first()[0] or 0) // STRETCH_BYTES + 1
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Texts by home bucket, compressed together."""
@@ -182,32 +186,39 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
 
     def fetch(texts: pa.Table, asked: pa.Table) -> pa.Table:
         """The bytes of the differing stretches, by minimizer."""
-        out = []
         whole, single = _unpack(asked, HASHED, 2), _unpack(asked, HASHED, 3)
-        if len(single):  # one row for each window, filed under its own bytes
-            more = np.repeat(single, single["windows"])
-            more["start"] += (np.arange(len(more)) - np.repeat(starts_of(single["windows"])[:-1], single["windows"])).astype(np.int32)
-            more["windows"] = 1
-            single = more
+        if not len(whole) + len(single):
+            return _batch([])
+        found = defaultdict(list)
         for doc, starts, data in unbundle(texts):
             by = np.argsort(doc, kind="stable")
             for rows, alone in ((whole, False), (single, True)):
                 at = np.minimum(np.searchsorted(doc[by], rows["doc"]), len(doc) - 1)
                 mine = doc[by][at] == rows["doc"]
-                rows, begin = rows[mine], starts[:-1][by][at[mine]] + rows["start"][mine]
-                if not len(rows):
-                    continue
-                size = rows["windows"].astype(np.int64) + length - 1
-                held = gather_runs(data, begin, size)
-                route = rows["gram"].astype(np.uint64)
-                if alone:
-                    route = mix(np.add.reduceat(mix(held.astype(np.uint64) + np.uint64(1)) * np.tile(powers(BASE, length), len(rows)), starts_of(size)[:-1]))
-                route, ends = (mix(route) % np.uint64(routes)).astype(np.int64), starts_of(size)
-                order = np.argsort(route, kind="stable")
-                for part in np.split(order, np.flatnonzero(np.diff(route[order])) + 1):
-                    head = np.array([len(part)], "<i8").tobytes() + _plain(rows[part]).tobytes()
-                    out.append((int(route[part[0]]), 0, head + gather_runs(held, ends[part], size[part]).tobytes()))
-        return _batch(out)
+                begin, rows = starts[:-1][by][at[mine]] + rows["start"][mine], rows[mine]
+                for k in range(0, len(rows), FETCHED_TOGETHER):
+                    _file(found, data, begin[k : k + FETCHED_TOGETHER], rows[k : k + FETCHED_TOGETHER], alone)
+        return _batch([(route, 0, np.array([sum(map(len, r))], "<i8").tobytes() + b"".join(x.tobytes() for x in [*r, *t]))
+                       for route, both in found.items() for r, t in [zip(*both)]])
+
+    def _file(found: dict, data: np.ndarray, begin: np.ndarray, rows: np.ndarray, alone: bool) -> None:
+        """Add stretches and their bytes to those of their routes."""
+        route = mix(rows["gram"].astype(np.uint64))
+        if alone:  # a row for each window, filed under its own bytes
+            n = rows["windows"]
+            step = np.arange(n.sum()) - np.repeat(starts_of(n)[:-1], n)
+            rows, begin = np.repeat(rows, n), np.repeat(begin, n) + step
+            rows["start"] += step.astype(np.int32)
+            rows["windows"] = 1
+            values = mix(np.arange(1, 257, dtype=np.uint64))
+            route = np.zeros(len(rows), np.uint64)
+            for k in range(length):
+                route = route * BASE + values[data[begin + k]]
+            route = mix(route)
+        route, size, plain = (route % np.uint64(routes)).astype(np.int64), rows["windows"].astype(np.int64) + length - 1, _plain(rows)
+        order = np.argsort(route, kind="stable")
+        for part in np.split(order, np.flatnonzero(np.diff(route[order])) + 1):
+            found[int(route[part[0]])].append((plain[part], gather_runs(data, begin[part], size[part])))
 
     def expand(group: pa.Table) -> pa.Table:
         parts = [d.as_py() for d in group["data"]]
