@@ -1,45 +1 @@
 """Column expressions used across the warehouse."""
-
-from snapcast.functions.json import (
-    bool_field,
-    count_field,
-    element_text,
-    extract_fields,
-    json_array,
-    json_type,
-    number_field_ok,
-    text_field,
-    timestamp_field,
-    timestamp_text_ok,
-)
-from snapcast.functions.keys import (
-    capture_stamp,
-    collector_of,
-    fill_url_template,
-    key_text,
-    snapshot_time,
-    stamp_time,
-    surrogate_key,
-    utc_date,
-)
-
-__all__ = [
-    "bool_field",
-    "capture_stamp",
-    "collector_of",
-    "count_field",
-    "element_text",
-    "extract_fields",
-    "fill_url_template",
-    "json_array",
-    "json_type",
-    "key_text",
-    "number_field_ok",
-    "snapshot_time",
-    "stamp_time",
-    "surrogate_key",
-    "text_field",
-    "timestamp_field",
-    "timestamp_text_ok",
-    "utc_date",
-]

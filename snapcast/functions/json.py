@@ -16,6 +16,13 @@ from pyspark.sql import functions as F
 # fraction and exponent. Anything else ("n/a", "", " 12") is not a number.
 NUMBER_TEXT = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 
+# Key that closes a parsed file; see ``json_array``.
+END_MARK = "end of landed file"
+
+# An ISO-8601 date-time, extended or basic; fraction and offset may be missing.
+DATE_TIME_TEXT = (r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}([.,]\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?$"
+                  r"|^\d{8}T\d{4}(\d{2}([.,]\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?$")
+
 # schema_of_variant names of JSON number values.
 NUMBER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
@@ -28,9 +35,13 @@ def json_array(text: Column | str) -> Column:
     """JSON text parsed to ``array<variant>``; NULL when it is not a JSON array.
 
     An empty array stays an empty array, so it yields no records but is a valid
-    file.
+    file. The parser stops after the first value, so the text is wrapped with a
+    closing mark: text after the array keeps the mark from being read.
     """
-    return F.try_variant_get(F.try_parse_json(text), "$", "array<variant>")
+    text = F.col(text) if isinstance(text, str) else text
+    whole = F.try_parse_json(F.concat(F.lit('{"file":'), text, F.lit(f',"{END_MARK}":true}}')))
+    return F.when(F.try_variant_get(whole, _path(END_MARK), "boolean"),
+                  F.try_variant_get(whole, "$.file", "array<variant>"))
 
 
 def json_type(record: Column | str, key: str) -> Column:
@@ -51,7 +62,7 @@ def count_field(record: Column | str, key: str) -> Column:
     from zero. Text that is not a number, booleans, objects and values out of the
     ``bigint`` range give NULL."""
     txt = F.try_variant_get(record, _path(key), "string")
-    num = F.try_variant_get(record, _path(key), "decimal(38,6)")
+    num = F.try_variant_get(record, _path(key), "decimal(38,18)")
     return F.when(txt.rlike(NUMBER_TEXT), F.round(num, 0).try_cast("bigint"))
 
 
@@ -59,9 +70,17 @@ def timestamp_field(record: Column | str, key: str) -> Column:
     """ISO-8601 text read as a UTC wall time (``timestamp_ntz``).
 
     An offset such as ``+02:00`` is applied, ``Z`` means UTC, and unreadable text
-    gives NULL. Relies on the session time zone being UTC (see ``session.configure``).
+    gives NULL, as do a date or a time alone and values that aren't JSON strings.
+    Relies on the session time zone being UTC (see ``session.configure``).
     """
-    return F.try_to_timestamp(text_field(record, key)).cast("timestamp_ntz")
+    text = F.when(json_type(record, key) == F.lit("STRING"), text_field(record, key))
+    return date_time(text).cast("timestamp_ntz")
+
+
+def date_time(text: Column) -> Column:
+    """A full ISO-8601 date-time as a timestamp; NULL for anything else."""
+    basic = F.regexp_replace(text, r"^(\d{4})(\d{2})(\d{2})T(\d{2})(\d{2})(\d{2})?", "$1-$2-$3T$4:$5:$6")
+    return F.when(text.rlike(DATE_TIME_TEXT), F.try_to_timestamp(F.regexp_replace(basic, r"([T ]\d{2}:\d{2}):?(?=[Z+-]|$)", "$1:00")))
 
 
 def bool_field(record: Column | str, key: str) -> Column:
@@ -86,15 +105,10 @@ def timestamp_text_ok(record: Column | str, key: str) -> Column:
     """True when a present, non-null value is a string holding an ISO-8601 date-time;
     NULL when the key is missing or JSON null."""
     kind = json_type(record, key)
-    parsed = F.try_to_timestamp(text_field(record, key))
+    parsed = date_time(text_field(record, key))
     return F.when(kind.isNotNull(), (kind == F.lit("STRING")) & parsed.isNotNull())
 
 
-def element_text(record: Column | str) -> Column:
-    """A variant value written back as compact JSON text."""
-    return F.to_json(record)
-
-
 # Readers by kind, for ``extract_fields`` specs.
 READERS = {
     "text": text_field,

@@ -21,9 +21,3 @@ def flatten_array(df: DataFrame, text_col: str, keep: list[str], position: str =
     as several files.
     """
     return df.select(*keep, F.posexplode(json_array(F.col(text_col))).alias(position, element))
-
-
-def with_array_size(df: DataFrame, text_col: str, name: str = "records") -> DataFrame:
-    """Add the element count of the JSON array in ``text_col``; NULL when the text
-    is not a JSON array (an empty array counts 0)."""
-    return df.withColumn(name, F.size(json_array(F.col(text_col))).cast("bigint"))

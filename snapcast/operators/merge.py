@@ -22,8 +22,11 @@ def read_table(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None when it does not exist yet."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        # The second: a partitioned write of no rows leaves a folder without data files.
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -83,7 +86,8 @@ def merge_by_key(spark: SparkSession, path: str, source: DataFrame, key: list[st
     parts = touched_values(source, partition_col)
     if not parts:
         return
-    old = existing.where(F.col(partition_col).isin(parts)).select(*source.columns)
+    old = existing.where(F.col(partition_col).isin(
+        [ts_literal(p) if isinstance(p, dt.datetime) else p for p in parts])).select(*source.columns)
     if order is None:
         merged = old.join(source.select(*key), key, "left_anti").unionByName(source)
     else:

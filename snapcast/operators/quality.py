@@ -76,7 +76,3 @@ def finish_report(parts: list[DataFrame]) -> DataFrame:
     """Union check rows and add ``passed``."""
     out = reduce(lambda a, b: a.unionByName(b), parts)
     return out.withColumn("passed", F.col("violations") == 0)
-
-
-def empty_report(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], REPORT_SCHEMA)

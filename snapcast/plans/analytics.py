@@ -255,14 +255,15 @@ def stream_gaps(raw_streams: DataFrame) -> DataFrame:
     numbered day by day (``operators.scans.sequence_numbers``, so a busy collector
     never sits in one task); a broadcast's
     consecutive appearances then differ by more than one number exactly when
-    captures in between missed it. Only snapshots with staged records count.
+    captures in between missed it. Only snapshots with staged records count. They are
+    told apart and ordered by capture stamp, so reloaded and late files leave no gaps.
     """
-    from snapcast.functions.keys import collector_of
+    from snapcast.functions.keys import capture_stamp, collector_of, stamp_time
     from snapcast.plans.staging import stream_records
 
     rec = stream_records(raw_streams).select(
-        "stream_id", "snapshot_timestamp", collector_of("source_file").alias("collector"),
-        "source_file", "position",
+        "stream_id", stamp_time(capture_stamp("source_file")).alias("snapshot_timestamp"),
+        collector_of("source_file").alias("collector"),
     )
     snaps = sequence_numbers(
         rec.select("collector", "snapshot_timestamp").distinct(), ["collector"],
@@ -415,7 +416,8 @@ WHERE snapshot_timestamp > (SELECT max(snapshot_timestamp) - INTERVAL 6 HOUR FRO
 
 STREAM_GAPS_SQL = f"""
 WITH rec AS (
-  SELECT stream_id, snapshot_timestamp, split_part(source_file, '/', 1) AS collector
+  SELECT stream_id, split_part(source_file, '/', 1) AS collector,
+         strptime(regexp_extract(source_file, '_([0-9]{{8}}_[0-9]{{6}})\\.json$', 1), '%Y%m%d_%H%M%S') AS snapshot_timestamp
   FROM ({STREAM_RECORDS_SQL})
 ),
 snaps AS (

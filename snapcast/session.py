@@ -23,6 +23,8 @@ def configure(spark: SparkSession) -> SparkSession:
     """Pin the settings every job relies on and return the session: UTC session
     time, and a checkpoint folder for ``DataFrame.checkpoint``."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    # A record that repeats a key is read with its last value, instead of losing its whole file.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/rdd-checkpoints")
     return spark

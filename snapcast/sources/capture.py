@@ -177,7 +177,8 @@ def table_lookup(batches: DataFrame, users: DataFrame, games: DataFrame) -> Data
 
 
 def _json_array_text(items: Column) -> Column:
-    return F.concat(F.lit("["), F.array_join(items, ","), F.lit("]"))
+    """Record texts as one array; a null record is written as ``null``."""
+    return F.concat(F.lit("["), F.array_join(items, ",", "null"), F.lit("]"))
 
 
 def streams_files(records: DataFrame) -> DataFrame:
@@ -217,7 +218,7 @@ def write_snapshot_files(files: DataFrame, landing_root: str) -> None:
     written again replaces its files (dynamic partition overwrite)."""
     out = files.select(
         F.split_part("capture_id", F.lit("-"), F.lit(1)).alias("collector"), "entity",
-        F.substring_index("capture_id", "-", -1).alias("stamp"),
+        F.regexp_replace("capture_id", "^[^-]*-", "").alias("stamp"),
         F.col("text").alias("value"),
     )
     # One file per capture and entity: the partition columns are the file's identity.

@@ -25,21 +25,29 @@ def landed_stream(spark: SparkSession, paths: dict[str, tuple[str, str]],
     """One streaming DataFrame over the landed rows of the feeds in ``paths``
     (feed -> (folder, file name glob) of Parquet landed rows), with ``table_name`` and
     the row identity (``_file``, ``_row``) that tells copies of a load apart.
-    New files matching the glob in the folder are picked up as they appear. The
-    glob applies to file names, so land each batch as a file (written elsewhere,
-    then moved in), not as a folder of part files."""
+    The glob may match single files and folders of part files alike; new ones are
+    picked up as they appear. A glob that matches nothing yet raises an error."""
     parts = []
     for feed, (folder, pattern) in paths.items():
-        reader = spark.readStream.schema(raw_tables.LANDED_SCHEMA).option("pathGlobFilter", pattern)
+        _require_match(spark, f"{folder}/{pattern}")
+        reader = spark.readStream.schema(raw_tables.LANDED_SCHEMA)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        parts.append(reader.parquet(folder).select(
+        parts.append(reader.parquet(f"{folder}/{pattern}").select(
             F.lit(feed).alias("table_name"), "source_file", "loaded_at", "size_bytes", "raw_json",
             F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"),
         ))
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
+def _require_match(spark: SparkSession, pattern: str) -> None:
+    """Fail when ``pattern`` matches no file or folder, on whatever file system it names."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark._jsc.sc().hadoopConfiguration()).globStatus(path)
+    if not found:
+        raise FileNotFoundError(f"no landed table matches {pattern}")
+
+
 def landed_table_paths(tables_dir: str) -> dict[str, tuple[str, str]]:
     """Feed -> (folder, file glob) of the landed tables in a folder of tables."""
     return {feed: (tables_dir, f"{table}*.parquet") for feed, table in FEEDS.items()}

@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapcast.operators.dedup import keep_first
@@ -44,6 +44,12 @@ def _hour(ts: str):
     return F.date_trunc("hour", ts).cast("timestamp_ntz")
 
 
+def _in_hours(hours: list) -> Column:
+    """Whether a row's hour is among ``hours``. Plain datetimes would be read in the
+    driver's own time zone, so they are written as zone-less literals."""
+    return F.col(HOUR).isin([ts_literal(h) for h in hours])
+
+
 def merge_stage(spark: SparkSession, path: str, raw_batch: DataFrame) -> list:
     """Merge a batch of landed stream rows into the stored staging table; returns
     the snapshot hours touched."""
@@ -54,7 +60,7 @@ def merge_stage(spark: SparkSession, path: str, raw_batch: DataFrame) -> list:
     existing = read_table(spark, path)
     both = rec
     if existing is not None:
-        both = existing.where(F.col(HOUR).isin(hours)).select(*STAGE_COLUMNS).unionByName(rec)
+        both = existing.where(_in_hours(hours)).select(*STAGE_COLUMNS).unionByName(rec)
     merged = keep_first(both, ["stream_id", "snapshot_timestamp"],
                         [F.col("source_file").asc(), F.col("position").asc()])
     overwrite_partitions(merged, path, [HOUR])
@@ -66,7 +72,7 @@ def refresh(spark: SparkSession, stage_path: str, out_path: str, hours: list, fn
     those hours of ``out_path``. ``fn`` maps staged rows to rows with ``HOUR``."""
     if not hours:
         return
-    part = spark.read.parquet(stage_path).where(F.col(HOUR).isin(hours))
+    part = spark.read.parquet(stage_path).where(_in_hours(hours))
     overwrite_partitions(fn(part), out_path, [HOUR])
 
 
