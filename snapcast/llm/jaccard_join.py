@@ -98,7 +98,7 @@ def possible_links(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 # A hash shared within the batch is sent once, so even a common one stays short.
                 hashes, ids, pairs = _rows(ids, np.concatenate(hashes))
                 to = (hashes % np.uint64(buckets)).astype(np.int64)
-                order = np.argsort(to, kind="stable")
+                order = np.lexsort((ids, to))  # equal ids side by side take little room
                 at = np.flatnonzero(np.diff(to[order], prepend=-1))
                 rows = [(int(to[k[0]]), hashes[k].tobytes(), ids[k].tobytes(), b"") for k in np.split(order, at[1:]) if len(k)]
                 if len(pairs):
@@ -123,9 +123,8 @@ def _sets(column: pa.ChunkedArray | pa.Array) -> list[np.ndarray]:
 
 
 def _verified(members: DataFrame, percent: int) -> DataFrame:
-    """(a, b) links among ``members`` (doc_id, shingles, component)."""
-    sizes = members.groupBy("component").agg(F.count("*").alias("n"), F.min("doc_id").alias("pivot"))
-    large = sizes.where(F.col("n") > BLOCK)
+    """(a, b) links among ``members`` (doc_id, shingles, component, n), ``n`` being the component's size."""
+    large = members.where(F.col("n") > BLOCK)
 
     def compare(group: pa.Table) -> pa.Table:
         ids, side = group["doc_id"].to_numpy(), group["side"].to_numpy()
@@ -144,17 +143,16 @@ def _verified(members: DataFrame, percent: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["pivot"], batch["component"], pa.array(linked, pa.bool_())],
                                              ["doc_id", "pivot", "component", "linked"])
 
-    small = members.join(sizes.where(F.col("n") <= BLOCK), "component").select(
+    small = members.where(F.col("n") <= BLOCK).select(
         "component", F.lit(0).alias("i"), F.lit(0).alias("j"), F.lit(2).alias("side"), "doc_id", "shingles")
-    pivots = members.join(large.select(F.col("pivot").alias("doc_id"), "n"), "doc_id").select(
+    pivots = large.where("doc_id = component").select(
         "component", F.col("doc_id").alias("pivot"), F.col("shingles").alias("pivot_shingles"))
-    tried = members.join(pivots, "component").mapInArrow(
+    tried = large.join(pivots, "component").mapInArrow(
         against_pivot, "doc_id long, pivot long, component long, linked boolean").checkpoint()
     # Whoever isn't linked to the pivot meets everyone: blocks of the ones by blocks of the others.
     rest = tried.where("not linked")
-    grid = rest.groupBy("component").agg(F.count("*").alias("r")).join(large, "component").select(
-        "component", F.ceil(F.col("r") / BLOCK).cast("int").alias("rows"), F.ceil(F.col("n") / BLOCK).cast("int").alias("columns"))
-    gridded = members.join(grid, "component")
+    grid = rest.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("rows"))
+    gridded = large.join(grid, "component").withColumn("columns", F.ceil(F.col("n") / BLOCK).cast("int"))
     own = F.xxhash64("doc_id")
     right = gridded.select("component", F.explode(F.sequence(F.lit(0), F.col("rows") - 1)).alias("i"),
                            F.pmod(own, "columns").cast("int").alias("j"), F.lit(1).alias("side"), "doc_id", "shingles")
@@ -179,16 +177,17 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         return links.join(moved.withColumnRenamed("doc_id", end), end, "left").withColumn(end, F.coalesce("first", end)).drop("first")
 
     groups = connected_components(to_first(to_first(possible_links(docs, words, percent).distinct(), "a"), "b").select("a", "b"))
+    groups = groups.join(groups.groupBy("component").agg(F.count("*").alias("n")), "component")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in by_bytes(batch, "text"):
                 found = [s.tobytes() for s in shingle_sets(part["text"], words)]
-                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(found, pa.binary()), part["component"]],
-                                                 ["doc_id", "shingles", "component"])
+                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(found, pa.binary()), part["component"], part["n"]],
+                                                 ["doc_id", "shingles", "component", "n"])
 
-    members = docs.join(groups.withColumnRenamed("id", "doc_id"), "doc_id").select("doc_id", "text", "component").mapInArrow(
-        sets, "doc_id long, shingles binary, component long").checkpoint()
+    members = docs.join(groups.withColumnRenamed("id", "doc_id"), "doc_id").select("doc_id", "text", "component", "n").mapInArrow(
+        sets, "doc_id long, shingles binary, component long, n long").checkpoint()
     linked = connected_components(_verified(members, percent))
     return profile.join(copies.distinct(), "doc_id", "left").join(
         linked.withColumnRenamed("id", "first"), "first", "left").select(
