@@ -90,7 +90,7 @@ def mix_sources(docs: DataFrame, entropy: float | None = None, max_repeats: floa
     bins = bins.withColumn("before", F.coalesce(F.sum("in_bin").over(before), F.lit(0))).drop("in_bin")
     upto = Window.partitionBy("_source", "bin").orderBy("at", "block").rowsBetween(Window.unboundedPreceding, 0)
     limits = sizes.join(bins, ["_source", "bin"]).withColumn("sum", F.col("before") + F.sum("n").over(upto)).where(
-        F.col("sum") <= (F.col("repeats") - whole) * F.col("tokens") + 0.5).groupBy("_source").agg(F.max("at").alias("until"))
+        (F.col("repeats") > whole) & (F.col("sum") <= (F.col("repeats") - whole) * F.col("tokens") + 0.5)).groupBy("_source").agg(F.max("at").alias("until"))
     rates = rates.join(limits, "_source", "left").fillna({"until": -1.0}).checkpoint()
 
     used = with_rates(docs, rates).withColumn("block", block).withColumn(
