@@ -1,7 +1,7 @@
 """Groups of documents whose word shingles largely agree, without losing a link.
 
-1. Each document's shingles are dealt into more parts than linked documents can have
-   differences, so two linked documents agree on at least one whole part. Hashes of
+1. Each document's shingles are dealt into so many parts that the differences of two linked
+   documents can't touch them all, so they agree on at least one whole part. Hashes of
    whole parts bring possible partners together; few others share one.
 2. Within each group of possible partners, signature trees (bitmaps OR-combined upward,
    with size ranges) are walked against each other; node pairs whose largest possible
@@ -19,6 +19,7 @@ that aren't linked to it are then compared with all, block by block.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,24 @@ BUCKET_BYTES = 16_000_000
 BANDS = np.unique(np.rint(1.5 ** np.arange(0, 100)).astype(np.int64))
 
 
+@lru_cache(maxsize=None)
+def parts_for(largest: int, percent: int) -> tuple[int, int]:
+    """(parts, spare) for sets of up to ``largest`` members: with one part more than linked
+    sets can have differences, they must agree on one, and ``spare`` parts make up for empty ones.
+
+    Differences fall into parts at random and often share one. So large sets do with fewer
+    and larger parts, as long as the chance that differences touch every part stays below 1e-12,
+    no more than that of colliding hashes. Larger parts are rarely equal by accident.
+    """
+    differences = 2 * largest * (100 - percent) // (100 + percent)
+    if not differences:
+        return 1, 0
+    spare = 3 + differences // 16
+    n = np.arange(2, differences + 1 + spare)
+    enough = n[n * np.log1p(-((1 - 1 / n) ** differences)) <= np.log(1e-12)]
+    return (int(enough[0]), int(enough[0])) if len(enough) else (differences + 1 + spare, spare)
+
+
 def part_hashes(s: np.ndarray, percent: int) -> np.ndarray:
     """Hashes of whole parts of a sorted set, for each size band that a linked partner,
     or the set itself if larger, may lie in."""
@@ -46,9 +65,7 @@ def part_hashes(s: np.ndarray, percent: int) -> np.ndarray:
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(s + np.uint64(1)), dtype=np.uint64)])
     out = []
     for band in range(own, last + 1):
-        differences = 2 * (int(BANDS[band + 1]) - 1) * (100 - percent) // (100 + percent)
-        spare = 3 + differences // 16 if differences else 0
-        parts = differences + 1 + spare
+        parts, spare = parts_for(int(BANDS[band + 1]) - 1, percent)
         step = (2**64 - 1) // parts
         cuts = np.searchsorted(s, np.arange(1, parts, dtype=np.uint64) * np.uint64(step))
         cuts = np.concatenate([[0], cuts, [len(s)]])
