@@ -8,8 +8,9 @@
    overlap is too small are dropped, and the remaining pairs are compared exactly.
 3. Links are joined into components.
 
-A group too large for one tree is first compared with one of its members; only those
-that aren't linked to it are then compared with all, block by block.
+A group too large for one tree is split by set size, since linked sets differ little in
+size. If a part is still too large, all are first compared with one of its members; only
+those that aren't linked to it are then compared with all, block by block.
 
 - Null or empty texts, and texts of white space only, have no shingles and no links.
 - Repeated rows with one ``doc_id`` count as one document if their texts are equal.
@@ -18,6 +19,7 @@ that aren't linked to it are then compared with all, block by block.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -32,7 +34,7 @@ from snapcast.llm.components import connected_components
 from snapcast.llm.shingles import mix, shingle_sets
 
 #: Documents compared within one task at most on either side.
-BLOCK = 512
+BLOCK = 4_096
 #: Text behind the part hashes that meet in one task.
 BUCKET_BYTES = 16_000_000
 #: Sizes at which the number of parts changes.
@@ -140,7 +142,8 @@ def _sets(column: pa.ChunkedArray | pa.Array) -> list[np.ndarray]:
 
 
 def _verified(members: DataFrame, percent: int) -> DataFrame:
-    """(a, b) links among ``members`` (doc_id, shingles, component, n), ``n`` being the component's size."""
+    """(a, b) links among ``members`` (doc_id, shingles, component, n, pivot): ``n`` is
+    the component's size and ``pivot`` its smallest id."""
     large = members.where(F.col("n") > BLOCK)
 
     def compare(group: pa.Table) -> pa.Table:
@@ -162,8 +165,7 @@ def _verified(members: DataFrame, percent: int) -> DataFrame:
 
     small = members.where(F.col("n") <= BLOCK).select(
         "component", F.lit(0).alias("i"), F.lit(0).alias("j"), F.lit(2).alias("side"), "doc_id", "shingles")
-    pivots = large.where("doc_id = component").select(
-        "component", F.col("doc_id").alias("pivot"), F.col("shingles").alias("pivot_shingles"))
+    pivots = large.where("doc_id = pivot").select("component", F.col("shingles").alias("pivot_shingles"))
     tried = large.join(pivots, "component").mapInArrow(
         against_pivot, "doc_id long, pivot long, component long, linked boolean").checkpoint()
     # Whoever isn't linked to the pivot meets everyone: blocks of the ones by blocks of the others.
@@ -180,6 +182,19 @@ def _verified(members: DataFrame, percent: int) -> DataFrame:
         tried.where("linked").select("doc_id", "pivot"))
 
 
+def _split_by_size(groups: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+    """(id, component, n, pivot): groups above BLOCK become one for each range of set sizes.
+
+    Linked sets lie in one range or in neighbouring ones, so each joins its own and the next.
+    """
+    groups = groups.join(groups.groupBy("component").agg(F.count("*").alias("n")), "component")
+    band = F.floor(F.log("n_shingles") / math.log(101 / percent))
+    split = groups.where(F.col("n") > BLOCK).join(sizes, "id").select("id", "component", F.explode(F.array(band, band + 1)).alias("band"))
+    parts = groups.where(F.col("n") <= BLOCK).select("id", "component").union(
+        split.select("id", F.xxhash64("component", "band")))
+    return parts.join(parts.groupBy("component").agg(F.count("*").alias("n"), F.min("id").alias("pivot")), "component")
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id): documents are linked when the intersection of
     their shingle sets is at least ``percent`` percent of the union; ``component_id`` is the
@@ -194,17 +209,17 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         return links.join(moved.withColumnRenamed("doc_id", end), end, "left").withColumn(end, F.coalesce("first", end)).drop("first")
 
     groups = connected_components(to_first(to_first(possible_links(docs, words, percent).distinct(), "a"), "b").select("a", "b"))
-    groups = groups.join(groups.groupBy("component").agg(F.count("*").alias("n")), "component")
+    groups = _split_by_size(groups, profile.select(F.col("doc_id").alias("id"), "n_shingles").distinct(), percent)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in by_bytes(batch, "text"):
                 found = [s.tobytes() for s in shingle_sets(part["text"], words)]
-                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(found, pa.binary()), part["component"], part["n"]],
-                                                 ["doc_id", "shingles", "component", "n"])
+                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(found, pa.binary()), part["component"], part["n"], part["pivot"]],
+                                                 ["doc_id", "shingles", "component", "n", "pivot"])
 
-    members = docs.join(groups.withColumnRenamed("id", "doc_id"), "doc_id").select("doc_id", "text", "component", "n").mapInArrow(
-        sets, "doc_id long, shingles binary, component long, n long").checkpoint()
+    members = docs.join(groups.withColumnRenamed("id", "doc_id"), "doc_id").select("doc_id", "text", "component", "n", "pivot").mapInArrow(
+        sets, "doc_id long, shingles binary, component long, n long, pivot long").checkpoint()
     linked = connected_components(_verified(members, percent))
     return profile.join(copies.distinct(), "doc_id", "left").join(
         linked.withColumnRenamed("id", "first"), "first", "left").select(
