@@ -10,8 +10,8 @@ from snapcast.llm.tokens import tokenizer_spec
 from snapcast.session import configure
 
 BASE_KINDS = ("assign", "access", "hex")
-#: Rows whose labels are kept for testing.
-HELD_OUT = F.expr("crc32(cast(doc_id as string)) % 5 = 0")
+#: Rows whose labels are kept for testing, as an SQL condition.
+HELD_OUT = "crc32(cast(doc_id as string)) % 5 = 0"
 ACCEPTED_SCORE = 0.3
 
 
@@ -46,14 +46,14 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def training_labels(spark: SparkSession, folder: str) -> DataFrame:
     """(doc_id, label) of documents whose labels may be learnt: four fifths, by a checksum of the id."""
-    return table(spark, folder, "labels").where(~HELD_OUT).select("doc_id", F.col("quality").alias("label"))
+    return table(spark, folder, "labels").where(f"not ({HELD_OUT})").select("doc_id", F.col("quality").alias("label"))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document, and whether its label was held out from learning."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
     scored = quality.score(docs, quality.fit(docs, training_labels(spark, folder)))
-    return scored.select("doc_id", HELD_OUT.alias("held_out"), "score",
+    return scored.select("doc_id", F.expr(HELD_OUT).alias("held_out"), "score",
                          (F.col("score") >= ACCEPTED_SCORE).cast("int").alias("predicted"))
 
 
