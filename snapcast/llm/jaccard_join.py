@@ -25,7 +25,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapcast.llm import signature_tree
@@ -33,8 +33,10 @@ from snapcast.llm.arrays import by_bytes
 from snapcast.llm.components import connected_components
 from snapcast.llm.shingles import mix, shingle_sets
 
-#: Documents compared within one task at most on either side.
+#: Weight of the documents compared within one task at most on either side. A document
+#: weighs one, and one more for every so many shingles, so long texts don't fill a task.
 BLOCK = 4_096
+SHINGLES_PER_WEIGHT = 1_024
 #: Text behind the part hashes that meet in one task.
 BUCKET_BYTES = 16_000_000
 #: Sizes at which the number of parts changes.
@@ -138,12 +140,23 @@ def possible_links(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
 
 def _sets(column: pa.ChunkedArray | pa.Array) -> list[np.ndarray]:
-    return [np.frombuffer(x, np.uint64) for x in column.to_pylist()]
+    """The sets as views of the column's own memory."""
+    out = []
+    for part in column.chunks if isinstance(column, pa.ChunkedArray) else [column]:
+        offsets, data = part.buffers()[1:]
+        cuts = np.frombuffer(offsets, np.int32)[part.offset : part.offset + len(part) + 1] if len(part) else []
+        values = np.frombuffer(data or b"", np.uint8)
+        out += [values[a:b].view(np.uint64) for a, b in zip(cuts[:-1], cuts[1:])]
+    return out
+
+
+def _weight() -> Column:
+    return 1 + F.floor(F.col("n_shingles") / SHINGLES_PER_WEIGHT)
 
 
 def _verified(members: DataFrame, percent: int) -> DataFrame:
     """(a, b) links among ``members`` (doc_id, shingles, component, n, pivot): ``n`` is
-    the component's size and ``pivot`` its smallest id."""
+    the component's weight and ``pivot`` its smallest id."""
     large = members.where(F.col("n") > BLOCK)
 
     def compare(group: pa.Table) -> pa.Table:
@@ -156,21 +169,22 @@ def _verified(members: DataFrame, percent: int) -> DataFrame:
 
     def against_pivot(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            linked = []
+            linked, sizes = [], []
             for s, p in zip(_sets(batch["shingles"]), _sets(batch["pivot_shingles"])):
                 common = len(np.intersect1d(s, p, assume_unique=True))
                 linked.append(100 * common >= percent * (len(s) + len(p) - common))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["pivot"], batch["component"], pa.array(linked, pa.bool_())],
-                                             ["doc_id", "pivot", "component", "linked"])
+                sizes.append(len(s))
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["pivot"], batch["component"], pa.array(linked, pa.bool_()),
+                                              pa.array(sizes, pa.int64())], ["doc_id", "pivot", "component", "linked", "n_shingles"])
 
     small = members.where(F.col("n") <= BLOCK).select(
         "component", F.lit(0).alias("i"), F.lit(0).alias("j"), F.lit(2).alias("side"), "doc_id", "shingles")
     pivots = large.where("doc_id = pivot").select("component", F.col("shingles").alias("pivot_shingles"))
     tried = large.join(pivots, "component").mapInArrow(
-        against_pivot, "doc_id long, pivot long, component long, linked boolean").checkpoint()
+        against_pivot, "doc_id long, pivot long, component long, linked boolean, n_shingles long").checkpoint()
     # Whoever isn't linked to the pivot meets everyone: blocks of the ones by blocks of the others.
     rest = tried.where("not linked")
-    grid = rest.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("rows"))
+    grid = rest.groupBy("component").agg(F.ceil(F.sum(_weight()) / BLOCK).cast("int").alias("rows"))
     gridded = large.join(grid, "component").withColumn("columns", F.ceil(F.col("n") / BLOCK).cast("int"))
     own = F.xxhash64("doc_id")
     right = gridded.select("component", F.explode(F.sequence(F.lit(0), F.col("rows") - 1)).alias("i"),
@@ -187,12 +201,13 @@ def _split_by_size(groups: DataFrame, sizes: DataFrame, percent: int) -> DataFra
 
     Linked sets lie in one range or in neighbouring ones, so each joins its own and the next.
     """
-    groups = groups.join(groups.groupBy("component").agg(F.count("*").alias("n")), "component")
+    groups = groups.join(sizes, "id")
+    groups = groups.join(groups.groupBy("component").agg(F.sum(_weight()).alias("n")), "component")
     band = F.floor(F.log("n_shingles") / math.log(101 / percent))
-    split = groups.where(F.col("n") > BLOCK).join(sizes, "id").select("id", "component", F.explode(F.array(band, band + 1)).alias("band"))
-    parts = groups.where(F.col("n") <= BLOCK).select("id", "component").union(
-        split.select("id", F.xxhash64("component", "band")))
-    return parts.join(parts.groupBy("component").agg(F.count("*").alias("n"), F.min("id").alias("pivot")), "component")
+    split = groups.where(F.col("n") > BLOCK).select("id", "component", "n_shingles", F.explode(F.array(band, band + 1)).alias("band"))
+    parts = groups.where(F.col("n") <= BLOCK).select("id", "component", "n_shingles").union(
+        split.select("id", F.xxhash64("component", "band"), "n_shingles"))
+    return parts.join(parts.groupBy("component").agg(F.sum(_weight()).alias("n"), F.min("id").alias("pivot")), "component").drop("n_shingles")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:

@@ -8,6 +8,8 @@ import numpy as np
 
 BITS = 4096
 FAN = 16
+#: Node pairs whose children are compared at once.
+STEP = 64
 
 
 def bitmaps(sets: list[np.ndarray]) -> np.ndarray:
@@ -63,38 +65,36 @@ def links(left: list[np.ndarray], right: list[np.ndarray], percent: int, same: n
 
     ``same`` numbers the left sets and then the right ones; equal numbers are one set.
     """
-    parent = {int(x): int(x) for x in same}
-
-    def root(x: int) -> int:
-        while parent[x] != x:
-            parent[x] = x = parent[parent[x]]
-        return x
-
+    group = np.unique(same, return_inverse=True)[1]
     (order_a, a), (order_b, b), found = tree(left), tree(right), []
     stack = [(len(a) - 1, np.zeros(1, np.int64), len(b) - 1, np.zeros(1, np.int64))]
     while stack:
         la, i, lb, j = stack.pop()
-        keep = may_link(a[la], i, b[lb], j, percent)
-        i, j = i[keep], j[keep]
-        if not len(i):
-            continue
         if la == lb == 0:
             for x, y in zip(order_a[i].tolist(), order_b[j].tolist()):
-                u, v = root(int(same[x])), root(int(same[len(left) + y]))
+                u, v = group[x], group[len(left) + y]
                 if u != v:
                     common = len(np.intersect1d(left[x], right[y], assume_unique=True))
                     if 100 * common >= percent * (len(left[x]) + len(right[y]) - common):
-                        parent[u] = v
+                        group[group == u] = v
                         found.append((x, y))
             continue
+        if len(i) > STEP:  # the others wait as they are, so that few node pairs are open at a time
+            stack.append((la, i[STEP:], lb, j[STEP:]))
         down_a, down_b = la >= lb, lb >= la  # the taller tree goes down, or both
-        for k in range(0, len(i), 256):  # a bounded number of node pairs at a time
-            p, q = i[k : k + 256, None, None], j[k : k + 256, None, None]
-            if down_a:
-                p = p * FAN + np.arange(FAN)[None, :, None]
-            if down_b:
-                q = q * FAN + np.arange(FAN)[None, None, :]
-            p, q = (x.ravel() for x in np.broadcast_arrays(p, q))
-            inside = (p < len(a[la - down_a].maps)) & (q < len(b[lb - down_b].maps))
-            stack.append((la - down_a, p[inside], lb - down_b, q[inside]))
+        p, q = i[:STEP, None, None], j[:STEP, None, None]
+        if down_a:
+            p = p * FAN + np.arange(FAN)[None, :, None]
+        if down_b:
+            q = q * FAN + np.arange(FAN)[None, None, :]
+        p, q = (x.ravel() for x in np.broadcast_arrays(p, q))
+        la, lb = la - down_a, lb - down_b
+        inside = (p < len(a[la].maps)) & (q < len(b[lb].maps))
+        p, q = p[inside], q[inside]
+        if la == lb == 0:
+            apart = group[order_a[p]] != group[len(left) + order_b[q]]
+            p, q = p[apart], q[apart]
+        keep = may_link(a[la], p, b[lb], q, percent)
+        if keep.any():
+            stack.append((la, p[keep], lb, q[keep]))
     return found
