@@ -17,36 +17,20 @@ def keep_first(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def drop_copies(df: DataFrame, keys: list[str], max_copied_keys: int = 1_000_000,
-                identity: list[str] | None = None) -> DataFrame:
+def drop_copies(df: DataFrame, keys: list[str], identity: list[str] | None = None) -> DataFrame:
     """Drop rows that repeat an earlier row's ``keys``, when rows sharing keys are
     known to be copies (for example two identical loads of one file).
 
-    Copies are rare, so only they should pay for de-duplication. The keys that
-    occur more than once are found from the key columns alone (a small shuffle)
-    and broadcast once their number is checked; every other row passes through
-    without moving. With ``identity`` (columns that tell identical rows apart, such
-    as a file's path and row index) the copy to keep is chosen in that same small
-    pass and the data is read once; without it the copied rows are de-duplicated
-    in a second branch. When copies are not rare (more than ``max_copied_keys``
-    copied keys) this falls back to a plain ``dropDuplicates``.
+    ``identity`` names columns that tell identical rows apart, such as a file's path
+    and row index. The keys that occur more than once, and the row to keep of each,
+    then come from these columns alone, and a join drops the other copies. Spark
+    chooses that join by the size of the copied keys. Rows without an identity are
+    de-duplicated as they are.
     """
-    from snapcast.operators.joins import row_count_at_most
-
-    counts = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"),
-        *([F.min(F.struct(*identity)).alias("_keep")] if identity else []),
-    )
-    copied = counts.where(F.col("_n") > 1).drop("_n")
-    if row_count_at_most(copied, 0):
-        return df
-    if not row_count_at_most(copied, max_copied_keys):
+    if not identity:
         return df.dropDuplicates(keys)
-    if identity:
-        marked = df.join(F.broadcast(copied), keys, "left")
-        keep = F.col("_keep").isNull() | (F.struct(*identity) == F.col("_keep"))
-        return marked.where(keep).drop("_keep")
-    marked = df.join(F.broadcast(copied.withColumn("_copied", F.lit(True))), keys, "left")
-    single = marked.where(F.col("_copied").isNull()).drop("_copied")
-    repeated = marked.where(F.col("_copied").isNotNull()).drop("_copied").dropDuplicates(keys)
-    return single.unionByName(repeated)
+    copied = df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"), F.min(F.struct(*identity)).alias("_keep")
+    ).where(F.col("_n") > 1).drop("_n")
+    keep = F.col("_keep").isNull() | (F.struct(*identity) == F.col("_keep"))
+    return df.join(copied, keys, "left").where(keep).drop("_keep")

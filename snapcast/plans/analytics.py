@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapcast.functions.keys import utc_date
-from snapcast.operators.joins import sized_broadcast
 from snapcast.operators.scans import sequence_numbers
 from snapcast.plans.staging import STG_GAMES_SQL, STG_STREAMS_SQL, STREAM_RECORDS_SQL
 
@@ -54,7 +53,7 @@ def top_games_per_day(stg: DataFrame, games: DataFrame, k: int = 5) -> DataFrame
     ).agg(F.sum("viewer_count").alias("viewers"))
     w = Window.partitionBy("day").orderBy(F.col("viewers").desc_nulls_last(), F.col("game_id"))
     top = per.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    names = sized_broadcast(games.where(F.col("game_id").isNotNull()).select("game_id", "game_name"))
+    names = games.where(F.col("game_id").isNotNull()).select("game_id", "game_name")
     return top.join(names, "game_id", "left").select("day", "rank", "game_id", "game_name", "viewers")
 
 

@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 from snapcast.functions.json import json_array
 from snapcast.functions.keys import key_text, snapshot_time, surrogate_key, utc_date
 from snapcast.operators.dedup import keep_first
-from snapcast.operators.joins import sized_broadcast
 from snapcast.operators.merge import append, high_water_mark, merge_by_key, read_or_empty, ts_literal
 from snapcast.plans.staging import (
     STG_GAMES_SQL, STG_STREAMS_SQL, STG_USERS_SQL, STREAM_COLUMNS, STREAM_RECORDS_SQL, stream_records,
@@ -227,7 +226,6 @@ def scheduled_replay(raw_streams: DataFrame) -> DataFrame:
     kept = runs.withColumn("_before", before).where(
         F.col("_before").isNull() | (F.col("newest") > F.col("_before"))
     ).select(F.col("newest").alias("snapshot_timestamp"), "run_at")
-    kept = sized_broadcast(kept)
     visible = rec.join(kept, "snapshot_timestamp", "inner").where(
         F.col("loaded_at") <= F.col("run_at")
     )

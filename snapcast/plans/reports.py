@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapcast.operators.joins import sized_broadcast
 from snapcast.plans.marts import DIM_GAMES_SQL, DIM_STREAMERS_SQL, FACT_ALL_SNAPSHOTS_SQL
 
 
@@ -34,12 +33,7 @@ def top_streamers(fact: DataFrame, streamers: DataFrame, k: int = 10) -> DataFra
 
 
 def _games_lookup(games: DataFrame) -> DataFrame:
-    # The game catalogue is bounded (about 1,500 ids); the size check enforces it.
-    return sized_broadcast(
-        games.where(F.col("game_id").isNotNull() & (F.col("game_id") != "")).select(
-            "game_id", "game_name"
-        )
-    )
+    return games.where(F.col("game_id").isNotNull() & (F.col("game_id") != "")).select("game_id", "game_name")
 
 
 def popular_games(fact: DataFrame, games: DataFrame) -> DataFrame:
@@ -86,7 +80,7 @@ def orphan_fact_rows(fact: DataFrame, streamers: DataFrame, games: DataFrame) ->
     def missing(col: str, dim: DataFrame) -> DataFrame:
         ids = fact.select(col).where(F.col(col).isNotNull()).distinct()
         gone = ids.join(dim.select(col).where(F.col(col).isNotNull()), col, "left_anti")
-        return sized_broadcast(gone.withColumn(f"_gone_{col}", F.lit(True)))
+        return gone.withColumn(f"_gone_{col}", F.lit(True))
 
     out = fact.join(missing("user_id", streamers), "user_id", "left").join(
         missing("game_id", games), "game_id", "left"

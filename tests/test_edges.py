@@ -128,7 +128,6 @@ def test_drop_copies_keeps_one_of_each_copy(spark):
     df = spark.createDataFrame([("a", 1, "x"), ("a", 1, "x"), ("b", 1, "y"), ("a", 2, "z")], "f string, t int, v string")
     assert sorted(tuple(r) for r in drop_copies(df, ["f", "t"]).collect()) == [("a", 1, "x"), ("a", 2, "z"), ("b", 1, "y")]
     assert drop_copies(df.where("v != 'x'"), ["f", "t"]).count() == 2
-    assert drop_copies(df, ["f", "t"], max_copied_keys=0).count() == 3
 
 
 def test_results_do_not_depend_on_partitioning(spark, tables_root):
