@@ -37,11 +37,21 @@ class Rule:
         return f"{self.kind}:{hashlib.sha256(text.encode()).hexdigest()[:12]}"
 
 
+KEY_OPENS = r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY(?: BLOCK)?-----"
+KEY_CLOSES = r"-----END [A-Z ]{0,40}PRIVATE KEY(?: BLOCK)?-----"
+#: Anything before the next mark. Possessive loops don't recurse, however long the text is.
+KEY_BODY = r"(?:(?!-----(?:BEGIN|END) )[\s\S])*+"
+#: What stands between the lines of a key, also one that is quoted, escaped or in a comment.
+KEY_GAP = r"""(?:\\+[nr]|[\s"'>#*|,+])++"""
+KEY_LAST = KEY_GAP + r"""(?:[A-Za-z0-9+/]*[0-9+/=][A-Za-z0-9+/=]*+(?![^\s"'\\,])|[A-Za-z]++(?=[\x20\t"',\\]*(?:[\r\n]|\z)))"""
+#: The lines of a key without an end mark: headers, lines of base64, and a shorter last one.
+KEY_LINES = (f"(?:{KEY_GAP}" + r"[A-Z][A-Za-z-]*+:\x20[^\r\n\\]*+)*+" + f"(?:(?:{KEY_GAP}" + r"[A-Za-z0-9+/=]{16,}+)++" + f"(?:{KEY_LAST})?|{KEY_LAST})")
+
 RULES = (
     Rule("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     Rule("access", r"AKIA[A-Z0-9]+", least=20),
     Rule("hex", r"[0-9a-f]{24,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"),
+    Rule("private_key", KEY_OPENS + "(?:" + KEY_BODY + KEY_CLOSES + "|" + KEY_LINES + ")?"),
     Rule("code_host", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"),
     Rule("url_login", r"://[^\s/:@]{1,200}:[^\s/@]{1,200}@"),

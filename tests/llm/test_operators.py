@@ -118,6 +118,27 @@ def test_secrets_are_found_once_and_joined_to_every_path(spark):
     assert clean.first()[0] == "é [secret]' then [secret]"
 
 
+def test_private_keys_are_redacted_whole(spark):
+    r = random.Random(3)  # the keys are random letters, made up for the test
+    lines = ["".join(r.choices("ABCxyz0189+/", k=64)) for _ in range(2_000)] + ["Qx7="]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    headers = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF\n"
+    cases = {
+        "\n".join(["a", begin, *lines, end, "b c"]): "a\n[secret]\nb c",
+        "\n".join(["a", begin, headers, *lines, end, "b c"]): "a\n[secret]\nb c",
+        "\\n".join(['k = "' + begin, *lines, end + '"']): 'k = "[secret]"',
+        "\n".join(["a", begin, *lines, "", "b c"]): "a\n[secret]\n\nb c",
+        "\n".join(["a", begin, headers, *lines[:9], "Qx"]): "a\n[secret]",
+        "\n".join(["# " + x for x in (begin, *lines)]): "# [secret]",
+        "\n".join([begin, *lines[:5], begin, *lines[5:], end, "b"]): "[secret]\n[secret]\nb",
+        f"The line {begin} opens a key.": "The line [secret] opens a key.",
+    }
+    versions = configure(spark).createDataFrame(list(enumerate(cases)), "path long, text string")
+    found = secret_scan.findings(versions, secret_scan.scan_unseen(versions))
+    clean = versions.join(found, "path").select("path", secret_scan.redact(F.col("text"), F.col("findings"))).collect()
+    assert [text for _, text in sorted(clean)] == list(cases.values())
+
+
 def test_neighbours_equal_brute_force(spark):
     r = np.random.default_rng(2)
     v = [r.normal(size=6).tolist() for _ in range(150)]
