@@ -41,8 +41,9 @@ COMMON = 2_000
 #: Differing stretches whose bytes are looked up at once.
 FETCHED_TOGETHER = 20_000
 STRETCH = np.dtype([("doc", "<i8"), ("start", "<i4"), ("windows", "<i4")])
-#: The content hash has 40 bits more than the minimizer's 32; both must agree for equal stretches.
-HASHED = np.dtype([("gram", "<u4"), ("low", "<u4"), ("high", "u1"), *STRETCH.descr])
+#: Stretches around one shared passage have the same minimizer, so only the 64 bits of
+#: ``content`` tell them apart.
+HASHED = np.dtype([("gram", "<u4"), ("content", "<u8"), *STRETCH.descr])
 PACKED = "bucket long, kind int, data binary"
 
 
@@ -129,8 +130,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
             for part in by_bytes(batch, "text"):
                 gram, content, text, start, windows = stretches(*text_bytes(part["text"]), length)
                 rows = np.empty(len(gram), HASHED)
-                rows["gram"], rows["low"], rows["high"] = (x.astype(t) for x, t in (
-                    (gram & np.uint64(2**32 - 1), "u4"), (content & np.uint64(2**32 - 1), "u4"), (content >> np.uint64(56), "u1")))
+                rows["gram"], rows["content"] = (gram & np.uint64(2**32 - 1)).astype("u4"), content
                 rows["doc"], rows["start"], rows["windows"] = part["doc_id"].to_numpy()[text], start, windows
                 # What an earlier document of this batch holds is settled here, so common stretches stay few.
                 known = _later(rows)
@@ -158,7 +158,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
 
     marks = docs.mapInArrow(spread, PACKED).groupBy("bucket").applyInArrow(settle, PACKED).checkpoint()
     asked = marks.where("kind in (2, 3)")
-    # A differing stretch takes about 14 bytes packed, 70 as text, and 900 as text of single windows.
+    # A differing stretch takes about 17 bytes packed, 70 as text, and 900 as text of single windows.
     grown = F.octet_length("data") * F.when(F.col("kind") == 2, 5).otherwise(65)
     routes = (asked.agg(F.sum(grown)).first()[0] or 0) // STRETCH_BYTES + 1
 
@@ -275,13 +275,12 @@ def _plain(rows: np.ndarray) -> np.ndarray:
 
 def _later(rows: np.ndarray) -> np.ndarray:
     """Whether an earlier document has the same stretch."""
-    content = rows["gram"].astype(np.uint64) << np.uint64(32) | rows["low"]
-    order = np.lexsort((rows["doc"], rows["high"], content))
+    order = np.lexsort((rows["doc"], rows["content"], rows["gram"]))
     if not len(order):
         return np.zeros(0, bool)
-    content, high, doc = content[order], rows["high"][order], rows["doc"][order]
+    gram, content, doc = rows["gram"][order], rows["content"][order], rows["doc"][order]
     new = np.ones(len(order), bool)
-    new[1:] = (content[1:] != content[:-1]) | (high[1:] != high[:-1])
+    new[1:] = (gram[1:] != gram[:-1]) | (content[1:] != content[:-1])
     out = np.empty(len(order), bool)
     out[order] = doc != doc[new][np.cumsum(new) - 1]
     return out

@@ -83,6 +83,16 @@ def test_repeats_are_removed_exactly(docs, texts, monkeypatch, common):
     assert {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["kept_sha256"]) for r in got} == want
 
 
+def test_stretches_under_one_minimizer_differ_by_any_bit(docs, monkeypatch):
+    def narrow(*args, full=repeats.stretches):
+        gram, content, *rest = full(*args)
+        return gram, (content & np.uint64(2**24 - 1)) << np.uint64(32), *rest
+
+    exact = sorted(repeats.remove_repeats(docs).select("doc_id", "n_removed", "kept_sha256").collect())
+    monkeypatch.setattr(repeats, "stretches", narrow)
+    assert sorted(repeats.remove_repeats(docs).select("doc_id", "n_removed", "kept_sha256").collect()) == exact
+
+
 def test_packing_keeps_every_token_once(docs, texts):
     spec = tokenizer_spec()
     rows = packing.pack(docs, spec).collect()
