@@ -1,8 +1,9 @@
 """Merkle trees over the sections and paragraphs of texts.
 
 A text splits into sections at blank lines, into paragraphs at line ends, and into
-leaves of up to eight words. Every node is a hash of its children. Equal roots mean
-equal texts; where roots differ, only branches that differ need a look to find the edit.
+leaves of up to eight words. A paragraph has the SHA-256 of its text, every node above that
+of its children, so equal roots mean equal texts; where roots differ, only branches that
+differ need a look to find the edit. Leaves have short codes, which serve the likeness only.
 
 - Null text is an empty text; equal texts always have equal trees.
 - Everything is a column expression: rows, extra columns and repeated rows stay as they are.
@@ -20,17 +21,17 @@ LEAF = r"\s*(?:\S+\s*){1,8}|\s+"
 def merkle_tree(text: Column) -> Column:
     """struct(root, sections: array of (hash, paragraphs: array of (hash, leaves)))."""
 
-    def paragraph(lines: Column) -> Column:
-        leaves = F.transform(F.regexp_extract_all(lines, F.lit(LEAF), F.lit(0)), F.crc32)
-        return F.struct(F.xxhash64(leaves, F.length(lines)).alias("hash"), leaves.alias("leaves"))
+    def paragraph(line: Column) -> Column:
+        leaves = F.transform(F.regexp_extract_all(line, F.lit(LEAF), F.lit(0)), F.crc32)
+        return F.struct(F.sha2(line, 256).alias("hash"), leaves.alias("leaves"))
 
     def section(part: Column) -> Column:
         paragraphs = F.transform(F.split(part, "\n"), paragraph)
-        return F.transform(F.array(paragraphs), lambda p: F.struct(F.xxhash64(p["hash"]).alias("hash"), p.alias("paragraphs")))[0]
+        return F.transform(F.array(paragraphs), lambda p: F.struct(F.sha2(F.array_join(p["hash"], ""), 256).alias("hash"), p.alias("paragraphs")))[0]
 
     sections = F.transform(F.split(F.coalesce(text, F.lit("")), "\n\n"), section)
     return F.transform(F.array(sections), lambda s: F.struct(
-        F.sha2(F.array_join(F.transform(s["hash"], lambda h: F.hex(h)), ""), 256).alias("root"), s.alias("sections")))[0]
+        F.sha2(F.array_join(s["hash"], ""), 256).alias("root"), s.alias("sections")))[0]
 
 
 def leaves_of(tree: Column) -> Column:

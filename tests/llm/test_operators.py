@@ -183,6 +183,20 @@ def test_trees_tell_equal_texts_and_locate_edits(spark):
     assert [tuple(x) for x in rows[0][1]] == [(0, 1)] and rows[1][1] == [] and rows[0][2] == 0.75 and rows[1][2] == 1.0
 
 
+def test_texts_with_equal_leaf_codes_have_different_trees(spark):
+    seen, pair = {}, None
+    for k in range(10_000_000):  # two words of one length and CRC
+        word = hashlib.md5(str(k).encode()).hexdigest()
+        if (code := zlib.crc32(word.encode())) in seen:
+            pair = seen[code], word
+            break
+        seen[code] = word
+    df = configure(spark).createDataFrame([pair], "a string, b string")
+    a, b = (fingerprints.merkle_tree(F.col(c)) for c in "ab")
+    row = df.select(a["root"] == b["root"], F.size(fingerprints.changed_paragraphs(a, b)), F.crc32("a") == F.crc32("b")).first()
+    assert tuple(row) == (False, 1, True)
+
+
 def test_licences_are_own_or_inherited(spark):
     files = [("a/LICENSE", "Released under the MIT License."), ("a/b/x.txt", "text"), ("a/b/y.txt", "top\nLicensed under the Apache License, Version 2.0."),
              ("c/z.txt", None), (None, "no licence to speak of here, only words"), ("a/b/x.txt", "text")]
