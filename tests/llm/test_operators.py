@@ -180,7 +180,19 @@ def test_trees_tell_equal_texts_and_locate_edits(spark):
     rows = df.select(fingerprints.fingerprint(a) == fingerprints.fingerprint(b), fingerprints.changed_paragraphs(a, b),
                      fingerprints.likeness(a["root"], fingerprints.leaves_of(a), b["root"], fingerprints.leaves_of(b))).collect()
     assert [r[0] for r in rows] == [False, True, True, False]
-    assert [tuple(x) for x in rows[0][1]] == [(0, 1)] and rows[1][1] == [] and rows[0][2] == 0.75 and rows[1][2] == 1.0
+    assert [tuple(x) for x in rows[0][1]] == [(0, 1)] and rows[1][1] == [] and rows[0][2] == pytest.approx(10 / 11) and rows[1][2] == 1.0
+
+
+def test_likeness_survives_small_edits(spark):
+    r = random.Random(4)
+    words = [f"w{r.randrange(900)}" for _ in range(600)]
+    few = r.choices(["to", "be", "or", "not"], k=3_000)
+    pairs = [(words, words[:200] + ["new"] + words[200:], 0.9), (words, words[1:], 0.9), (words[:14], words[:7] + words[300:307], 0.5),
+             (few, few[:1_500] + words, 0.5), (["to"] * 900, ["to"] * 450 + words[:450], 0.4)]
+    df = configure(spark).createDataFrame([(k, " ".join(a), " ".join(b)) for k, (a, b, _) in enumerate(pairs)], "k int, a string, b string")
+    a, b = (fingerprints.merkle_tree(F.col(c)) for c in "ab")
+    got = df.select("k", fingerprints.likeness(a["root"], fingerprints.leaves_of(a), b["root"], fingerprints.leaves_of(b)).alias("like")).collect()
+    assert all(pairs[k][2] <= like < 1 for k, like in got), got
 
 
 def test_texts_with_equal_leaf_codes_have_different_trees(spark):
