@@ -218,6 +218,24 @@ def test_licences_are_own_or_inherited(spark):
     assert len(got) == len(files)
 
 
+def test_whole_licences_headers_and_tags_are_told_apart(spark):
+    whole = {licence: text for licence, text in licenses.TEMPLATES if text.count("\n") > 9}
+    gnu = ("This program is free software; you can redistribute it and/or modify\nit under the terms of the GNU {} Public License as published by\n"
+           "the Free Software Foundation; either version {} of the License, or\n(at your option) any later version.")
+    cases = [(f"Copyright (c) 2021 Some Body\n\n{text}", licence) for licence, text in whole.items()] + [
+        ("GNU AFFERO GENERAL PUBLIC LICENSE\n  Version 3, 19 November 2007\n\n" + whole["GPL-3.0"].split("\n", 2)[2], "AGPL-3.0"),
+        ("# " + gnu.format("General", 2).replace("\n", "\n# ") + "\nimport os", "GPL-2.0"),
+        ("/*\n * " + gnu.format("Lesser General", "2.1").replace("\n", "\n * ") + "\n */\nint x;", "LGPL-2.1"),
+        ("// " + whole["BSD-2-Clause"].replace("\n", "\n// ") + "\nint x;", "BSD-2-Clause"),
+        ("GNU Lesser General Public License, version 3", "LGPL-3.0"), ("GNU Affero General Public License, version 3", "AGPL-3.0"),
+        ("Licensed under the GPL version 2.0", "GPL-2.0"), ("// SPDX-License-Identifier: MIT\nint x;", "MIT"),
+        ("/* SPDX-License-Identifier: GPL-2.0-or-later */", "GPL-2.0"), ("# SPDX-License-Identifier: Apache-2.0 OR MIT", "Apache-2.0 OR MIT"),
+        ("The copyright of this poem is a matter of dispute.", None)]
+    files = configure(spark).createDataFrame([(f"d{k}/x", text) for k, (text, _) in enumerate(cases)], "path string, text string")
+    got = {r["path"]: r["licence"] for r in licenses.licence_of_files(files).collect()}
+    assert {k: (got[f"d{k}/x"], want) for k, (_, want) in enumerate(cases) if got[f"d{k}/x"] != want} == {}
+
+
 def test_edited_counts_equal_full_counts(docs, texts):
     spec, r = tokenizer_spec(), random.Random(3)
     n = F.length("text")
