@@ -54,7 +54,7 @@ RULES = (
     Rule("private_key", KEY_OPENS + "(?:" + KEY_BODY + KEY_CLOSES + "|" + KEY_LINES + ")?"),
     Rule("code_host", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"),
-    Rule("url_login", r"://[^\s/:@]{1,200}:[^\s/@]{1,200}@"),
+    Rule("url_login", r"://[^\s/:@]++:[^\s/@]++@"),
 )
 
 

@@ -149,6 +149,13 @@ def test_private_keys_are_redacted_whole(spark):
     assert [text for _, text in sorted(clean)] == list(cases.values())
 
 
+def test_logins_of_any_length_are_found(spark):
+    name, password = "n" * 250, "p.q" * 5_000  # made up for the test
+    versions = configure(spark).createDataFrame([(1, f"see https://{name}:{password}@host/x")], "path long, text string")
+    found = secret_scan.findings(versions, secret_scan.scan_unseen(versions)).select(secret_scan.span_list(F.col("findings")))
+    assert found.first()[0] == f"url_login:9:{9 + 3 + 250 + 1 + 15_000 + 1}"
+
+
 def test_neighbours_equal_brute_force(spark):
     r = np.random.default_rng(2)
     v = [r.normal(size=6).tolist() for _ in range(150)]
