@@ -25,20 +25,24 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group whose five-word shingles agree to four fifths."""
+    """One document of each group whose five-word shingles agree to four fifths. Documents
+    without a doc_id are all kept and not compared."""
     configure(spark)
-    groups = jaccard_join.near_duplicates(docs, words=5, percent=80)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(*COLUMNS)
+    named = docs.where("doc_id is not null")
+    groups = jaccard_join.near_duplicates(named, words=5, percent=80)
+    kept = named.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(*COLUMNS)
+    return kept.union(docs.where("doc_id is null").select(*COLUMNS))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, with a mark in place of each secret."""
+    """All documents, with a mark in place of each secret. Those without a doc_id go by their text."""
     configure(spark)
-    versions = docs.select(F.col("doc_id").alias("path"), "text")
+    docs = docs.withColumn("path", F.coalesce(F.col("doc_id").cast("string"), F.sha2("text", 256)))
+    versions = docs.select("path", "text")
     ledger = secret_scan.scan_unseen(versions).checkpoint()
-    found = secret_scan.findings(versions, ledger).where(F.size("findings") > 0).select(F.col("path").alias("doc_id"), "findings")
+    found = secret_scan.findings(versions, ledger).where(F.size("findings") > 0).select("path", "findings")
     text = F.when(F.col("findings").isNull(), F.col("text")).otherwise(secret_scan.redact(F.col("text"), F.col("findings")))
-    return docs.join(found.dropDuplicates(["doc_id"]), "doc_id", "left").withColumn("text", text).withColumn(
+    return docs.join(found.dropDuplicates(["path"]), "path", "left").withColumn("text", text).withColumn(
         "n_chars", F.length("text").cast("long")).select(*COLUMNS)
 
 

@@ -11,6 +11,7 @@ Texts are compared by their windows of ``length`` bytes without bringing them to
 3. Documents drop every byte that a window repeated from an earlier document covers.
 
 - Null text is an empty text; texts shorter than ``length`` bytes keep everything.
+- Texts without a ``doc_id`` keep everything and don't count as earlier.
 - Repeated rows with one ``doc_id`` and text each give a row; they don't count as earlier.
 - Extra columns are ignored; an empty table gives no rows.
 """
@@ -120,6 +121,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept): each text's bytes without those
     covered by a string of ``length`` bytes that also starts in a document with a smaller id."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    nameless, docs = docs.where("doc_id is null"), docs.where("doc_id is not null")
     buckets = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES + 1
 
     def home(doc: np.ndarray) -> np.ndarray:
@@ -262,8 +264,10 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     texts = docs.mapInArrow(bundle, PACKED)
     edges = texts.groupBy("bucket").cogroup(asked.groupBy("bucket")).applyInArrow(fetch, PACKED)
     gone = marks.where("kind = 1").union(edges.groupBy("bucket").applyInArrow(expand, PACKED))
+    zero, kept = F.lit(0).cast("long"), F.col("text").cast("binary")
     return texts.groupBy("bucket").cogroup(gone.groupBy("bucket")).applyInArrow(
-        finish, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
+        finish, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary").union(
+        nameless.select("doc_id", F.octet_length("text").cast("long"), zero, zero, F.sha2(kept, 256), kept))
 
 
 def _plain(rows: np.ndarray) -> np.ndarray:

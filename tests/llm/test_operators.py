@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from snapcast.llm import fingerprints, jaccard_join, licenses, mixing, neighbours, packing, quality, repeats, secret_scan, token_trees
 from snapcast.llm.tokens import tokenizer_spec
 from snapcast.session import configure
@@ -93,6 +94,19 @@ def test_stretches_under_one_minimizer_differ_by_any_bit(docs, monkeypatch):
     assert sorted(repeats.remove_repeats(docs).select("doc_id", "n_removed", "kept_sha256").collect()) == exact
 
 
+def test_documents_without_id_are_kept_and_redacted(spark):
+    text = " ".join(f"word{k}" for k in range(40))
+    rows = [(1, text), (2, text), (None, text), (None, f"{text} password=abc123"), (None, None)]  # a made-up password
+    docs = configure(spark).createDataFrame([(i, t, "en", "s", 1) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, docs, "").checkpoint()
+    clean = corpus_pipeline.redact_secrets(spark, kept, "").collect()
+    assert sorted((str(r["doc_id"]), str(r["text"])) for r in clean) == [
+        ("1", text), ("None", "None"), ("None", text), ("None", f"{text} [secret]")]
+    got = {(r["doc_id"], r["n_bytes"], r["n_removed"], bytes(r["kept"]).decode()) for r in repeats.remove_repeats(docs).collect()}
+    n = len(text)
+    assert got == {(1, n, 0, text), (2, n, n, ""), (None, n, 0, text), (None, n + 16, 0, f"{text} password=abc123"), (None, 0, 0, "")}
+
+
 def test_packing_keeps_every_token_once(docs, texts):
     spec = tokenizer_spec()
     rows = packing.pack(docs, spec).collect()
