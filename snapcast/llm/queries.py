@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapcast.llm import jaccard_join, mixing, neighbours, packing, quality, repeats, secret_scan
+from snapcast.llm import host_rules, jaccard_join, mixing, neighbours, packing, quality, repeats, secret_scan, whitening
 from snapcast.llm.tokens import tokenizer_spec
 from snapcast.session import configure
 
@@ -77,3 +77,23 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Where and how often each document stands in a mix of all sources, none repeated over twice."""
     docs = with_words(table(spark, folder, "documents")).select("doc_id", "source", "n_tokens")
     return mixing.mix_sources(docs, max_repeats=2.0)
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 32 strongest whitened components of every vector, in steps of 1/64.
+
+    Vectors that are null or hold null, infinite or undefined entries are left out. Steps are
+    shifted by a million, so they are positive.
+    """
+    c = F.col("embedding")
+    finite = c.isNotNull() & F.forall(c, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
+    steps = F.transform(c, lambda v: F.floor(v.cast("double") * 64) + 1_000_000)
+    vectors = table(spark, folder, "embeddings").where(finite).select("vec_id", steps.alias("steps"))
+    return whitening.whiten(vectors, "steps", most=32).select("vec_id", "result.*")
+
+
+def host_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Figures of every document, and whether it is kept: by its own rules and by its source's failures."""
+    docs = table(spark, folder, "documents").select("doc_id", "source", "text")
+    return host_rules.judge(docs, "source").select(
+        "doc_id", *host_rules.FIGURES, "base_failed", (~F.col("base_failed") & ~F.col("host_failed")).alias("kept"))
