@@ -38,7 +38,7 @@ HOST_RULES = {
     "symbols": "10 * n_symbols > n_words",
     "repeated_lines": "n_dup_lines > 0 and 10 * n_dup_lines > n_words",
 }
-#: Documents that the distribution of all hosts counts for at least, so one bad document isn't enough.
+#: How many documents the distribution of all hosts counts for at least.
 LEAST_STRENGTH = 2.0
 #: A host is dropped if it fails a rule in more than this share of its documents.
 HIGHEST_RATE = 0.5

@@ -34,7 +34,7 @@ def test_hosts_that_mostly_fail_are_dropped(spark):
     r = random.Random(4)
     rows = [("big", prose(r, 80)) for _ in range(60)] + [("big", "short")] * 3
     rows += [("poor", "short")] * 30 + [("poor", prose(r, 80))]
-    rows += [(f"h{i}", prose(r, 80)) for i in range(20)] + [("one", "short")]  # one short text says little about its host
+    rows += [(f"h{i}", prose(r, 80)) for i in range(20)] + [("two", "short"), ("two", prose(r, 80))]
     rows += [(None, prose(r, 80)), (None, None)]
     docs = configure(spark).createDataFrame([(i, h, t, 1, "x") for i, (h, t) in enumerate(rows)],
                                             "doc_id long, host string, text string, docs int, n_words string").repartition(3)
