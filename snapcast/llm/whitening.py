@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 
 #: Variances below this share of the largest are rounding errors.
 LEAST_VARIANCE = 1e-12
+#: Tasks that add up what all tasks found; each reads that share of the matrices as a stream.
+ADDING_TASKS = 16
 
 
 @dataclass
@@ -62,16 +64,22 @@ def distinct_vectors(vectors: DataFrame, column: str) -> DataFrame:
 
 
 def _add_up(groups: DataFrame, partial: Callable[[np.ndarray, np.ndarray], np.ndarray], kind: str) -> np.ndarray:
-    """Sum of ``partial(x, weight)`` over all batches, a list of ``kind`` (long or double). Each
-    task sends its sum, and Spark adds them entry by entry, so the driver gets one list."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(partial(_matrix(b["x"]), b["weight"].to_numpy()) for b in batches if len(b))
-        if isinstance(total, np.ndarray):
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["entry", "value"])
-
-    found = groups.select("x", "weight").mapInArrow(run, f"entry long, value {kind}").groupBy("entry").agg(F.sum("value").alias("value"))
-    return np.array([r["value"] for r in found.orderBy("entry").collect()])
+    """Sum of ``partial(x, weight)`` over all batches, a list of ``kind`` (long or double). Each task
+    adds up its own; a few tasks add up those, and a last one the rest, so the driver gets one list."""
+
+    def task(part: Callable[[pa.RecordBatch], np.ndarray]) -> Callable:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = sum(part(b) for b in batches if len(b))
+            if isinstance(total, np.ndarray):
+                yield pa.RecordBatch.from_arrays([pa.array([total])], ["sums"])
+
+        return run
+
+    sums = groups.select("x", "weight").mapInArrow(task(lambda b: partial(_matrix(b["x"]), b["weight"].to_numpy())), f"sums array<{kind}>")
+    for tasks in (ADDING_TASKS, 1):
+        sums = sums.repartition(tasks).mapInArrow(task(lambda b: _matrix(b["sums"]).sum(0)), sums.schema)
+    found = sums.first()
+    return np.array(found["sums"] if found else [])
 
 
 def _covariance(groups: DataFrame, n: int, centre: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
