@@ -1,8 +1,8 @@
 """Reading semi-structured JSON with Spark's variant type.
 
-A landed file is one JSON text. ``json_array`` parses it once into a variant and
-keeps it only when the top level is an array; anything else (truncated text, an
-object, a scalar, JSON null) becomes SQL NULL, so callers can route it to a
+A landed file is one JSON text. ``json_array`` parses it once into one variant an
+element and keeps it only when the top level is an array; anything else (truncated
+text, an object, a scalar, JSON null) becomes SQL NULL, so callers can route it to a
 quarantine instead of failing the job. Fields are then read with ``variant_get``:
 key lookup is case-sensitive, and a missing key or a JSON null gives NULL.
 """
@@ -16,13 +16,16 @@ from pyspark.sql import functions as F
 # fraction and exponent. Anything else ("n/a", "", " 12") is not a number.
 NUMBER_TEXT = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 
-# Key that closes a parsed file; see ``json_array``.
-END_MARK = "end of landed file"
+# Only what the JSON standard allows.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # An ISO-8601 date-time, extended or basic; fraction and offset may be missing.
 DATE_TIME_TEXT = (r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}([.,]\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?$"
                   r"|^\d{8}T\d{4}(\d{2}([.,]\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?$")
 
+# The form that nearly all values have, which Spark reads as it is.
+USUAL_DATE_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z$"
+
 # schema_of_variant names of JSON number values.
 NUMBER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
@@ -31,17 +34,44 @@ def _path(key: str) -> str:
     return f"$['{key}']"
 
 
+def _whole_array(text: Column, element: str) -> Column:
+    """JSON text read as an array of ``element``; NULL unless the text is one array and no more.
+
+    The parser stops after the first value, so the text is put in an outer array and
+    followed by its own hash: text after the array keeps the hash from being second.
+    """
+    mark = F.xxhash64(text)
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",["), mark, F.lit("]]")), f"array<array<{element}>>", STRICT)
+
+    def first(p: Column) -> Column:
+        closed = F.get(F.get(p, F.lit(1)), F.lit(0)).cast("string") == mark.cast("string")
+        return F.when((F.size(p) == 2) & closed, F.get(p, F.lit(0)))
+
+    # As a lambda's argument, the parsed text is used several times but parsed once.
+    return F.get(F.transform(F.array(pair), first), F.lit(0))
+
+
 def json_array(text: Column | str) -> Column:
     """JSON text parsed to ``array<variant>``; NULL when it is not a JSON array.
 
     An empty array stays an empty array, so it yields no records but is a valid
-    file. The parser stops after the first value, so the text is wrapped with a
-    closing mark: text after the array keeps the mark from being read.
+    file. Each element is a variant of its own, so only elements are limited in size
+    (128 MiB), not files.
     """
+    return _whole_array(F.col(text) if isinstance(text, str) else text, "variant")
+
+
+def json_elements(text: Column | str) -> Column:
+    """Elements of a JSON array as ``struct<record: variant, text: string>``, the text being
+    written much as in the file: ``1.0`` stays ``1.0``. NULL when it is not a JSON array."""
     text = F.col(text) if isinstance(text, str) else text
-    whole = F.try_parse_json(F.concat(F.lit('{"file":'), text, F.lit(f',"{END_MARK}":true}}')))
-    return F.when(F.try_variant_get(whole, _path(END_MARK), "boolean"),
-                  F.try_variant_get(whole, "$.file", "array<variant>"))
+
+    def one(record: Column, own: Column) -> Column:
+        # The reader takes the quotes off strings and gives no text for null.
+        plain = own.isNull() | (F.schema_of_variant(record) == "STRING")
+        return F.struct(record.alias("record"), F.when(plain, F.to_json(record)).otherwise(own).alias("text"))
+
+    return F.zip_with(json_array(text), _whole_array(text, "string"), one)
 
 
 def json_type(record: Column | str, key: str) -> Column:
@@ -79,6 +109,10 @@ def timestamp_field(record: Column | str, key: str) -> Column:
 
 def date_time(text: Column) -> Column:
     """A full ISO-8601 date-time as a timestamp; NULL for anything else."""
+    return F.when(text.rlike(USUAL_DATE_TIME), F.try_to_timestamp(text)).otherwise(_any_date_time(text))
+
+
+def _any_date_time(text: Column) -> Column:
     basic = F.regexp_replace(text, r"^(\d{4})(\d{2})(\d{2})T(\d{2})(\d{2})(\d{2})?", "$1-$2-$3T$4:$5:$6")
     return F.when(text.rlike(DATE_TIME_TEXT), F.try_to_timestamp(F.regexp_replace(basic, r"([T ]\d{2}:\d{2}):?(?=[Z+-]|$)", "$1:00")))
 

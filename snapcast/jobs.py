@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapcast import session
+from snapcast.functions.json import json_array, text_field
 from snapcast.operators.merge import append, overwrite, ts_literal
 from snapcast.operators.quality import not_null_rows
 from snapcast.plans import analytics, marts, quality_checks, reports, staging
@@ -381,9 +382,7 @@ def write_snapshot_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = session.work_dir(spark, "landing")
     capture.write_snapshot_files(capture.streams_files(rec), root)
     files = capture.read_snapshot_files(spark, root)
-    arr = F.try_variant_get(F.try_parse_json("text"), "$", "array<variant>")
-    from snapcast.functions.json import text_field
-
+    arr = json_array("text")
     return files.select(
         "source_file", F.size(arr).cast("bigint").alias("records"),
         F.transform(arr, lambda r: text_field(r, "id")).alias("stream_ids"),
@@ -406,7 +405,7 @@ def capture_snapshot_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     ingest.run_ingest(ingest.json_file_stream(spark, landing), f"{root}/warehouse",
                       f"{root}/warehouse/_checkpoint", available_now=True)
     files = capture.read_snapshot_files(spark, landing)
-    arr = F.try_variant_get(F.try_parse_json("text"), "$", "array<variant>")
+    arr = json_array("text")
     return files.select(
         F.concat(F.split_part("source_file", F.lit("/"), F.lit(1)), F.lit("-"),
                  F.regexp_extract("source_file", r"_([0-9]{8}_[0-9]{6})\.json$", 1)).alias("capture_id"),

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapcast.functions.json import json_array
+from snapcast.functions.json import json_array, json_elements
 from snapcast.operators.merge import ts_literal
 from snapcast.operators.scans import later_min
 from snapcast.sources.landed import FEEDS, LOAD_KEY, load_metadata, row_identity, with_capture
@@ -153,13 +153,12 @@ def capture_completeness(landed: DataFrame) -> DataFrame:
 
 def flatten_loads(landed: DataFrame) -> DataFrame:
     """One row per element of every distinct readable load: ``table_name,
-    source_file, loaded_at, position, element`` (compact JSON text)."""
-    from snapcast.operators.flatten import flatten_array
-
+    source_file, loaded_at, position, element`` (its JSON text as landed)."""
     from snapcast.operators.dedup import drop_copies
 
-    rec = flatten_array(drop_copies(landed, LOAD_KEY, identity=row_identity(landed)), "raw_json", LOAD_KEY)
-    return rec.select(*LOAD_KEY, "position", F.to_json("record").alias("element"))
+    loads = drop_copies(landed, LOAD_KEY, identity=row_identity(landed))
+    rec = loads.select(*LOAD_KEY, F.posexplode(json_elements("raw_json")).alias("position", "one"))
+    return rec.select(*LOAD_KEY, "position", F.col("one.text").alias("element"))
 
 
 def lookup_coverage(landed: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from snapcast.functions.json import count_field, text_field
+from snapcast.functions.json import count_field, json_array, text_field
 from snapcast.operators.dedup import keep_first
 from snapcast.operators.quality import drop_blank_keys
 
@@ -238,7 +238,7 @@ def read_snapshot_files(spark: SparkSession, landing_root: str) -> DataFrame:
 
 def file_ids(text: Column) -> Column:
     """Distinct record ids of a snapshot file's JSON array, ascending."""
-    arr = F.try_variant_get(F.try_parse_json(text), "$", "array<variant>")
+    arr = json_array(text)
     return F.array_sort(F.array_distinct(F.filter(
         F.transform(arr, lambda r: text_field(r, "id")), lambda x: x.isNotNull()
     )))

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
+from snapcast.functions.json import json_array
 from snapcast.functions.keys import snapshot_time
 from snapcast.operators.dedup import drop_copies
 from snapcast.operators.merge import append, read_or_empty, read_table, touched_values
@@ -79,68 +80,49 @@ def raw_streams_table(spark: SparkSession, root: str, buckets: int = STREAM_BUCK
 def classify(landed: DataFrame) -> DataFrame:
     """Distinct loads with ``records`` (NULL when not a JSON array), ``reason``
     (NULL when accepted) and the ``load_date`` partition column."""
-    parsed = F.try_parse_json(F.col("raw_json"))
-    arr = F.try_variant_get(parsed, "$", "array<variant>")
-    out = drop_copies(landed, LOAD_KEY, identity=row_identity(landed)).select(
-        "table_name", "source_file", "loaded_at", "size_bytes", "raw_json",
-        F.size(arr).cast("bigint").alias("records"),
-        F.when(parsed.isNull(), F.lit("invalid JSON"))
-        .when(arr.isNull(), F.lit("not a JSON array")).alias("reason"),
+    records = F.size(json_array("raw_json")).cast("bigint")
+    return drop_copies(landed, LOAD_KEY, identity=row_identity(landed)).select(
+        "table_name", "source_file", "loaded_at", "size_bytes", "raw_json", records.alias("records"),
+        F.when(records.isNull(), F.lit("not a JSON array")).alias("reason"),
         F.to_date("loaded_at").alias("load_date"),
     )
-    return out
 
 
-def append_new_loads(spark: SparkSession, rows: DataFrame, path: str) -> None:
+def _not_stored(rows: DataFrame, stored: DataFrame | None, dates: list) -> DataFrame:
+    """``rows`` whose load key isn't in ``stored``, of which only ``dates`` are read."""
+    if stored is None:
+        return rows
+    return rows.join(stored.where(F.col("load_date").isin(dates)).select(*LOAD_KEY), LOAD_KEY, "left_anti")
+
+
+def append_new_loads(spark: SparkSession, rows: DataFrame, path: str, dates: list | None = None) -> None:
     """Append the rows whose load key is not stored at ``path`` yet, reading only
-    the load-date partitions the rows touch."""
-    existing = read_table(spark, path)
-    if existing is not None:
-        dates = touched_values(rows, "load_date")
-        if not dates:
-            return
-        stored = existing.where(F.col("load_date").isin(dates)).select(*LOAD_KEY)
-        rows = rows.join(stored, LOAD_KEY, "left_anti")
-    append(rows, path, PARTITION)
-
-
-def _append_new_streams(spark: SparkSession, rows: DataFrame, root: str) -> None:
-    name = raw_streams_table(spark, root)
-    dates = touched_values(rows, "load_date")
-    if not dates:
-        return
-    stored = spark.table(name).where(F.col("load_date").isin(dates)).select("source_file", "loaded_at")
-    rows = rows.join(stored, ["source_file", "loaded_at"], "left_anti")
-    rows.withColumn("snapshot_timestamp", snapshot_time("loaded_at")).select(
-        *STREAM_TABLE_COLUMNS
-    ).write.insertInto(name)
+    the load-date partitions the rows touch (``dates``, if known)."""
+    dates = touched_values(rows, "load_date") if dates is None else dates
+    if dates:
+        append(_not_stored(rows, read_table(spark, path), dates), path, PARTITION)
 
 
 def ingest(spark: SparkSession, landed: DataFrame, root: str) -> None:
     """Append the loads of ``landed`` (``table_name`` plus the landed columns) that
-    are not stored yet: accepted ones to the raw tables, others to quarantine."""
-    loads = classify(landed).persist()
-    try:
-        accepted = loads.where(F.col("reason").isNull())
-        _append_new_streams(spark, accepted.where(F.col("table_name") == "streams"), root)
-        append_new_loads(
-            spark,
-            accepted.where(F.col("table_name") != "streams").select(
-                "table_name", "source_file", "loaded_at", "size_bytes", "records", "raw_json",
-                "load_date",
-            ),
-            raw_path(root),
-        )
-        append_new_loads(
-            spark,
-            loads.where(F.col("reason").isNotNull()).select(
-                "table_name", "source_file", "loaded_at", "size_bytes", "reason", "raw_json",
-                "load_date",
-            ),
-            quarantine_path(root),
-        )
-    finally:
-        loads.unpersist()
+    are not stored yet: accepted ones to the raw tables, others to quarantine.
+
+    Texts go straight from the landed files to the tables. Each table reads and parses
+    the landed files of its own feeds, quarantine those of all, which costs less than
+    keeping whole texts on the executors in between.
+    """
+    loads = classify(landed)
+    accepted, rejected = loads.where(F.col("reason").isNull()), loads.where(F.col("reason").isNotNull())
+    dates = touched_values(landed.select(F.to_date("loaded_at").alias("load_date")), "load_date")
+    if not dates:
+        return
+    name = raw_streams_table(spark, root)
+    streams = accepted.where(F.col("table_name") == "streams")
+    stored = spark.table(name).withColumn("table_name", F.lit("streams"))
+    _not_stored(streams, stored, dates).withColumn("snapshot_timestamp", snapshot_time("loaded_at")).select(
+        *STREAM_TABLE_COLUMNS).write.insertInto(name)
+    append_new_loads(spark, accepted.where(F.col("table_name") != "streams").drop("reason"), raw_path(root), dates)
+    append_new_loads(spark, rejected.drop("records"), quarantine_path(root), dates)
 
 
 def compact_raw_streams(spark: SparkSession, root: str, dates: list) -> None:
