@@ -155,6 +155,18 @@ def orphan_fact_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def daily_refresh_reports(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Run the whole warehouse day by day over the tables under ``root``, and return every report
+    published. Without ``root``, the tables start empty in a new folder."""
+    from snapcast.plans import daily
+
+    landed = _landed(spark, tables_dir)
+    root = root or session.work_dir(spark, "daily")
+    for day in daily.days_of(landed):
+        daily.refresh(spark, landed, root, day, BUILD_TIME)
+    return daily.read_reports(spark, root)
+
+
 # --- analytics over staged streams -------------------------------------------
 
 def _over_stg(fn):
@@ -196,6 +208,26 @@ def top_games_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.top_games_per_day(_stg_streams(spark, tables_dir), _stg_games(spark, tables_dir))
 
 
+def hourly_audience_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly audience by game and language, with subtotals, as a stored table by day."""
+    from snapcast.operators.stored import read_stored, replace_partitions
+    from snapcast.plans import audience, daily
+
+    raw = _raw(spark, tables_dir, "streams")
+    path = session.work_dir(spark, "hourly_audience_metrics")
+    metrics = audience.hourly_audience_metrics(staging.stg_streams(raw).checkpoint())
+    replace_partitions(metrics.withColumn("day", F.to_date("hour")), path, "day", daily.days_of(raw))
+    return read_stored(spark, path, audience.HOURLY_METRICS)
+
+
+def fact_names_at_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every fact row with the streamer and game name valid when its snapshot was taken."""
+    from snapcast.plans import audience
+
+    fact = _fact_all(spark, tables_dir).select("stream_id", "snapshot_timestamp", "user_id", "game_id").checkpoint()
+    return audience.fact_names_at_snapshot(fact, streamer_name_history(spark, tables_dir), game_name_history(spark, tables_dir))
+
+
 # --- data checks -------------------------------------------------------------
 
 def not_null_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -346,6 +378,28 @@ def flatten_raw_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitoring.flatten_loads(_landed(spark, tables_dir))
 
 
+def capture_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of quarter hours in which a collector captured nothing."""
+    from snapcast.plans import capture_audit
+
+    return capture_audit.capture_outages(_raw(spark, tables_dir, "streams"))
+
+
+def raw_key_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys and value types of all raw records, to notice when the source changes."""
+    from snapcast.plans import capture_audit
+
+    return capture_audit.raw_key_profile(_landed(spark, tables_dir))
+
+
+def capture_lookup_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lookup calls of each capture: sizes, failures, and ids never looked up."""
+    from snapcast.plans import capture_audit
+
+    streams = _raw(spark, tables_dir, "streams")
+    return capture_audit.capture_lookup_calls(spark.read.parquet(f"{tables_dir}/lookup_calls.parquet"), streams)
+
+
 # --- capture -----------------------------------------------------------------
 
 def _pages(spark, tables_dir):

@@ -7,7 +7,7 @@ as views under their names (``stream_files``, ``user_files``, ``game_files``,
 """
 
 from snapcast.plans import (
-    analytics, checks_raw, history, marts, monitoring, quality_checks, reports, staging,
+    analytics, audience, capture_audit, checks_raw, daily, history, marts, monitoring, quality_checks, reports, staging,
 )
 from snapcast.sources import capture
 
@@ -64,5 +64,11 @@ ORACLE_SQL: dict[str, str] = {
     "unpack_pages": capture.UNPACK_PAGES_SQL,
     "page_capture_audit": capture.PAGE_CAPTURE_AUDIT_SQL,
     "scheduled_fact_replay": marts.SCHEDULED_FACT_REPLAY_SQL,
+    "daily_refresh_reports": daily.DAILY_REFRESH_REPORTS_SQL,
+    "hourly_audience_metrics": audience.HOURLY_AUDIENCE_METRICS_SQL,
+    "fact_names_at_snapshot": audience.FACT_NAMES_AT_SNAPSHOT_SQL,
+    "capture_outages": capture_audit.CAPTURE_OUTAGES_SQL,
+    "raw_key_profile": capture_audit.RAW_KEY_PROFILE_SQL,
+    "capture_lookup_calls": capture_audit.CAPTURE_LOOKUP_CALLS_SQL,
     "transform_run": marts.TRANSFORM_RUN_SQL,
 }

@@ -68,6 +68,14 @@ def load_metadata(landed: DataFrame) -> DataFrame:
     return meta.dropDuplicates(LOAD_KEY)
 
 
+def first_readable_loads(landed: DataFrame) -> DataFrame:
+    """Rows of one load for each ``source_file``: the earliest that is a JSON array. Copies of that
+    load all stay."""
+    readable = landed.where(json_array("raw_json").isNotNull())
+    first = readable.groupBy("source_file").agg(F.min("loaded_at").alias("loaded_at"))
+    return landed.join(first, ["source_file", "loaded_at"], "left_semi")
+
+
 def with_capture(df: DataFrame) -> DataFrame:
     """Add ``collector`` and ``capture_time`` parsed from ``source_file``."""
     return df.withColumn("collector", collector_of("source_file")).withColumn(
@@ -115,5 +123,5 @@ def name_landed_files(files: DataFrame) -> DataFrame:
 def read_json_files(spark: SparkSession, landing_root: str) -> DataFrame:
     """All landed JSON files under ``landing_root`` as landed rows, one per file,
     the outer array kept whole."""
-    files = spark.read.option("wholetext", True).option("recursiveFileLookup", True).text(landing_root)
+    files = spark.read.text(landing_root, wholetext=True, recursiveFileLookup=True)
     return name_landed_files(files.select("value", "_metadata"))

@@ -13,7 +13,7 @@ import pytest
 from snapcast import jobs
 from snapcast.oracle import ORACLE_SQL
 
-TABLES = ["stream_files", "user_files", "game_files", "api_pages"]
+TABLES = ["stream_files", "user_files", "game_files", "api_pages", "lookup_calls"]
 
 
 @pytest.fixture(scope="module")
