@@ -455,7 +455,7 @@ def capture_snapshot_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = capture.table_lookup(batches, _stg_users(spark, tables_dir), _stg_games(spark, tables_dir))
     root = session.work_dir(spark, "capture")
     landing = f"{root}/landing"
-    capture.write_snapshot_files(capture.capture_files(rec, found), landing)
+    capture.require_no_failures(capture.publish_captures(rec, found, landing))
     ingest.run_ingest(ingest.json_file_stream(spark, landing), f"{root}/warehouse",
                       f"{root}/warehouse/_checkpoint", available_now=True)
     files = capture.read_snapshot_files(spark, landing)
@@ -468,6 +468,15 @@ def capture_snapshot_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def capture_to_fact_cycle(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The quarter-hourly cycle from captured pages to the stored fact, under ``root`` or a new folder."""
+    from snapcast.plans.cycle import run_cycle
+
+    pages = _pages(spark, tables_dir)
+    return run_cycle(spark, pages, _stg_users(spark, tables_dir), _stg_games(spark, tables_dir),
+                     root or session.work_dir(spark, "cycle"), BUILD_TIME)
+
+
 # --- history -----------------------------------------------------------------
 
 def streamer_name_history(spark: SparkSession, tables_dir: str) -> DataFrame:

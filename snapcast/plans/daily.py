@@ -11,7 +11,7 @@ everything older comes from the stored tables under ``root``:
 | raw tables, quarantine | landed files, see ``sources.raw_tables`` |
 | ``users``, ``games`` | latest record of every id, with the load it came from |
 | ``dim_streamers``, ``dim_games`` | the dimensions |
-| ``fact`` | snapshot fact, by snapshot_date |
+| ``fact`` | snapshot fact with the file each row came from, by snapshot_date |
 | ``checks``, ``reports`` | what each day's run found and published, by run_day |
 
 Each table changes all at once (``operators.stored``), and each step gives the same result when
@@ -38,7 +38,7 @@ GAMES = f"game_id string, game_name string, box_art_url string, {_LOAD}"
 DIM_STREAMERS = ("user_id string, user_login string, display_name string, description string, "
                  "profile_image_url string, created_at timestamp_ntz, loaded_at timestamp_ntz")
 DIM_GAMES = "game_id string, game_name string, box_art_url string, loaded_at timestamp_ntz"
-FACT = f"{marts.FACT_SCHEMA}, {marts.DATE_COL} date"
+FACT = f"{marts.FACT_SCHEMA}, source_file string, {marts.DATE_COL} date"
 CHECKS = "run_day date, check_type string, table_name string, column_names string, violations bigint, passed boolean"
 REPORTS = "run_day date, report string, position int, name string, value bigint"
 
@@ -109,8 +109,8 @@ def refresh(spark: SparkSession, landed: DataFrame, root: str, day: dt.date, now
     replace_all(marts.dim_streamers(users, now), f"{root}/dim_streamers")
     replace_all(marts.dim_games(games, now), f"{root}/dim_games")
     # Snapshots are named by load time, so a day's files make that day's snapshots and no others.
-    staged = staging.stg_streams(raw("streams")).checkpoint()
-    replace_partitions(marts.for_storage(marts.fact_rows(staged, now)), f"{root}/fact", marts.DATE_COL, [day])
+    staged = staging.stg_streams(raw("streams"), "source_file").checkpoint()
+    replace_partitions(marts.for_storage(marts.fact_rows(staged, now, "source_file")), f"{root}/fact", marts.DATE_COL, [day])
     # Keys of staged rows and facts hold the snapshot time: the day's rows can only repeat each other.
     checks = quality_checks.quality_report(staged, users, games, read_fact(spark, root).where(F.col(marts.DATE_COL) == day))
     replace_partitions(checks.withColumn("run_day", F.lit(day)), f"{root}/checks", "run_day", [day])

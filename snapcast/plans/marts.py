@@ -57,15 +57,16 @@ def dim_games(stg_games: DataFrame, now: dt.datetime) -> DataFrame:
     return stg_games.select(*GAME_DIM_COLUMNS[:-1], ts_literal(now).alias("loaded_at"))
 
 
-def fact_rows(stg: DataFrame, built_at) -> DataFrame:
-    """Fact rows of staged streams; ``built_at`` is a datetime (or None) or a Column."""
+def fact_rows(stg: DataFrame, built_at, *more: str) -> DataFrame:
+    """Fact rows of staged streams; ``built_at`` is a datetime (or None) or a Column, ``more``
+    names further columns to keep."""
     stamp = built_at if isinstance(built_at, Column) else ts_literal(built_at)
     return stg.select(
         surrogate_key(F.col("stream_id"), key_text(F.col("snapshot_timestamp"))).alias(
             "stream_snapshot_id"
         ),
         "stream_id", "user_id", "game_id", "viewer_count", "stream_title", "language",
-        "started_at_timestamp", "snapshot_timestamp", stamp.alias("built_at"),
+        "started_at_timestamp", "snapshot_timestamp", stamp.alias("built_at"), *more,
     )
 
 

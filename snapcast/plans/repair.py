@@ -41,7 +41,8 @@ def repair_fact(spark: SparkSession, path: str, raw_streams: DataFrame, now: dt.
     that stops half-way has changed nothing. Repaired rows keep their build time, new ones get ``now``.
     """
     stored = read_stored(spark, path, FACT)
-    right = marts.for_storage(marts.fact_rows(staging.stg_streams(first_readable_loads(raw_streams)), now)).checkpoint()
+    right = marts.for_storage(marts.fact_rows(
+        staging.stg_streams(first_readable_loads(raw_streams), "source_file"), now, "source_file")).checkpoint()
     snapshots = _summary(stored, "rows_before", "old").join(
         _summary(right, "rows_after", "new"), "snapshot_timestamp", "full").checkpoint()
     wrong = snapshots.where(~F.col("old").eqNullSafe(F.col("new")) | ~F.col("rows_before").eqNullSafe(F.col("rows_after")))

@@ -89,14 +89,15 @@ def stream_records(raw: DataFrame) -> DataFrame:
     )
 
 
-def stg_streams(raw: DataFrame) -> DataFrame:
-    """Staged streams: one row per broadcast per snapshot."""
+def stg_streams(raw: DataFrame, *more: str) -> DataFrame:
+    """Staged streams: one row per broadcast per snapshot. ``more`` names further columns of
+    ``stream_records`` to keep."""
     rec = stream_records(raw)
     first = keep_first(
         rec, ["stream_id", "snapshot_timestamp"],
         [F.col("source_file").asc(), F.col("position").asc()],
     )
-    return first.select(*STREAM_COLUMNS)
+    return first.select(*STREAM_COLUMNS, *more)
 
 
 def user_records(raw: DataFrame) -> DataFrame:

@@ -7,8 +7,9 @@
    capture into lookup batches of at most 100 ids.
 3. A lookup turns batches into entity records: ``batched_lookup`` calls a
    caller-supplied ``fetch`` once per batch on the executors (a remote API in
-   production), ``table_lookup`` answers from a table with the same batching.
-4. ``write_snapshot_files`` writes each capture's records as one compact JSON
+   production), ``table_lookup`` makes the same calls to a table.
+4. ``publish_captures`` writes the files of captures whose lookups all succeeded;
+   ``write_snapshot_files`` writes each capture's records as one compact JSON
    array per entity, named by collector, entity and UTC stamp; writing a capture
    again replaces its files.
 
@@ -129,36 +130,38 @@ def capture_ids(records: DataFrame) -> DataFrame:
     return users.unionByName(games)
 
 
-def batched_lookup(batches: DataFrame, fetch: Callable[[str, list[str]], list[str]],
+def batched_lookup(batches: DataFrame, fetch: Callable[[str, list[str]], list[str]] | None = None,
                    batch_size: int = LOOKUP_BATCH) -> DataFrame:
     """Call ``fetch(kind, ids)`` once per lookup batch on the executors and return
-    ``capture_id, kind, element`` (the JSON text of each returned record).
+    ``capture_id, kind, id, element, error``: the JSON text of each returned record, or one
+    row with the error of a call that failed.
 
-    ``fetch`` must be idempotent, since tasks can be retried; it raises on a failed
-    call, which fails the task and, after retries, the capture. Each group holds
-    one batch, so no call ever sees more than ``batch_size`` ids.
+    ``fetch`` must be idempotent, since tasks can be retried. Each group holds one batch, so
+    no call ever sees more than ``batch_size`` ids. Without ``fetch``, ``batches`` has a column
+    ``record`` that stands in for the service: what it answers for each id.
     """
     def per_batch(pdf: pd.DataFrame) -> pd.DataFrame:
-        ids = sorted(pdf["id"].tolist())
+        pdf = pdf.sort_values("id")
+        capture, kind, ids = pdf["capture_id"].iloc[0], pdf["kind"].iloc[0], pdf["id"].tolist()
         if len(ids) > batch_size:
             raise ValueError(f"lookup batch of {len(ids)} ids exceeds {batch_size}")
-        found = fetch(pdf["kind"].iloc[0], ids) if ids else []
-        return pd.DataFrame({
-            "capture_id": [pdf["capture_id"].iloc[0]] * len(found),
-            "kind": [pdf["kind"].iloc[0]] * len(found),
-            "element": list(found),
-        })
-
-    return batches.groupBy("capture_id", "kind", "batch").applyInPandas(
-        per_batch, "capture_id string, kind string, element string"
-    )
+        found, error = [], None
+        try:
+            found = list(fetch(kind, ids)) if fetch else pdf["record"].dropna().tolist()
+        except Exception as e:  # whatever the service raises fails this capture, not the others
+            error = f"{type(e).__name__}: {e}"
+        rows = [(capture, kind, text, None) for text in found] if error is None else [(capture, kind, None, error)]
+        return pd.DataFrame(rows, columns=["capture_id", "kind", "element", "error"], dtype=object)
+
+    found = batches.groupBy("capture_id", "kind", "batch").applyInPandas(
+        per_batch, "capture_id string, kind string, element string, error string")
+    return found.select("capture_id", "kind", F.get_json_object("element", "$.id").alias("id"), "element", "error")
 
 
 def table_lookup(batches: DataFrame, users: DataFrame, games: DataFrame) -> DataFrame:
-    """A lookup answered from staged tables instead of a remote API: each batch id
-    is matched against ``stg_users`` or ``stg_games``; unknown ids return nothing.
-    Records are rebuilt in the API's shape (``id``, ``login``, ... / ``id``,
-    ``name``, ``box_art_url``) with nulls kept."""
+    """``batched_lookup`` answered from staged tables instead of a remote API; unknown ids
+    return nothing. Records are rebuilt in the API's shape (``id``, ``login``, ... /
+    ``id``, ``name``, ``box_art_url``) with nulls kept."""
     user_json = F.to_json(F.struct(
         F.col("user_id").alias("id"), F.col("user_login").alias("login"), "display_name",
         F.col("user_type").alias("type"), "description", "profile_image_url",
@@ -167,13 +170,29 @@ def table_lookup(batches: DataFrame, users: DataFrame, games: DataFrame) -> Data
     game_json = F.to_json(F.struct(
         F.col("game_id").alias("id"), F.col("game_name").alias("name"), "box_art_url",
     ), {"ignoreNullFields": "false"})
-    u = batches.where(F.col("kind") == "user").join(
-        users.select(F.col("user_id").alias("id"), user_json.alias("element")), "id", "inner"
-    )
-    g = batches.where(F.col("kind") == "game").join(
-        games.select(F.col("game_id").alias("id"), game_json.alias("element")), "id", "inner"
-    )
-    return u.unionByName(g).select("capture_id", "kind", "element", "id")
+    service = users.select(F.lit("user").alias("kind"), F.col("user_id").alias("id"), user_json.alias("record")).unionByName(
+        games.select(F.lit("game").alias("kind"), F.col("game_id").alias("id"), game_json.alias("record")))
+    return batched_lookup(batches.join(service, ["kind", "id"], "left"))
+
+
+def publish_captures(records: DataFrame, looked_up: DataFrame, landing_root: str) -> DataFrame:
+    """Write the three files of every capture whose lookups all succeeded.
+
+    All lookups are made before the first file is written. A capture with a failed call
+    leaves no file; returns ``capture_id, kind, error`` of such calls.
+    """
+    looked_up = looked_up.checkpoint()
+    failed = looked_up.where(F.col("error").isNotNull()).select("capture_id", "kind", "error")
+    good = records.join(failed.select("capture_id").distinct(), "capture_id", "left_anti")
+    write_snapshot_files(capture_files(good, looked_up), landing_root)
+    return failed
+
+
+def require_no_failures(failed: DataFrame) -> None:
+    """Fail the run if lookups failed, naming some of the captures that are to be made again."""
+    some = failed.orderBy("capture_id").limit(5).collect()
+    if some:
+        raise RuntimeError("lookups failed: " + "; ".join(f"{r['capture_id']} {r['kind']}: {r['error']}" for r in some))
 
 
 def _json_array_text(items: Column) -> Column:
@@ -233,7 +252,9 @@ def read_snapshot_files(spark: SparkSession, landing_root: str) -> DataFrame:
     from snapcast.sources.landed import read_json_files
 
     files = read_json_files(spark, landing_root)
-    return files.select("source_file", F.col("table_name").alias("entity"), F.col("raw_json").alias("text"))
+    # Spark's text writer ends each file with a line break.
+    text = F.rtrim("raw_json", F.lit("\n")).alias("text")
+    return files.select("source_file", F.col("table_name").alias("entity"), text)
 
 
 def file_ids(text: Column) -> Column:
