@@ -35,14 +35,16 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, with a mark in place of each secret. Those without a doc_id go by their text."""
+    """All documents, with a mark in place of each secret. A document gets the marks of its own text,
+    also where ids are missing or occur twice."""
     configure(spark)
-    docs = docs.withColumn("path", F.coalesce(F.col("doc_id").cast("string"), F.sha2("text", 256)))
+    blob = F.sha2(F.coalesce("text", F.lit("")), 256)
+    docs = docs.select(*COLUMNS, F.coalesce(F.col("doc_id").cast("string"), blob).alias("path"), blob.alias("blob"))
     versions = docs.select("path", "text")
     ledger = secret_scan.scan_unseen(versions).checkpoint()
-    found = secret_scan.findings(versions, ledger).where(F.size("findings") > 0).select("path", "findings")
+    found = secret_scan.findings(versions, ledger).where(F.size("findings") > 0).select("path", "blob", "findings")
     text = F.when(F.col("findings").isNull(), F.col("text")).otherwise(secret_scan.redact(F.col("text"), F.col("findings")))
-    return docs.join(found.dropDuplicates(["path"]), "path", "left").withColumn("text", text).withColumn(
+    return docs.join(found.dropDuplicates(["path", "blob"]), ["path", "blob"], "left").withColumn("text", text).withColumn(
         "n_chars", F.length("text").cast("long")).select(*COLUMNS)
 
 
