@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Text handled at once in a task; numpy work arrays are a few times this size.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 2_000_000
 
 
 def by_bytes(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

@@ -71,20 +71,24 @@ LICENCE_FILE = r"(?i)(^|/)(licen[sc]e|copying|notice)(\.[a-z]+)?$"
 
 
 def _terms(statements: DataFrame) -> DataFrame:
-    """(key, term, n) for each distinct statement, named by its SHA-256."""
+    """(key, term, n) for each term of the statements (key, statement)."""
     text = F.regexp_replace(F.lower("statement"), r"(?<![\d.])(\d+)\.0(?![\d.]*\d)", "$1")  # version 2.0 is version 2
     words = F.regexp_extract_all(text, F.lit(r"[a-z0-9]+(?:[.-][a-z0-9]+)*+"), F.lit(0))
-    keyed = statements.select(F.sha2("statement", 256).alias("key"), words.alias("words"))  # hashed once, not for each word
-    return keyed.select("key", F.explode("words").alias("term")).groupBy("key", "term").agg(F.count("*").alias("n"))
+    return statements.select("key", F.explode(words).alias("term")).groupBy("key", "term").agg(F.count("*").alias("n"))
 
 
 def match_statements(statements: DataFrame, least: float = 0.7) -> DataFrame:
-    """(key, licence, score): the closest template of each of the distinct ``statements`` that has
-    one with a cosine of ``least`` or more; ``key`` is the statement's SHA-256."""
+    """(key, licence, score): the closest template of each of the ``statements`` (key, statement) that
+    has one with a cosine of ``least`` or more; ``key`` is the statement's SHA-256.
+
+    Each distinct statement moves once, to the task of its key. Its terms and its products with
+    all templates are counted there and never move.
+    """
     spark = statements.sparkSession
+    statements = statements.groupBy("key").agg(F.min("statement").alias("statement"))
     templates = spark.createDataFrame(TEMPLATES, "licence string, statement string").withColumn("template", F.sha2("statement", 256))
     named = templates.select("template", "licence")
-    posted = _terms(templates).withColumnRenamed("key", "template")
+    posted = _terms(templates.select(F.col("template").alias("key"), "statement")).withColumnRenamed("key", "template")
     # Terms weigh by how few licences have them, however many wordings a licence has.
     licences = len({licence for licence, _ in TEMPLATES})
     idf = posted.join(named, "template").groupBy("term").agg((F.log((1 + licences) / (1 + F.count_distinct("licence"))) + 1).alias("idf"))
@@ -99,7 +103,7 @@ def match_statements(statements: DataFrame, least: float = 0.7) -> DataFrame:
     scored = both.join(own, "key").join(F.broadcast(norms), "template").withColumn(
         "score", F.round(F.col("dot") / (F.col("norm") * F.col("template_norm")), 12)).where(F.col("score") >= least)
     tag = F.regexp_replace(F.regexp_extract("statement", TAG, 1), r"(?i)(?:-only|-or-later|\+)(?![a-z0-9.+-])", "")
-    tagged = statements.select(F.sha2("statement", 256).alias("key"), F.lit(1.0).alias("score"), tag.alias("licence")).where("licence != ''")
+    tagged = statements.select("key", F.lit(1.0).alias("score"), tag.alias("licence")).where("licence != ''")
     best = scored.join(F.broadcast(named), "template").select("key", "score", "licence").union(tagged).groupBy("key").agg(
         F.min(F.struct((-F.col("score")).alias("s"), "licence")).alias("b"))
     return best.select("key", "b.licence", (-F.col("b.s")).alias("score"))
@@ -118,8 +122,9 @@ def licence_of_files(files: DataFrame, least: float = 0.7) -> DataFrame:
     said = F.when(is_licence_file | F.col("text").rlike(CUE), F.array_distinct(F.transform(
         F.filter(parts, lambda part: part.rlike(CUE) | (is_licence_file & (part == F.col("text")))), F.trim)))
     lines = files.select("path", is_licence_file.alias("shared"), F.explode(said).alias("statement"))
-    lines = lines.withColumn("key", F.sha2("statement", 256)).checkpoint()
-    matched = lines.drop("statement").distinct().join(match_statements(lines.select("statement").distinct(), least), "key")
+    # Found twice, once for the texts and once for who says them, so that no text is stored in between.
+    lines = lines.withColumn("key", F.sha2("statement", 256))
+    matched = lines.drop("statement").distinct().join(match_statements(lines.select("key", "statement"), least), "key")
     own = matched.groupBy("path", "shared").agg(F.min(F.struct((-F.col("score")).alias("s"), "licence")).alias("b")).select(
         "path", "shared", "b.licence", (-F.col("b.s")).alias("score")).checkpoint()
     offers = own.where("shared").groupBy(directory(F.col("path")).alias("above")).agg(

@@ -35,6 +35,8 @@ from snapcast.llm.shingles import BASE, UNDO, mix, powers
 GRAM = 24
 #: Text whose documents, or whose stretches' hashes, meet in one task.
 BUCKET_BYTES = 12_000_000
+#: Text of a task that is cut into stretches at once; they pack better in larger slices.
+TOGETHER = 4_000_000
 #: Bytes of differing stretches that meet in one task.
 STRETCH_BYTES = 2_500_000
 #: Differing stretches under one minimizer beyond which their windows are dealt out singly.
@@ -129,7 +131,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in by_bytes(batch, "text"):
+            for part in by_bytes(batch, "text", TOGETHER):
                 gram, content, text, start, windows = stretches(*text_bytes(part["text"]), length)
                 rows = np.empty(len(gram), HASHED)
                 rows["gram"], rows["content"] = (gram & np.uint64(2**32 - 1)).astype("u4"), content
@@ -168,7 +170,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
         """Texts by home bucket, compressed together."""
         packer = zstandard.ZstdCompressor(level=3)
         for batch in batches:
-            for part in by_bytes(batch, "text"):
+            for part in by_bytes(batch, "text", TOGETHER):
                 data, starts = text_bytes(part["text"])
                 doc, rows = part["doc_id"].to_numpy(), []
                 to = home(doc)

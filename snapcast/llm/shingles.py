@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 import pyarrow as pa
 
@@ -20,18 +18,14 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-@lru_cache(maxsize=2)
-def _powers(base: int, n: int) -> np.ndarray:
+def powers(base: np.uint64, n: int) -> np.ndarray:
+    """1, base, base**2, ... modulo 2**64: the first ``n``. Made anew for each slice, which takes
+    little next to its use, so that idle Python workers hold no tables."""
     out = np.full(n, base, np.uint64)
-    out[0] = 1
+    out[:1] = 1
     return np.multiply.accumulate(out)
 
 
-def powers(base: np.uint64, n: int) -> np.ndarray:
-    """1, base, base**2, ... modulo 2**64: the first ``n``."""
-    return _powers(int(base), 1 << max(22, int(n).bit_length()))[:n]
-
-
 def words_of(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(offsets, positions, hashes) of the words in texts given as bytes and text offsets.
 

@@ -45,7 +45,7 @@ class WordTokenizer:
     Texts that hold the wording of an added token are encoded as a whole.
     """
 
-    def __init__(self, spec: str, max_words: int = 1_000_000):
+    def __init__(self, spec: str, max_words: int = 200_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(spec)
         self.added = [t["content"].lower() for t in json.loads(spec)["added_tokens"]]

@@ -107,6 +107,13 @@ def test_documents_without_id_are_kept_and_redacted(spark):
     assert got == {(1, n, 0, text), (2, n, n, ""), (None, n, 0, text), (None, n + 16, 0, f"{text} password=abc123"), (None, 0, 0, "")}
 
 
+def test_each_text_under_one_id_is_redacted_by_itself(spark):
+    texts = ["password=abcdef12", "a longer start, then password=zyxwvu98", "nothing here"]  # made-up passwords
+    docs = configure(spark).createDataFrame([(7, t, "en", "s", 1) for t in texts], "doc_id long, text string, lang string, source string, n_chars long")
+    clean = corpus_pipeline.redact_secrets(spark, docs, "").collect()
+    assert sorted(r["text"] for r in clean) == ["[secret]", "a longer start, then [secret]", "nothing here"]
+
+
 def test_packing_keeps_every_token_once(docs, texts):
     spec = tokenizer_spec()
     rows = packing.pack(docs, spec).collect()
