@@ -93,9 +93,11 @@ def mix_sources(docs: DataFrame, entropy: float | None = None, max_repeats: floa
         (F.col("repeats") > whole) & (F.col("sum") <= (F.col("repeats") - whole) * F.col("tokens") + 0.5)).groupBy("_source").agg(F.max("at").alias("until"))
     rates = rates.join(limits, "_source", "left").fillna({"until": -1.0}).checkpoint()
 
-    used = with_rates(docs, rates).withColumn("block", block).withColumn(
+    # The documents' own columns stay in one, whatever their names.
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"), "doc_id", "source")
+    used = with_rates(rows, rates).withColumn("block", block).withColumn(
         "pass", F.explode(F.sequence(F.lit(0), whole.cast("int"))))
     place = _place(F.col("source"), F.col("pass"), F.col("block"), seed)
     return used.withColumn("_at", place).where((F.col("pass") < whole) | (F.col("_at") <= F.col("until"))).withColumn(
         "position", (F.col("pass") + F.col("_at")) / F.col("repeats")).select(
-        *docs.columns, "weight", "pass", "block", "position")
+        "_row.*", "weight", "pass", "block", "position")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapcast.llm import host_rules, jaccard_join, mixing, neighbours, packing, quality, repeats, secret_scan, whitening
-from snapcast.llm.tokens import tokenizer_spec
+from snapcast.llm.tokens import tokenizer_spec, with_token_counts
 from snapcast.session import configure
 
 BASE_KINDS = ("assign", "access", "hex")
@@ -68,15 +68,10 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return neighbours.nearest(vectors.where("vec_id % 50 = 0"), vectors, k=5)
 
 
-def with_words(docs: DataFrame) -> DataFrame:
-    """``docs`` with their number of words as ``n_tokens``, for weighing sources."""
-    return docs.withColumn("n_tokens", F.regexp_count("text", F.lit(r"\S+")))
-
-
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Where and how often each document stands in a mix of all sources, none repeated over twice."""
-    docs = with_words(table(spark, folder, "documents")).select("doc_id", "source", "n_tokens")
-    return mixing.mix_sources(docs, max_repeats=2.0)
+    docs = with_token_counts(table(spark, folder, "documents").select("doc_id", "source", "text"), tokenizer_spec())
+    return mixing.mix_sources(docs.drop("text").checkpoint(), max_repeats=2.0)  # texts are encoded once
 
 
 def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:

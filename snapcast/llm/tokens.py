@@ -5,15 +5,19 @@ from __future__ import annotations
 import json
 import os
 from bisect import bisect_left
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 from tokenizers import Tokenizer
 
-from snapcast.llm.arrays import gather_runs, starts_of
+from snapcast.llm.arrays import by_bytes, gather_runs, starts_of
 
 DEFAULT_FILE = "word_bpe_49k.json"
 
@@ -102,3 +106,17 @@ class WordTokenizer:
                 runs[i] = np.array(self.tokenizer.encode(texts[i].as_py(), add_special_tokens=False).ids, np.uint32)
             ids, offsets = np.concatenate(runs), starts_of([len(x) for x in runs])
         return offsets, ids
+
+
+def with_token_counts(docs: DataFrame, spec: str) -> DataFrame:
+    """``docs`` with ``n_tokens``: how many tokens each whole text has, none if it is null."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = word_tokenizer(spec)
+        for batch in batches:
+            for part in by_bytes(batch, "text"):
+                offsets, _ = tokenizer.encode(part["text"])
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(np.diff(offsets), pa.int64())], [*part.schema.names, "n_tokens"])
+
+    docs = docs.drop("n_tokens").withColumn("text", F.col("text").cast("string"))
+    return docs.mapInArrow(run, StructType([*docs.schema, StructField("n_tokens", LongType())]))

@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from snapcast.llm import fingerprints, jaccard_join, licenses, mixing, neighbours, packing, quality, repeats, secret_scan, token_trees
-from snapcast.llm.tokens import tokenizer_spec
+from snapcast.llm.tokens import tokenizer_spec, with_token_counts
 from snapcast.session import configure
 
 SCHEMA = "doc_id long, text string, source string, score double, kind string"
@@ -114,6 +114,20 @@ def test_each_text_under_one_id_is_redacted_by_itself(spark):
     assert sorted(r["text"] for r in clean) == ["[secret]", "a longer start, then [secret]", "nothing here"]
 
 
+def test_mixing_keeps_columns_named_like_its_own_figures(spark, docs):
+    clash = docs.withColumns({"n_tokens": F.length("text"), "tokens": F.lit("t"), "repeats": F.lit("r"), "until": F.lit(1), "share": F.lit(2)})
+    got = mixing.mix_sources(clash, max_repeats=2.0)
+    assert got.columns == [*clash.columns, "weight", "pass", "block", "position"]
+    assert {(r["tokens"], r["repeats"], r["until"], r["share"]) for r in got.collect()} == {("t", "r", 1, 2)}
+
+
+def test_token_counts_are_those_of_the_tokenizer(docs, texts):
+    spec = tokenizer_spec()
+    tokenizer = Tokenizer.from_str(spec)
+    got = {r["doc_id"]: r["n_tokens"] for r in with_token_counts(docs, spec).collect()}
+    assert got == {i: len(tokenizer.encode(t or "", add_special_tokens=False).ids) for i, t in enumerate(texts)}
+
+
 def test_packing_keeps_every_token_once(docs, texts):
     spec = tokenizer_spec()
     rows = packing.pack(docs, spec).collect()
