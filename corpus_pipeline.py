@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapcast.llm import jaccard_join, mixing, packing, quality, queries, secret_scan
-from snapcast.llm.tokens import tokenizer_spec
+from snapcast.llm.tokens import tokenizer_spec, with_token_counts
 from snapcast.session import configure, work_dir
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -51,7 +51,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Every document, those of small sources up to twice, so that large sources weigh less."""
     configure(spark)
-    return mixing.mix_sources(queries.with_words(docs), max_repeats=2.0).select(*COLUMNS)
+    counted = with_token_counts(docs.select(*COLUMNS), tokenizer_spec()).checkpoint()  # texts are encoded once
+    return mixing.mix_sources(counted, max_repeats=2.0).select(*COLUMNS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
