@@ -496,14 +496,16 @@ def game_name_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_user_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Upsert every user lookup load into a stored streamer table, in load order,
+    """Upsert the user lookup loads into a stored streamer table, one day after the other,
     and return the table."""
+    from snapcast.plans.daily import days_of
     from snapcast.plans.history import merge_latest
 
     cols = ["user_login", "display_name", "description", "profile_image_url", "created_at"]
-    rec = staging.user_records(_raw(spark, tables_dir, "users"))
+    raw = _raw(spark, tables_dir, "users")
     path = session.work_dir(spark, "streamers_upsert")
-    merge_latest(spark, path, rec, "user_id", cols)
+    for day in days_of(raw):
+        merge_latest(spark, path, staging.user_records(raw.where(F.to_date("loaded_at") == day)), "user_id", cols)
     from snapcast.operators.merge import read_or_empty
 
     schema = ("user_id string, user_login string, display_name string, description string, "
@@ -597,11 +599,11 @@ def transform_run(spark: SparkSession, tables_dir: str, now: dt.datetime = BUILD
     return out
 
 
-def strict_type_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream values a strict typed read would reject; the tolerant run routes them
-    to a quarantine folder and returns them."""
+def strict_type_check(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
+    """Stream values a strict typed read would reject. A ``strict`` run stops if there are any;
+    a tolerant one writes them to a quarantine folder and returns them."""
     from snapcast.plans.checks_raw import enforce_types, strict_type_failures
 
     failures = strict_type_failures(_raw(spark, tables_dir, "streams"))
-    enforce_types(failures, strict=False, quarantine=f"{session.work_dir(spark, 'type_quarantine')}")
+    enforce_types(failures, strict=strict, quarantine=f"{session.work_dir(spark, 'type_quarantine')}")
     return failures

@@ -1,25 +1,27 @@
-"""Stored tables on Parquet: create, append, merge by key, high-water marks.
+"""Reading, merging and measuring stored tables.
 
-There is no transactional table format here, so merges are expressed with what
-plain Parquet offers: appends of new files, and dynamic partition overwrite, which
-replaces exactly the partitions present in the written DataFrame. A merge
-therefore rewrites only the partitions its input touches, and every write is
-idempotent: running it again with the same input gives the same table.
+Raw tables only grow and are plain Parquet folders. Tables that are also changed, such as facts
+and latest records, are versioned (``operators.stored``): a merge writes the partitions it touches
+beside the old ones and then switches to them, so a run that stops half-way loses no row.
+``read_table`` reads both kinds.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import re
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from snapcast.operators.dedup import keep_first
+from snapcast.operators.stored import add_rows, current, open_table, partition_values, replace_partitions
+
 
 def read_table(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None when it does not exist yet."""
+    """The table at ``path``, or None when it does not exist yet."""
+    if current(spark, path)[0]:
+        return open_table(spark, path)
     try:
         return spark.read.parquet(path)
     except AnalysisException as error:
@@ -52,12 +54,6 @@ def append(df: DataFrame, path: str, partition_by: list[str] | None = None) -> N
     w.parquet(path)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Replace only the partitions that occur in ``df``; others stay untouched."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*partition_by).parquet(path))
-
-
 def touched_values(df: DataFrame, col: str) -> list:
     """Distinct values of a partition column in a DataFrame about to be written.
 
@@ -73,7 +69,8 @@ def merge_by_key(spark: SparkSession, path: str, source: DataFrame, key: list[st
 
     Matching keys are replaced and others inserted; a key must never move between
     partitions (the partition column is derived from the key). Only the partitions
-    ``source`` touches are read and rewritten. The first call creates the table.
+    ``source`` touches are read, and written anew beside the old ones. The first call
+    creates the table.
 
     With ``order`` (sort expressions over columns of both sides), the row that
     sorts first wins instead of the incoming one, so re-applying an older input
@@ -81,7 +78,7 @@ def merge_by_key(spark: SparkSession, path: str, source: DataFrame, key: list[st
     """
     existing = read_table(spark, path)
     if existing is None:
-        append(source, path, [partition_col])
+        add_rows(source, path, partition_col)
         return
     parts = touched_values(source, partition_col)
     if not parts:
@@ -91,31 +88,22 @@ def merge_by_key(spark: SparkSession, path: str, source: DataFrame, key: list[st
     if order is None:
         merged = old.join(source.select(*key), key, "left_anti").unionByName(source)
     else:
-        from snapcast.operators.dedup import keep_first
-
         both = old.withColumn("_src", F.lit(0)).unionByName(source.withColumn("_src", F.lit(1)))
         merged = keep_first(both, key, [*order, F.col("_src").desc()]).drop("_src")
-    overwrite_partitions(merged, path, [partition_col])
-
-
-def partition_values(table: DataFrame, col: str) -> list[str]:
-    """Values of a partition column, read from the table's file listing (which
-    Spark holds once the table is opened), without running a job."""
-    pattern = re.compile(rf"/{re.escape(col)}=([^/]+)/")
-    return sorted({unquote(m.group(1)) for f in table.inputFiles() if (m := pattern.search(f))})
+    replace_partitions(merged, path, partition_col)
 
 
 def high_water_mark(spark: SparkSession, path: str, ts_col: str, date_col: str,
                     where=None):
-    """Largest ``ts_col`` in the table, or None when it is absent or empty.
+    """Largest ``ts_col`` in the versioned table, or None when it is absent or empty.
 
-    Reads only the newest date partitions that hold qualifying rows: the partition
-    list comes from the file listing, and each probe scans one date.
+    Reads only the newest date partitions that hold qualifying rows: the dates come from
+    the table's list of folders, and each probe scans one date.
     """
     table = read_table(spark, path)
     if table is None:
         return None
-    dates = [d for d in reversed(partition_values(table, date_col)) if d != "__HIVE_DEFAULT_PARTITION__"]
+    dates = [d for d in reversed(partition_values(spark, path, date_col)) if d != "__HIVE_DEFAULT_PARTITION__"]
     for d in dates:
         part = table.where(F.col(date_col) == F.lit(d).cast(table.schema[date_col].dataType))
         if where is not None:

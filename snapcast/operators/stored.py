@@ -13,6 +13,7 @@ One writer at a time may change a table; of two that finish together, the second
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,8 +36,12 @@ def current(spark: SparkSession, path: str) -> tuple[int, list[str]]:
     numbers = [int(name) for name in _children(spark, f"{path}/{VERSIONS}") if name.isdigit()]
     if not numbers:
         return 0, []
-    text = spark.read.text(f"{path}/{VERSIONS}/{max(numbers):012d}", wholetext=True).first()
-    return max(numbers), text[0].splitlines() if text else []
+    files, where = _files(spark, f"{path}/{VERSIONS}/{max(numbers):012d}")
+    opened = files.open(where)
+    try:
+        return max(numbers), spark._jvm.org.apache.commons.io.IOUtils.toString(opened, "UTF-8").splitlines()
+    finally:
+        opened.close()
 
 
 def read_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -48,6 +53,20 @@ def read_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return rows.select(*spark.createDataFrame([], schema).columns)
 
 
+def open_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table's current rows with the columns they were written with; None without any."""
+    _, folders = current(spark, path)
+    if not folders:
+        return None
+    return spark.read.option("basePath", path).parquet(*[f"{path}/{f}" for f in folders]).drop("write")
+
+
+def partition_values(spark: SparkSession, path: str, partition: str) -> list[str]:
+    """Values of the partition column, in order, from the list of folders alone."""
+    names = {partition_of(f) for f in current(spark, path)[1]}
+    return sorted(n.split("=", 1)[1] for n in names if n.startswith(f"{partition}="))
+
+
 def write_folder(rows: DataFrame, path: str, partition: str | None = None) -> list[str]:
     """Write ``rows`` beside the table, without changing it. Returns the new folders: one for
     each value of ``partition``, or a single one."""
@@ -77,17 +96,26 @@ def switch(spark: SparkSession, path: str, version: int, folders: list[str]) ->
 
 def partition_of(folder: str) -> str:
     """The last part of a folder name, such as ``day=2026-02-01``."""
-    return folder.rsplit("/", 1)[-1]
+    return unquote(folder.rsplit("/", 1)[-1])
+
+
+def add_rows(rows: DataFrame, path: str, partition: str | None = None) -> None:
+    """Add rows to the table, which is created by the first."""
+    version, folders = current(rows.sparkSession, path)
+    if added := write_folder(rows, path, partition):
+        switch(rows.sparkSession, path, version, folders + added)
 
 
-def replace_partitions(rows: DataFrame, path: str, partition: str, values: list) -> None:
-    """Replace all rows whose ``partition`` is among ``values`` by ``rows``, which hold only such
-    values. Other partitions stay as they are. Doing it again with the same rows changes nothing."""
+def replace_partitions(rows: DataFrame, path: str, partition: str, values: list | None = None) -> None:
+    """Replace the partitions that ``rows`` has, and those of ``values``, by ``rows``. Other
+    partitions stay as they are. ``rows`` may read the table itself, and doing it again with
+    the same rows changes nothing. It also joins the many small folders of a closed day."""
     spark = rows.sparkSession
     version, folders = current(spark, path)
-    gone = {f"{partition}={v}" for v in values}
     added = write_folder(rows, path, partition)
-    switch(spark, path, version, [f for f in folders if partition_of(f) not in gone] + added)
+    gone = {partition_of(f) for f in added} | {f"{partition}={v}" for v in values or []}
+    if gone:
+        switch(spark, path, version, [f for f in folders if partition_of(f) not in gone] + added)
 
 
 def replace_all(rows: DataFrame, path: str) -> None:

@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from snapcast.functions.json import json_array
 from snapcast.functions.keys import key_text, snapshot_time, surrogate_key, utc_date
 from snapcast.operators.dedup import keep_first
-from snapcast.operators.merge import append, high_water_mark, merge_by_key, read_or_empty, ts_literal
+from snapcast.operators.merge import high_water_mark, merge_by_key, read_or_empty, ts_literal
+from snapcast.operators.stored import add_rows
 from snapcast.plans.staging import (
     STG_GAMES_SQL, STG_STREAMS_SQL, STG_USERS_SQL, STREAM_COLUMNS, STREAM_RECORDS_SQL, stream_records,
 )
@@ -160,7 +161,7 @@ def build_fact(spark: SparkSession, stage, raw_streams: DataFrame, path: str,
     if mark is not None:
         rows = rows.where(F.col("snapshot_timestamp") > ts_literal(mark))
     out = for_storage(fact_rows(rows, now))
-    append(out, path, [DATE_COL])
+    add_rows(out, path, DATE_COL)
     return 1
 
 
@@ -177,7 +178,7 @@ def build_fact_from_staged(spark: SparkSession, stg: DataFrame, path: str, now:
         rows = rows.where(F.col("snapshot_timestamp") == ts_literal(newest))
     elif mode != "all":
         raise ValueError(f"unknown fact build mode {mode!r}")
-    append(for_storage(fact_rows(rows, now)), path, [DATE_COL])
+    add_rows(for_storage(fact_rows(rows, now)), path, DATE_COL)
     return 1
 
 

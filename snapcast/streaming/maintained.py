@@ -4,8 +4,8 @@ Each query is a checkpointed Structured Streaming query whose ``foreachBatch``
 
 1. merges the batch's stream records into a stored staging table partitioned by
    snapshot hour, keeping the de-duplication survivor rule across batches;
-2. recomputes derived tables only for the hours the batch touched, with dynamic
-   partition overwrite.
+2. recomputes derived tables only for the hours the batch touched, and switches those
+   to the new rows at once.
 
 Every step is a deterministic function of stored state plus the batch, so a batch
 replayed after a crash or restart rewrites the same partitions with the same
@@ -26,10 +26,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapcast.operators.dedup import keep_first
-from snapcast.operators.merge import (
-    append, high_water_mark, merge_by_key, overwrite_partitions, read_or_empty, read_table,
-    touched_values, ts_literal,
-)
+from snapcast.operators.merge import high_water_mark, merge_by_key, read_or_empty, read_table, touched_values, ts_literal
+from snapcast.operators.stored import add_rows, replace_partitions
 from snapcast.plans import analytics, marts, reports
 from snapcast.plans.history import KEY_BUCKETS
 from snapcast.plans.staging import STREAM_COLUMNS, stream_records, user_records
@@ -63,7 +61,7 @@ def merge_stage(spark: SparkSession, path: str, raw_batch: DataFrame) -> list:
         both = existing.where(_in_hours(hours)).select(*STAGE_COLUMNS).unionByName(rec)
     merged = keep_first(both, ["stream_id", "snapshot_timestamp"],
                         [F.col("source_file").asc(), F.col("position").asc()])
-    overwrite_partitions(merged, path, [HOUR])
+    replace_partitions(merged, path, HOUR)
     return hours
 
 
@@ -72,8 +70,8 @@ def refresh(spark: SparkSession, stage_path: str, out_path: str, hours: list, fn
     those hours of ``out_path``. ``fn`` maps staged rows to rows with ``HOUR``."""
     if not hours:
         return
-    part = spark.read.parquet(stage_path).where(_in_hours(hours))
-    overwrite_partitions(fn(part), out_path, [HOUR])
+    part = read_table(spark, stage_path).where(_in_hours(hours))
+    replace_partitions(fn(part), out_path, HOUR, hours)
 
 
 def _per_hour_summary(stg: DataFrame) -> DataFrame:
@@ -262,9 +260,9 @@ def advance_fact(raw_batch: DataFrame, batch_id: int, path: str,
     in_dates = None if existing is None else existing.where(F.col(marts.DATE_COL).isin(dates))
     if in_dates is not None and not in_dates.where(F.col("batch_id") == F.lit(batch_id)).isEmpty():
         keep = in_dates.where(F.col("batch_id") != F.lit(batch_id)).select(*rows.columns)
-        overwrite_partitions(keep.unionByName(rows), path, [marts.DATE_COL])
+        replace_partitions(keep.unionByName(rows), path, marts.DATE_COL)
     else:
-        append(rows, path, [marts.DATE_COL])
+        add_rows(rows, path, marts.DATE_COL)
 
 
 def stream_fact(stream: DataFrame, path: str, checkpoint: str, now: dt.datetime | None = None,

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from conftest import landed, stream, ts
 from snapcast.operators.merge import read_table
+from snapcast.operators.stored import current
 from snapcast.plans import marts, reports, staging
 
 T1, T2, T3 = "2025-11-01 10:00:00", "2025-11-01 10:15:00", "2025-11-01 10:30:00"
@@ -109,7 +110,8 @@ def test_fact_builds(spark, tmp_path, schedule, mode, expected):
 def test_fact_partitioned_by_snapshot_date(spark, tmp_path):
     path = str(tmp_path / "fact")
     marts.build_fact(spark, staging.stg_streams, _loads_upto(spark, 3), path, NOW, mode="all")
-    assert (tmp_path / "fact" / "snapshot_date=2025-11-01").is_dir()
+    folders = [f for f in current(spark, path)[1] if f.endswith("/snapshot_date=2025-11-01")]
+    assert folders and all((tmp_path / "fact" / f).is_dir() for f in folders)
 
 
 def test_top_streamers(raw):
@@ -152,12 +154,16 @@ def test_merge_rewrites_only_touched_partitions(spark, tmp_path):
     rows = [("a", "2026-02-01", 1), ("b", "2026-02-02", 1)]
     df = spark.createDataFrame(rows, "k string, d string, v int")
     merge_by_key(spark, path, df, ["k"], "d")
-    untouched = sorted(os.listdir(tmp_path / "t" / "d=2026-02-01"))
+
+    def untouched():
+        return [(f, sorted(os.listdir(tmp_path / "t" / f))) for f in current(spark, path)[1] if f.endswith("d=2026-02-01")]
+
+    before = untouched()
     upd = spark.createDataFrame([("b", "2026-02-02", 2), ("c", "2026-02-02", 3)], "k string, d string, v int")
     merge_by_key(spark, path, upd, ["k"], "d")
     merge_by_key(spark, path, upd, ["k"], "d")
-    assert sorted(os.listdir(tmp_path / "t" / "d=2026-02-01")) == untouched
-    got = sorted(tuple(r) for r in spark.read.parquet(path).select("k", "v").collect())
+    assert len(before) == 1 and untouched() == before
+    got = sorted(tuple(r) for r in read_table(spark, path).select("k", "v").collect())
     assert got == [("a", 1), ("b", 2), ("c", 3)]
 
 
@@ -171,6 +177,6 @@ def test_user_upserts_in_any_grouping_give_the_same_table(spark, tmp_path, raw):
     for _, loaded_at, _ in reversed(USER_LOADS):  # out of order, and one load twice
         merge_latest(spark, each, rec.where(F.col("loaded_at") == ts(loaded_at)), "user_id", cols)
     merge_latest(spark, each, rec.where(F.col("loaded_at") == ts(T1)), "user_id", cols)
-    pick = lambda p: sorted(tuple(r) for r in spark.read.parquet(p).select("user_id", *cols, "loaded_at").collect())
+    pick = lambda p: sorted(tuple(r) for r in read_table(spark, p).select("user_id", *cols, "loaded_at").collect())
     assert pick(one) == pick(each)
     assert {r[0]: r[2] for r in pick(each)} == {"u1": "Ada2", "u2": "Bo", "u3": "Cy"}

@@ -7,6 +7,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from snapcast.operators.merge import read_table
+from snapcast.operators.stored import add_rows
 from snapcast.plans import analytics, marts, monitoring, reports, staging
 from snapcast.sources import raw_tables
 from snapcast.sources.landed import read_landed
@@ -104,7 +106,7 @@ def test_ingest_and_fact_stream_exactly_once(spark, small, tmp_path):
     assert got == want
     want_keys = sorted(r.stream_snapshot_id for r in
                        marts.fact_rows(staging.stg_streams(read_landed(spark, small, "streams")), None).collect())
-    got_keys = sorted(r.stream_snapshot_id for r in spark.read.parquet(fact).collect())
+    got_keys = sorted(r.stream_snapshot_id for r in read_table(spark, fact).collect())
     assert got_keys == want_keys
 
 
@@ -116,17 +118,17 @@ def test_fact_batch_replay_repairs_partial_write(spark, small, tmp_path):
     path = str(tmp_path / "fact")
     maintained.advance_fact(first, 0, path)
     maintained.advance_fact(second, 1, path)
-    once = sorted(r.stream_snapshot_id for r in spark.read.parquet(path).collect())
+    once = sorted(r.stream_snapshot_id for r in read_table(spark, path).collect())
     # Replaying batch 1 (as after a crash between write and checkpoint commit).
     maintained.advance_fact(second, 1, path)
-    assert sorted(r.stream_snapshot_id for r in spark.read.parquet(path).collect()) == once
+    assert sorted(r.stream_snapshot_id for r in read_table(spark, path).collect()) == once
     # A half-written batch: drop part of batch 1's rows, then replay it.
-    t = spark.read.parquet(path)
+    t = read_table(spark, path)
     partial = t.where((F.col("batch_id") == 0) | (F.hash("stream_snapshot_id") % 2 == 0))
     broken = str(tmp_path / "broken")
-    partial.write.partitionBy("snapshot_date").parquet(broken)
+    add_rows(partial, broken, "snapshot_date")
     maintained.advance_fact(second, 1, broken)
-    assert sorted(r.stream_snapshot_id for r in spark.read.parquet(broken).collect()) == once
+    assert sorted(r.stream_snapshot_id for r in read_table(spark, broken).collect()) == once
 
 
 def test_capture_summary_counts_a_late_reload_once(spark, tmp_path):
