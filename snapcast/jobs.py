@@ -378,6 +378,27 @@ def flatten_raw_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitoring.flatten_loads(_landed(spark, tables_dir))
 
 
+def hours_watched(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours live and hours watched per streamer, game and day, by capture time."""
+    from snapcast.plans import viewing
+
+    return viewing.hours_watched(viewing.captured_streams(_raw(spark, tables_dir, "streams")))
+
+
+def streamer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of the streamers first captured on a day are live again on each later day."""
+    from snapcast.plans import viewing
+
+    return viewing.streamer_retention(viewing.captured_streams(_raw(spark, tables_dir, "streams")))
+
+
+def related_games(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every two games with streamers in common, and how alike their sets of streamers are."""
+    from snapcast.plans import viewing
+
+    return viewing.related_games(_stg_streams(spark, tables_dir))
+
+
 def capture_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs of quarter hours in which a collector captured nothing."""
     from snapcast.plans import capture_audit

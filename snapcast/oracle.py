@@ -8,6 +8,7 @@ as views under their names (``stream_files``, ``user_files``, ``game_files``,
 
 from snapcast.plans import (
     analytics, audience, capture_audit, checks_raw, daily, history, marts, monitoring, quality_checks, reports, staging,
+    viewing,
 )
 from snapcast.sources import capture
 
@@ -70,5 +71,8 @@ ORACLE_SQL: dict[str, str] = {
     "capture_outages": capture_audit.CAPTURE_OUTAGES_SQL,
     "raw_key_profile": capture_audit.RAW_KEY_PROFILE_SQL,
     "capture_lookup_calls": capture_audit.CAPTURE_LOOKUP_CALLS_SQL,
+    "hours_watched": viewing.HOURS_WATCHED_SQL,
+    "streamer_retention": viewing.STREAMER_RETENTION_SQL,
+    "related_games": viewing.RELATED_GAMES_SQL,
     "transform_run": marts.TRANSFORM_RUN_SQL,
 }

@@ -8,6 +8,7 @@ from snapcast import jobs
 from snapcast.sources.raw_tables import LANDED_SCHEMA
 
 PAGES_SCHEMA = "capture_id string, page int, fetched_at timestamp_ntz, body string"
+CALLS_SCHEMA = "capture_id string, entity string, call int, requested_at timestamp_ntz, ids array<string>, status int"
 JOBS = [n for n in dir(jobs) if not n.startswith("_") and callable(getattr(jobs, n))
         and getattr(getattr(jobs, n), "__module__", "") == "snapcast.jobs"]
 
@@ -18,6 +19,7 @@ def empty_dir(spark, tmp_path_factory):
     for table in ("stream_files", "user_files", "game_files"):
         spark.createDataFrame([], LANDED_SCHEMA).write.parquet(str(folder / f"{table}.parquet"))
     spark.createDataFrame([], PAGES_SCHEMA).write.parquet(str(folder / "api_pages.parquet"))
+    spark.createDataFrame([], CALLS_SCHEMA).write.parquet(str(folder / "lookup_calls.parquet"))
     return str(folder)
 
 
