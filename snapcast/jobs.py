@@ -167,6 +167,14 @@ def daily_refresh_reports(spark: SparkSession, tables_dir: str, root: str | None
     return daily.read_reports(spark, root)
 
 
+def recover_cut_files(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Load the whole records of files that were cut off during upload into the warehouse under
+    ``root``, and report what each had left. Without ``root``, the warehouse starts in a new folder."""
+    from snapcast.plans import recovery
+
+    return recovery.recover_cut_files(spark, _landed(spark, tables_dir), root or session.work_dir(spark, "recovered"), BUILD_TIME)
+
+
 # --- analytics over staged streams -------------------------------------------
 
 def _over_stg(fn):

@@ -64,6 +64,26 @@ def _bring_up_to_date(spark: SparkSession, path: str, schema: str, records: Data
     return read_stored(spark, path, schema)
 
 
+def update_dimensions(spark: SparkSession, root: str, raw_users: DataFrame, raw_games: DataFrame,
+                      now: dt.datetime) -> tuple[DataFrame, DataFrame]:
+    """Take raw files of users and games, of any age, into the latest records and rebuild both
+    dimensions. Returns the latest users and games."""
+    users = _bring_up_to_date(spark, f"{root}/users", USERS, staging.user_records(raw_users), "user_id")
+    games = _bring_up_to_date(spark, f"{root}/games", GAMES, staging.game_records(raw_games), "game_id")
+    replace_all(marts.dim_streamers(users, now), f"{root}/dim_streamers")
+    replace_all(marts.dim_games(games, now), f"{root}/dim_games")
+    return users, games
+
+
+def store_snapshots(spark: SparkSession, root: str, days: list[dt.date], now: dt.datetime) -> DataFrame:
+    """Make the fact hold the snapshots that the raw tables have of ``days``, and return their staged
+    rows. Snapshots are named by load time, so a day's files make that day's snapshots and no others."""
+    raw = raw_tables.read_raw(spark, root, "streams").where(F.col("load_date").isin(days))
+    staged = staging.stg_streams(raw, "source_file").checkpoint()
+    replace_partitions(marts.for_storage(marts.fact_rows(staged, now, "source_file")), f"{root}/fact", marts.DATE_COL, days)
+    return staged
+
+
 def _ranked(rows: DataFrame, report: str, name: str, value: str) -> DataFrame:
     """Report rows with their positions. A report has ten rows, or one for each game name."""
     order = Window.orderBy(F.col(value).desc_nulls_last(), F.col(name).asc_nulls_last())
@@ -104,13 +124,8 @@ def refresh(spark: SparkSession, landed: DataFrame, root: str, day: dt.date, now
     def raw(feed: str) -> DataFrame:
         return raw_tables.read_raw(spark, root, feed).where(F.col("load_date") == day)
 
-    users = _bring_up_to_date(spark, f"{root}/users", USERS, staging.user_records(raw("users")), "user_id")
-    games = _bring_up_to_date(spark, f"{root}/games", GAMES, staging.game_records(raw("games")), "game_id")
-    replace_all(marts.dim_streamers(users, now), f"{root}/dim_streamers")
-    replace_all(marts.dim_games(games, now), f"{root}/dim_games")
-    # Snapshots are named by load time, so a day's files make that day's snapshots and no others.
-    staged = staging.stg_streams(raw("streams"), "source_file").checkpoint()
-    replace_partitions(marts.for_storage(marts.fact_rows(staged, now, "source_file")), f"{root}/fact", marts.DATE_COL, [day])
+    users, games = update_dimensions(spark, root, raw("users"), raw("games"), now)
+    staged = store_snapshots(spark, root, [day], now)
     # Keys of staged rows and facts hold the snapshot time: the day's rows can only repeat each other.
     checks = quality_checks.quality_report(staged, users, games, read_fact(spark, root).where(F.col(marts.DATE_COL) == day))
     replace_partitions(checks.withColumn("run_day", F.lit(day)), f"{root}/checks", "run_day", [day])

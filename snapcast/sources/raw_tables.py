@@ -166,7 +166,7 @@ def read_raw(spark: SparkSession, root: str, feed: str, bucketed: bool = True) -
         return spark.table(raw_streams_table(spark, root))
     raw = read_table(spark, raw_path(root))
     if raw is None:
-        return spark.createDataFrame([], LANDED_SCHEMA)
+        return spark.createDataFrame([], LANDED_SCHEMA).withColumn("load_date", F.to_date("loaded_at"))
     return raw.where(F.col("table_name") == feed)
 
 
