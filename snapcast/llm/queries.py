@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from snapcast.llm import host_rules, jaccard_join, mixing, neighbours, packing, quality, repeats, secret_scan, whitening
 from snapcast.llm.tokens import tokenizer_spec, with_token_counts
-from snapcast.session import configure
+from snapcast.session import configure, work_dir
 
 BASE_KINDS = ("assign", "access", "hex")
 #: Rows whose labels are kept for testing, as an SQL condition.
@@ -19,17 +19,18 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return configure(spark).read.parquet(f"{folder}/{name}.parquet")
 
 
-def secret_scans(spark: SparkSession, folder: str) -> DataFrame:
-    """Secrets of every document: counts by kind and where each one is."""
+def secret_scans(spark: SparkSession, folder: str, ledger: str | None = None) -> DataFrame:
+    """Secrets of every document: counts by kind and where each one is. Texts that the stored
+    ``ledger`` knows aren't scanned again; without one, a new ledger is begun."""
     versions = table(spark, folder, "documents").select(F.col("doc_id").alias("path"), "text")
-    ledger = secret_scan.scan_unseen(versions).checkpoint()
+    scanned = secret_scan.scan_stored(versions, ledger or work_dir(spark, "secret_ledger"))
     found = F.col("findings")
     base = F.filter(found, lambda f: f["kind"].isin(*BASE_KINDS))
 
     def count(kind: str) -> Column:
         return F.size(F.filter(found, lambda f: f["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
-    return secret_scan.findings(versions, ledger).select(
+    return scanned.select(
         F.col("path").alias("doc_id"), *map(count, BASE_KINDS), F.sha2(secret_scan.span_list(base), 256).alias("base_sha256"),
         secret_scan.span_list(found).alias("spans"))
 

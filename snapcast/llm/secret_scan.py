@@ -17,6 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from snapcast.operators.stored import add_rows, open_table
+
 LEDGER = "blob string, rules array<string>, findings array<struct<start:int, rank:int, end:int, kind:string>>"
 
 
@@ -116,6 +118,17 @@ def findings(versions: DataFrame, ledger: DataFrame, rules: tuple[Rule, ...] = R
     return out.select(F.col("_path.path").alias("path"), "blob", F.coalesce("findings", none).alias("findings"))
 
 
+def scan_stored(versions: DataFrame, path: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """``findings`` of every row of ``versions``, by the ledger stored at ``path``.
+
+    What the ledger lacks is scanned and added first, all at once: a run that stops before that
+    leaves it as it was, and the next run scans only blobs and rules that no earlier one did.
+    """
+    spark = versions.sparkSession
+    add_rows(scan_unseen(versions, open_table(spark, path), rules), path)
+    return findings(versions, open_table(spark, path), rules)
+
+
 def span_list(found: Column) -> Column:
     """``kind:start:end`` of findings, by start and then rule order, joined by commas."""
     return F.array_join(F.transform(found, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])), ",")
