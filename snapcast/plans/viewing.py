@@ -41,9 +41,11 @@ def captured_streams(streams: DataFrame) -> DataFrame:
     every streams file that lists it, from the file's earliest readable load."""
     records = stream_records(streams).select(
         "source_file", "loaded_at", "position", "stream_id", "user_id", "game_id", "viewer_count")
-    # Records meet the few columns of their file; file texts never move.
-    rows = records.join(capture_spans(streams), ["source_file", "loaded_at"])
-    return keep_first(rows, ["source_file", "stream_id"], [F.col("position").asc()]).select(
+    # Records meet the few columns of their file; file texts never move. Spark takes the records for as
+    # small as their compressed files and would broadcast them all, so a merge join is asked for.
+    rows = records.join(capture_spans(streams).hint("merge"), ["source_file", "loaded_at"])
+    # A file has one load here; naming it lets the records stay where the join has put them.
+    return keep_first(rows, ["source_file", "loaded_at", "stream_id"], [F.col("position").asc()]).select(
         "capture_time", "seconds", "stream_id", "user_id", "game_id", "viewer_count")
 
 

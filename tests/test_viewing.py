@@ -63,3 +63,19 @@ def test_games_are_related_by_shared_streamers(spark):
         (name(1, "100000"), "2026-02-01 10:00:01", records), (name(1, "100000"), "2026-02-02 10:00:01", records)]))
     got = sorted(tuple(r) for r in viewing.related_games(staged).collect())
     assert got == [("a", "b", 4, 3, 3, 0.75), ("a", "c", 4, 2, 1, 0.2), ("b", "c", 3, 2, 1, 0.25)]
+
+
+def stored(spark, folder):
+    """A capture read from a file, which Spark takes for as small as its records are compressed."""
+    rows = landed(configure(spark), [(name(1, "100000"), "2026-02-01 10:00:01", [stream("s1", "u1", "g1", 12)])])
+    rows.write.parquet(str(folder / "streams"))
+    return spark.read.parquet(str(folder / "streams"))
+
+
+def plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_hours_watched_broadcasts_no_records(spark, tmp_path):
+    found = plan(viewing.hours_watched(viewing.captured_streams(stored(spark, tmp_path))))
+    assert "SortMergeJoin" in found and "Broadcast" not in found
