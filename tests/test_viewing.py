@@ -79,3 +79,8 @@ def plan(df):
 def test_hours_watched_broadcasts_no_records(spark, tmp_path):
     found = plan(viewing.hours_watched(viewing.captured_streams(stored(spark, tmp_path))))
     assert "SortMergeJoin" in found and "Broadcast" not in found
+
+
+def test_streamer_retention_broadcasts_no_records(spark, tmp_path):
+    found = plan(viewing.streamer_retention(viewing.captured_streams(stored(spark, tmp_path))))
+    assert "SortMergeJoin [source_file" in found
