@@ -199,9 +199,10 @@ def lookup_coverage(landed: DataFrame) -> DataFrame:
     )).distinct()
     returned = rec.where(F.col("table_name").isin("users", "games") & F.col("id").isNotNull()).select(
         *cap, F.when(F.col("table_name") == "users", F.lit("user")).otherwise(F.lit("game")).alias("kind"),
-        "id", F.lit(True).alias("_found"),
-    ).distinct()
-    matched = wanted.join(returned, [*cap, "kind", "id"], "left")
+        "id",
+    ).distinct().withColumn("_found", F.lit(True))
+    # Spark takes these ids for as small as their compressed files and would broadcast them all.
+    matched = wanted.join(returned.hint("merge"), [*cap, "kind", "id"], "left")
     per = matched.groupBy(*cap).agg(
         F.count_if(F.col("kind") == "user").alias("users"),
         F.count_if((F.col("kind") == "user") & F.col("_found").isNotNull()).alias("users_found"),

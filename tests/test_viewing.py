@@ -9,7 +9,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from snapcast.plans import viewing
+from snapcast.plans import monitoring, viewing
 from snapcast.plans.staging import stg_streams
 from snapcast.session import configure
 from conftest import landed, stream
@@ -84,3 +84,8 @@ def test_hours_watched_broadcasts_no_records(spark, tmp_path):
 def test_streamer_retention_broadcasts_no_records(spark, tmp_path):
     found = plan(viewing.streamer_retention(viewing.captured_streams(stored(spark, tmp_path))))
     assert "SortMergeJoin [source_file" in found
+
+
+def test_lookup_coverage_broadcasts_no_ids(spark, tmp_path):
+    rows = stored(spark, tmp_path).withColumn("table_name", F.lit("streams"))
+    assert "SortMergeJoin [collector" in plan(monitoring.lookup_coverage(rows))
