@@ -1,8 +1,9 @@
 """Groups of documents whose word shingles largely agree, without losing a link.
 
-1. Each document's shingles are dealt into so many parts that the differences of two linked
-   documents can't touch them all, so they agree on at least one whole part. Hashes of
-   whole parts bring possible partners together; few others share one.
+1. Each document's shingles are hashed in many ways, and the smallest hash of each is kept.
+   Two sets have the same one as often as their similarity says, so short runs of these
+   minima, taken as one value each, bring linked documents together. Documents that only share a
+   passage hardly ever agree on a whole run.
 2. Within each group of possible partners, signature trees (bitmaps OR-combined upward,
    with size ranges) are walked against each other; node pairs whose largest possible
    overlap is too small are dropped, and the remaining pairs are compared exactly.
@@ -29,55 +30,50 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapcast.llm import signature_tree
-from snapcast.llm.arrays import by_bytes
+from snapcast.llm.arrays import by_bytes, starts_of
 from snapcast.llm.components import connected_components
-from snapcast.llm.shingles import mix, shingle_sets
+from snapcast.llm.shingles import BASE, mix, shingle_sets
 
 #: Weight of the documents compared within one task at most on either side. A document
 #: weighs one, and one more for every so many shingles, so long texts don't fill a task.
 BLOCK = 4_096
 SHINGLES_PER_WEIGHT = 1_024
-#: Text behind the part hashes that meet in one task.
+#: Text behind the band hashes that meet in one task, and such tasks' links that meet in one.
 BUCKET_BYTES = 16_000_000
-#: Sizes at which the number of parts changes.
-BANDS = np.unique(np.rint(1.5 ** np.arange(0, 100)).astype(np.int64))
+BUCKETS_PER_HOME = 8
+#: Smallest hashes taken of each set at most.
+MINIMA = 1_024
+#: A shorter text counts as one of this many bytes, since all have as many band hashes.
+LEAST_BYTES = 2_000
+#: Documents whose band hashes are held at once in a task.
+TOGETHER = 2_000
 
 
 @lru_cache(maxsize=None)
-def parts_for(largest: int, percent: int) -> tuple[int, int]:
-    """(parts, spare) for sets of up to ``largest`` members: with one part more than linked
-    sets can have differences, they must agree on one, and ``spare`` parts make up for empty ones.
-
-    Differences fall into parts at random and often share one. So large sets do with fewer
-    and larger parts, as long as the chance that differences touch every part stays below 1e-12,
-    no more than that of colliding hashes. Larger parts are rarely equal by accident.
-    """
-    differences = 2 * largest * (100 - percent) // (100 + percent)
-    if not differences:
-        return 1, 0
-    spare = 3 + differences // 16
-    n = np.arange(2, differences + 1 + spare)
-    enough = n[n * np.log1p(-((1 - 1 / n) ** differences)) <= np.log(1e-12)]
-    return (int(enough[0]), int(enough[0])) if len(enough) else (differences + 1 + spare, spare)
-
-
-def part_hashes(s: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of whole parts of a sorted set, for each size band that a linked partner,
-    or the set itself if larger, may lie in."""
-    own = int(np.searchsorted(BANDS, len(s), "right")) - 1
-    last = int(np.searchsorted(BANDS, len(s) * 100 // percent, "right")) - 1
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(s + np.uint64(1)), dtype=np.uint64)])
-    out = []
-    for band in range(own, last + 1):
-        parts, spare = parts_for(int(BANDS[band + 1]) - 1, percent)
-        step = (2**64 - 1) // parts
-        cuts = np.searchsorted(s, np.arange(1, parts, dtype=np.uint64) * np.uint64(step))
-        cuts = np.concatenate([[0], cuts, [len(s)]])
-        h = mix(sums[cuts[1:]] - sums[cuts[:-1]] + mix(np.arange(parts, dtype=np.uint64) + np.uint64((band + 1) << 32)))
-        full = cuts[1:] > cuts[:-1]
-        # Partners agree on one part more than ``spare``, so on a full one, unless many are empty.
-        out.append(h[full] if parts - full.sum() <= spare else h)
-    return np.concatenate(out)
+def bands_for(percent: int) -> tuple[int, int]:
+    """(minima, bands): how many minima make up a band, and how many bands leave a chance below
+    1e-12, no more than that of colliding hashes, that linked sets agree on none."""
+    found = []
+    for n in range(1, MINIMA + 1 if percent < 100 else 2):
+        bands = math.ceil(math.log(1e-12) / math.log1p(-((percent / 100) ** n))) if percent < 100 else 1
+        if found and n * bands > MINIMA:
+            break
+        found.append((n, bands))
+    return found[-1]
+
+
+def band_hashes(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """A row of hashes for each band, one for each of the sets, which aren't empty."""
+    minima, bands = bands_for(percent)
+    members = (np.concatenate(sets) >> np.uint64(32)).astype(np.uint32)
+    starts, hashed = starts_of([len(s) for s in sets])[:-1], np.empty_like(members)
+    flips, factors = mix(np.arange(1, 2 * minima * bands + 1, dtype=np.uint64)).astype(np.uint32).reshape(2, -1)
+    out = np.repeat(np.arange(1, bands + 1, dtype=np.uint64)[:, None], len(sets), axis=1)
+    for k, (flip, factor) in enumerate(zip(flips, factors | np.uint32(1))):
+        np.bitwise_xor(members, flip, out=hashed)
+        np.multiply(hashed, factor, out=hashed)
+        out[k // minima] = out[k // minima] * BASE + np.minimum.reduceat(hashed, starts)
+    return mix(out)
 
 
 def profiles(docs: DataFrame, words: int) -> DataFrame:
@@ -96,47 +92,71 @@ def profiles(docs: DataFrame, words: int) -> DataFrame:
 
 
 def _rows(ids: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each hash once with its first document, and links of the others to that document."""
-    order = np.argsort(hashes, kind="stable")
+    """Each hash once with its smallest document, and links of the others to that document."""
+    order = np.lexsort((ids, hashes))
     hashes, ids = hashes[order], ids[order]
     new = np.ones(len(hashes), bool)
     new[1:] = hashes[1:] != hashes[:-1]
     first = ids[new][np.cumsum(new) - 1]
-    pairs = np.unique(np.stack([first, ids], 1)[first != ids], axis=0)
-    return hashes[new], ids[new], pairs
+    return hashes[new], ids[new], _distinct(np.stack([first, ids], 1)[first != ids])
+
+
+def _distinct(pairs: np.ndarray) -> np.ndarray:
+    pairs = pairs[np.lexsort(pairs.T)]
+    new = np.ones(len(pairs), bool)
+    new[1:] = (pairs[1:] != pairs[:-1]).any(axis=1)
+    return pairs[new]
 
 
 def possible_links(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """(a, b): links that join up all documents that share a whole part."""
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    """(a, b): distinct links that join up all documents that share a band, but for equal sets of
+    so few shingles that no others can be linked to them."""
+    size = docs.agg(F.sum(F.greatest(F.octet_length("text"), F.lit(LEAST_BYTES)))).first()[0] or 0
     buckets = size // BUCKET_BYTES + 1
+    homes = buckets // BUCKETS_PER_HOME + 1
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in by_bytes(batch, "text"):
-                hashes = [part_hashes(s, percent) if len(s) else s for s in shingle_sets(part["text"], words)]
-                ids = np.repeat(part["doc_id"].to_numpy(zero_copy_only=False).astype(np.int64), [len(h) for h in hashes])
-                # A hash shared within the batch is sent once, so even a common one stays short.
-                hashes, ids, pairs = _rows(ids, np.concatenate(hashes))
-                to = (hashes % np.uint64(buckets)).astype(np.int64)
-                order = np.lexsort((ids, to))  # equal ids side by side take little room
-                at = np.flatnonzero(np.diff(to[order], prepend=-1))
-                rows = [(int(to[k[0]]), hashes[k].tobytes(), ids[k].tobytes(), b"") for k in np.split(order, at[1:]) if len(k)]
-                if len(pairs):
-                    rows.append((int(pairs[0, 0]) % buckets, b"", b"", pairs.tobytes()))
-                if rows:
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), *[pa.binary()] * 3))],
-                        ["bucket", "hashes", "ids", "pairs"])
+                sets = shingle_sets(part["text"], words)
+                ids = part["doc_id"].to_numpy(zero_copy_only=False).astype(np.int64)
+                # A set is linked to a different one only if it may be to one with a single shingle more.
+                large = np.flatnonzero([100 * len(s) >= percent * (len(s) + 1) for s in sets])
+                for k in range(0, len(large), TOGETHER):
+                    those = large[k : k + TOGETHER]
+                    yield from dealt(ids[those], band_hashes([sets[i] for i in those], percent))
+
+    def dealt(ids: np.ndarray, bands: np.ndarray) -> Iterator[pa.RecordBatch]:
+        # A hash shared within the batch is sent once, so even a common one stays short.
+        hashes, ids, pairs = _rows(np.tile(ids, len(bands)), bands.ravel())
+        to = (hashes % np.uint64(buckets)).astype(np.int64)
+        # Half a hash will do within a bucket: the few that are equal by chance are compared in vain.
+        hashes = (hashes // np.uint64(buckets)).astype(np.uint32)
+        order = np.lexsort((ids, to))  # equal ids side by side take little room
+        at = np.flatnonzero(np.diff(to[order], prepend=-1))
+        rows = [(int(to[k[0]]), hashes[k].tobytes(), ids[k].tobytes(), b"") for k in np.split(order, at[1:])]
+        if len(pairs):
+            rows.append((int(pairs[0, 1]) % buckets, b"", b"", pairs.tobytes()))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), *[pa.binary()] * 3))],
+            ["bucket", "hashes", "ids", "pairs"])
 
     def meet(group: pa.Table) -> pa.Table:
+        """Links by the home of their larger end, since a smaller one may have many."""
         hashes, ids, pairs = (np.frombuffer(b"".join(group[c].to_pylist()), t) for c, t in
-                              (("hashes", np.uint64), ("ids", np.int64), ("pairs", np.int64)))
-        found = np.unique(np.concatenate([_rows(ids, hashes)[2], pairs.reshape(-1, 2)]), axis=0)
+                              (("hashes", np.uint32), ("ids", np.int64), ("pairs", np.int64)))
+        found = _distinct(np.concatenate([_rows(ids, hashes)[2], pairs.reshape(-1, 2)]))
+        to = found[:, 1] % homes
+        there = [h for h in range(homes) if (to == h).any()]
+        return pa.table({"home": pa.array(there, pa.int64()), "pairs": pa.array([found[to == h].tobytes() for h in there], pa.binary())})
+
+    def merge(group: pa.Table) -> pa.Table:
+        """Near copies share many bands, so most of their links are found in many buckets."""
+        found = _distinct(np.frombuffer(b"".join(group["pairs"].to_pylist()), np.int64).reshape(-1, 2))
         return pa.table({"a": found[:, 0], "b": found[:, 1]})
 
     return docs.mapInArrow(spread, "bucket long, hashes binary, ids binary, pairs binary").groupBy(
-        "bucket").applyInArrow(meet, "a long, b long")
+        "bucket").applyInArrow(meet, "home long, pairs binary").groupBy("home").applyInArrow(merge, "a long, b long")
 
 
 def _sets(column: pa.ChunkedArray | pa.Array) -> list[np.ndarray]:
@@ -223,7 +243,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     def to_first(links: DataFrame, end: str) -> DataFrame:
         return links.join(moved.withColumnRenamed("doc_id", end), end, "left").withColumn(end, F.coalesce("first", end)).drop("first")
 
-    groups = connected_components(to_first(to_first(possible_links(docs, words, percent).distinct(), "a"), "b").select("a", "b"))
+    groups = connected_components(to_first(to_first(possible_links(docs, words, percent), "a"), "b").select("a", "b"))
     groups = _split_by_size(groups, profile.select(F.col("doc_id").alias("id"), "n_shingles").distinct(), percent)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
