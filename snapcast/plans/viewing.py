@@ -73,10 +73,10 @@ def streamer_retention(captured: DataFrame) -> DataFrame:
     later = F.collect_list("day").over(Window.orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, 0))
     cohorts = active.groupBy("day").agg(F.max(F.when(F.col("cohort_day") == F.col("day"), F.col("active"))).alias("streamers"))
     grid = cohorts.withColumn("later", later).where(F.col("streamers").isNotNull()).select(
-        F.col("day").alias("cohort_day"), F.explode("later").alias("day"), "streamers")
-    found = F.coalesce("active", F.lit(0).cast("bigint"))
-    return grid.join(active, ["cohort_day", "day"], "left").select(
-        "cohort_day", "day", "streamers", found.alias("active"), (found / F.col("streamers")).alias("retention"))
+        F.col("day").alias("cohort_day"), F.explode("later").alias("day"), "streamers", F.lit(0).cast("bigint").alias("active"))
+    # Adding counts to the grid's zeros takes no join, so Spark has nothing to broadcast through the driver.
+    return grid.unionByName(active, allowMissingColumns=True).groupBy("cohort_day", "day").agg(
+        F.max("streamers").alias("streamers"), F.sum("active").alias("active")).withColumn("retention", F.col("active") / F.col("streamers"))
 
 
 def related_games(staged: DataFrame) -> DataFrame:

@@ -86,6 +86,12 @@ def test_streamer_retention_broadcasts_no_records(spark, tmp_path):
     assert "SortMergeJoin [source_file" in found
 
 
+def test_streamer_retention_broadcasts_nothing_while_it_runs(spark, tmp_path):
+    found = viewing.streamer_retention(viewing.captured_streams(stored(spark, tmp_path)))
+    assert [tuple(r) for r in found.collect()] == [(FIRST, FIRST, 1, 1, 1.0)]
+    assert "isFinalPlan=true" in plan(found) and "Broadcast" not in plan(found)
+
+
 def test_lookup_coverage_broadcasts_no_ids(spark, tmp_path):
     rows = stored(spark, tmp_path).withColumn("table_name", F.lit("streams"))
     assert "SortMergeJoin [collector" in plan(monitoring.lookup_coverage(rows))
