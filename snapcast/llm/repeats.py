@@ -6,8 +6,9 @@ Texts are compared by their windows of ``length`` bytes without bringing them to
    smallest hash. Neighbouring windows with one minimizer form a stretch. Stretches that
    are equal as a whole are settled by their hashes.
 2. Stretches that share a minimizer and yet differ, as at the edges of a copied passage,
-   are fetched and gathered by minimizer. In each such text a suffix array, expanded
-   breadth first up to ``length``, shows which windows repeat.
+   are fetched and gathered by minimizer. Windows whose hashes no other document has are
+   left out. In each text of the others a suffix array, expanded breadth first up to
+   ``length``, shows which windows repeat.
 3. Documents drop every byte that a window repeated from an earlier document covers.
 
 - Null text is an empty text; texts shorter than ``length`` bytes keep everything.
@@ -182,11 +183,18 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
                 yield from _batch(rows).to_batches()
 
     def unbundle(table: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        for packed in table["data"]:
-            raw = zstandard.ZstdDecompressor().decompress(packed.as_py())
+        """Texts by about ``TOGETHER`` bytes: the larger the table, the smaller and more its bundles."""
+        opener, held, size = zstandard.ZstdDecompressor(), [], 0
+        for k, packed in enumerate(table["data"], 1):
+            raw = opener.decompress(packed.as_py())
             n = int(np.frombuffer(raw, "<i8", 1)[0])
             head = np.frombuffer(raw, "<i8", 2 * n, 8)
-            yield head[:n], starts_of(head[n:]), np.frombuffer(raw, np.uint8, offset=8 + 16 * n)
+            held.append((head[:n], head[n:], np.frombuffer(raw, np.uint8, offset=8 + 16 * n)))
+            size += len(raw)
+            if size >= TOGETHER or k == len(table):
+                doc, sizes, data = map(np.concatenate, zip(*held))
+                yield doc, starts_of(sizes), data
+                held, size = [], 0
 
     def fetch(texts: pa.Table, asked: pa.Table) -> pa.Table:
         """The bytes of the differing stretches, by minimizer."""
@@ -229,6 +237,9 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
         counts = [int(np.frombuffer(d, "<i8", 1)[0]) for d in parts]
         rows = np.concatenate([np.frombuffer(d, STRETCH, n, 8) for d, n in zip(parts, counts)])
         data = np.concatenate([np.frombuffer(d, np.uint8, offset=8 + n * STRETCH.itemsize) for d, n in zip(parts, counts)])
+        rows, data = shared_windows(rows, data, length)
+        if not len(rows):
+            return _batch([])
         starts = starts_of(rows["windows"].astype(np.int64) + length - 1)
         windows = rows["windows"].astype(np.int64)
         at = gather_runs(np.arange(len(data)), starts[:-1], windows)  # where the windows open
@@ -279,6 +290,31 @@ def _plain(rows: np.ndarray) -> np.ndarray:
     return out
 
 
+def shared_windows(rows: np.ndarray, data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Stretches and their bytes, cut down to the windows whose hashes other documents have too.
+    The rest can't repeat: most stretches under one minimizer differ beside it by chance."""
+    windows = rows["windows"].astype(np.int64)
+    at = gather_runs(np.arange(len(data)), starts_of(windows + length - 1)[:-1], windows)
+    own = np.repeat(np.arange(len(rows)), windows)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(mix(np.arange(1, 257, dtype=np.uint64))[data] * powers(BASE, len(data)), out=sums[1:])
+    hashes = (sums[at + length] - sums[at]) * powers(UNDO, len(data))[at]
+    order = np.argsort(hashes)
+    hashes, doc = hashes[order], rows["doc"][own[order]]
+    new = np.ones(len(order), bool)
+    new[1:] = hashes[1:] != hashes[:-1]
+    opens = np.flatnonzero(new)
+    shared = np.empty(len(order), bool)
+    shared[order] = (np.minimum.reduceat(doc, opens) != np.maximum.reduceat(doc, opens))[np.cumsum(new) - 1]
+    found = np.flatnonzero(shared)
+    kept, first, n = np.unique(own[found], return_index=True, return_counts=True)
+    begin, last = at[found[first]], at[found[first + n - 1]]
+    out = rows[kept]
+    out["start"] += (begin - starts_of(windows + length - 1)[kept]).astype(np.int32)
+    out["windows"] = last - begin + 1
+    return out, gather_runs(data, begin, last - begin + length)
+
+
 def _later(rows: np.ndarray) -> np.ndarray:
     """Whether an earlier document has the same stretch."""
     order = np.lexsort((rows["doc"], rows["content"], rows["gram"]))
